@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinopse.plans import kpi, states, timelines
+from sinopse.plans import kpi, places, quality, series, states, timelines
 from sinopse.tables import Tables
 
 
@@ -101,3 +101,63 @@ def absolute_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return states.spend_share_by_label(t.observations, t.series_catalog)
+
+
+def double_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.double_ingest_report(Tables(spark, data_dir).observations)
+
+
+def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revision_audit(Tables(spark, data_dir).observations)
+
+
+def observation_counts_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.observation_counts_by_series(t.observations, t.series_catalog)
+
+
+def rank_series_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.rank_series_by_rows(t.observations, t.series_catalog)
+
+
+def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalize_place_names(Tables(spark, data_dir).observations)
+
+
+def name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.name_consistency(t.observations, t.series_catalog)
+
+
+def series_display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.series_display_labels(Tables(spark, data_dir).series_catalog)
+
+
+def filter_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return series.filter_latest_period(t.observations, t.series_catalog)
+
+
+def latest_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return series.latest_year_values(t.observations, t.series_catalog)
+
+
+def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return series.stack_series(t.observations, t.series_catalog)
+
+
+def pivot_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return series.pivot_segments(t.observations, t.series_catalog)
+
+
+def attach_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return places.attach_place_hierarchy(t.municipalities, t.territories)
+
+
+def collate_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.collate_place_names(Tables(spark, data_dir).municipalities)

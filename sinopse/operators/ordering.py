@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sinopse.session import checkpoint_root
+
 
 def position_small(df: DataFrame, order: Sequence[Column | str], name: str = "posicao") -> DataFrame:
     """Number the rows of a frame whose size is bounded by a dimension (for
@@ -30,6 +32,7 @@ def dense_position(df: DataFrame, order: Sequence[Column | str], name: str = "po
     offset. The sorted frame is checkpointed to the shared folder first, so
     both uses see the same partitions even if a task is re-run.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("__id"), 33)
