@@ -7,7 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinopse.plans import kpi, places, quality, series, states, timelines
+from sinopse.plans import kpi, loading, places, quality, reconcile, series, states, timelines
+from sinopse.session import work_dir
+from sinopse.sources import exports, loadlog, plain_csv, sheets
+from sinopse.sources.tables_io import read_tidy_tables, replace_table
 from sinopse.tables import Tables
 
 
@@ -161,3 +164,82 @@ def attach_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collate_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.collate_place_names(Tables(spark, data_dir).municipalities)
+
+
+def discover_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.discover_sources(Tables(spark, data_dir).export_lines)
+
+
+def read_titled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_titled_csv(Tables(spark, data_dir).export_lines)
+
+
+def header_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.header_profile(Tables(spark, data_dir).export_lines)
+
+
+def validate_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.validate_wide_exports(Tables(spark, data_dir).export_lines)
+
+
+def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the unreadable cells to their own table and return it."""
+    cells = exports.quarantine_bad_cells(Tables(spark, data_dir).export_lines)
+    target = work_dir(spark, "quarantine_bad_cells")
+    replace_table(cells, target)
+    return spark.read.parquet(target)
+
+
+def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.delivery_diff(Tables(spark, data_dir).export_lines)
+
+
+def ingest_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wide exports into a fresh tidy dataset and return its rows."""
+    out = work_dir(spark, "ingest_wide_exports")
+    loading.ingest_wide_exports(Tables(spark, data_dir).export_lines, f"{out}/tidy", f"{out}/log")
+    tidy = read_tidy_tables(spark, f"{out}/tidy")
+    return tidy.select("tabela", "sigla", "codigo", "local", "ano", "valor", "data_carga")
+
+
+def restart_wide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide from deliveries and the earlier log which tables to reload,
+    reload them into a fresh folder and return the decision."""
+    t = Tables(spark, data_dir)
+    out = work_dir(spark, "restart_wide_ingest")
+    plan = loading.restart_wide_ingest(t.export_lines, t.load_history, f"{out}/tidy", f"{out}/log")
+    return plan
+
+
+def read_plain_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plain_csv.read_plain_csv_exports(Tables(spark, data_dir).export_lines)
+
+
+def ingest_long_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "ingest_long_population")
+    result, message = loading.ingest_long_population(
+        Tables(spark, data_dir).population_counts, f"{out}/table", f"{out}/log"
+    )
+    if result != loadlog.SUCCESS:
+        raise RuntimeError(message)
+    return spark.read.parquet(f"{out}/table")
+
+
+def ingest_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "ingest_spreadsheets")
+    return loading.ingest_spreadsheets(Tables(spark, data_dir).sheet_cells, f"{out}/table", f"{out}/log")
+
+
+def validate_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.validate_spreadsheets(Tables(spark, data_dir).sheet_cells)
+
+
+def gdp_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reconcile.gdp_sheet_reconciliation(t.sheet_cells, t.observations, t.series_catalog)
+
+
+def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = work_dir(spark, "run_full_load")
+    return loading.run_full_load(t.export_lines, t.population_counts, t.sheet_cells, out, f"{out}/log")
