@@ -62,7 +62,8 @@ def elapsed_seconds_exact(start: Column | str, end: Column | str) -> Column:
 def format_hms(seconds: Column | str) -> Column:
     """Whole seconds as ``H:MM:SS``; hours keep counting past 24."""
     s = as_col(seconds)
-    return F.format_string("%d:%02d:%02d", F.floor(s / 3600), F.floor(s % 3600 / 60), s % 60)
+    text = F.format_string("%d:%02d:%02d", F.floor(s / 3600), F.floor(s % 3600 / 60), s % 60)
+    return F.when(s.isNotNull(), text)
 
 
 def format_timedelta_text(seconds: Column | str) -> Column:

@@ -7,7 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sinopse.plans import kpi, loading, places, quality, reconcile, series, states, timelines
+from sinopse.plans import (
+    kpi,
+    loading,
+    loadlog_reports,
+    municipal,
+    places,
+    population,
+    quality,
+    reconcile,
+    series,
+    states,
+    timelines,
+)
 from sinopse.session import work_dir
 from sinopse.sources import exports, loadlog, plain_csv, sheets
 from sinopse.sources.tables_io import read_tidy_tables, replace_table
@@ -243,3 +255,69 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = work_dir(spark, "run_full_load")
     return loading.run_full_load(t.export_lines, t.population_counts, t.sheet_cells, out, f"{out}/log")
+
+
+def splice_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.splice_population(t.observations, t.series_catalog, t.population_counts)
+
+
+def project_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.project_population(t.observations, t.series_catalog, t.population_counts)
+
+
+def project_population_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.project_population_linear(t.observations, t.series_catalog, t.population_counts)
+
+
+def per_capita_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.per_capita_spend(t.observations, t.series_catalog, t.population_counts)
+
+
+def population_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.population_rollup_check(t.observations, t.series_catalog, t.population_counts, t.municipalities)
+
+
+def fill_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return population.fill_year_gaps(t.observations, t.series_catalog)
+
+
+def municipal_heat_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return municipal.municipal_heat_by_state(t.observations, t.series_catalog, t.municipalities)
+
+
+def municipal_comparison_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return municipal.municipal_comparison_by_state(t.observations, t.series_catalog, t.municipalities)
+
+
+def municipal_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return municipal.municipal_spend_share(t.observations, t.series_catalog, t.municipalities)
+
+
+def spend_total_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return municipal.spend_total_by_region_year(t.observations, t.series_catalog, t.municipalities, t.territories)
+
+
+def load_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadlog_reports.load_log_summary(Tables(spark, data_dir).load_history)
+
+
+def load_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadlog_reports.load_error_summary(Tables(spark, data_dir).load_history)
+
+
+def load_duration_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadlog_reports.load_duration_by_table(Tables(spark, data_dir).load_history)
+
+
+def recompute_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loadlog_reports.recompute_elapsed(Tables(spark, data_dir).load_history)
