@@ -21,7 +21,10 @@ from sinopse.plans import (
     timelines,
 )
 from sinopse.session import work_dir
-from sinopse.sources import exports, loadlog, plain_csv, sheets
+from sinopse.sources import current_table, exports, loadlog, plain_csv, sheets
+from sinopse.streaming import current as current_stream
+from sinopse.streaming import loadlog as log_stream
+from sinopse.streaming import wide as wide_stream
 from sinopse.sources.tables_io import read_tidy_tables, replace_table
 from sinopse.tables import Tables
 
@@ -321,3 +324,35 @@ def load_duration_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadlog_reports.recompute_elapsed(Tables(spark, data_dir).load_history)
+
+
+def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole history into a fresh persistent current table and
+    return the table as stored."""
+    target = work_dir(spark, "upsert_observations")
+    current_table.merge_into_current(Tables(spark, data_dir).observations, target)
+    return current_table.read_current_table(spark, target)
+
+
+def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the current-table stream over the history until all available
+    rows are merged, then return the table."""
+    out = work_dir(spark, "stream_current_observations")
+    stream = current_stream.parquet_stream(spark, data_dir, "observations.parquet")
+    query = current_stream.start_current_stream(stream, f"{out}/table", f"{out}/checkpoint")
+    query.awaitTermination()
+    return current_table.read_current_table(spark, f"{out}/table")
+
+
+def stream_load_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_load_log_summary")
+    stream = current_stream.parquet_stream(spark, data_dir, "load_history.parquet")
+    log_stream.start_summary_stream(stream, f"{out}/summary", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/summary")
+
+
+def stream_wide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_wide_ingest")
+    stream = current_stream.parquet_stream(spark, data_dir, "export_lines.parquet")
+    wide_stream.start_wide_stream(stream, f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return wide_stream.published_rows(spark, f"{out}/data")

@@ -81,6 +81,12 @@ def current_observations(
     rows = restrict_to_series(obs, series).withColumn("ano", year_from_text("ano"))
     if cluster_by:
         rows = rows.repartition(*cluster_by)
+    return pick_current(rows)
+
+
+def pick_current(rows: DataFrame) -> DataFrame:
+    """The winning row per key among rows whose year is already an integer
+    (history rows, or current rows of an earlier merge plus new ones)."""
     winner = F.max(F.struct("carregado_em", "obs_id", *_PAYLOAD)).alias("w")
     merged = rows.groupBy(*KEY).agg(winner)
     return merged.select(*KEY, *(F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS[3:]))

@@ -236,7 +236,8 @@ def tidy_wide_rows(lines: DataFrame, as_of: Column | None = None) -> tuple[DataF
     outcome.
 
     Returns ``(rows, outcomes)``. ``rows`` has one row per data line and
-    year column of each loadable file; a file with a header collision or any
+    year column of each loadable file, stamped with ``as_of`` (default: the
+    run date); a file with a header collision or any
     invalid year cell gives no rows. When paths share a table name the
     latest delivery wins. ``outcomes`` has one row per selected path with
     tabela, resultado, a message and whether it supplies its table.
@@ -244,9 +245,9 @@ def tidy_wide_rows(lines: DataFrame, as_of: Column | None = None) -> tuple[DataF
     current = current_wide_lines(lines)
     headers = parse_headers(current)
     cells = year_cells(current, headers)
-    default_as_of = as_of is None
-    if default_as_of:
-        as_of = F.to_date(F.col("__latest"))
+    if as_of is None:
+        # Like the original loader, rows are stamped with the run date.
+        as_of = F.current_date()
     invalid = cells.where(cell_is_invalid("celula")).groupBy("caminho").agg(F.count(F.lit(1)).alias("invalidas"))
     deliveries = current.groupBy("caminho").agg(F.max("recebido_em").alias("recebido_em"))
     outcome = deliveries.join(headers.select("caminho", "colisao"), "caminho", "left").join(
@@ -275,9 +276,6 @@ def tidy_wide_rows(lines: DataFrame, as_of: Column | None = None) -> tuple[DataF
     ).drop("__winner")
     loadable = outcome.where((F.col("resultado") == "Sucesso") & F.col("fornece")).select("caminho")
     rows = cells.join(loadable, "caminho", "left_semi")
-    if default_as_of:
-        # The load date defaults to the day of the latest delivery read.
-        rows = rows.crossJoin(F.broadcast(current.agg(F.max("recebido_em").alias("__latest"))))
     tidy = rows.select(
         table_name("caminho").alias("tabela"),
         "sigla",
