@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sinopse.plans import (
+    exports_out,
+    indicator_table,
     kpi,
     loading,
     loadlog_reports,
@@ -356,3 +358,28 @@ def stream_wide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = current_stream.parquet_stream(spark, data_dir, "export_lines.parquet")
     wide_stream.start_wide_stream(stream, f"{out}/data", f"{out}/checkpoint").awaitTermination()
     return wide_stream.published_rows(spark, f"{out}/data")
+
+
+def locale_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "locale_csv_round_trip")
+    return exports_out.locale_csv_round_trip(Tables(spark, data_dir).observations, f"{out}/export")
+
+
+def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish to ``url``; by default an in-memory embedded database that
+    lives inside this application's JVM."""
+    out = work_dir(spark, "publish_to_database")
+    if url is None:
+        url = f"jdbc:derby:memory:{out.rsplit('/', 1)[-1]};create=true"
+    return exports_out.publish_to_database(
+        Tables(spark, data_dir).observations, url, "valores_atuais", f"{out}/log"
+    )
+
+
+def build_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return indicator_table.build_indicator_table(t.observations, t.series_catalog, t.territories)
+
+
+def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.forecast_series(Tables(spark, data_dir).observations)
