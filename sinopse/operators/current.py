@@ -70,6 +70,7 @@ def current_observations(
     obs: DataFrame,
     series: DataFrame | None = None,
     cluster_by: Iterable[str] | None = None,
+    payload: Iterable[str] | None = None,
 ) -> DataFrame:
     """Merge the history into current rows (see the module docstring).
 
@@ -77,27 +78,40 @@ def current_observations(
     ``cluster_by`` hash-partitions the history on a prefix of the key before
     the merge, so a later grouping on that prefix (e.g. per series and place)
     reuses the same partitioning instead of shuffling again.
+    ``payload`` names the columns to carry (default: all). Fields inside the
+    aggregated struct cannot be pruned by the optimizer, so naming only what
+    a report needs keeps the scan to those columns.
     """
     rows = restrict_to_series(obs, series).withColumn("ano", year_from_text("ano"))
     if cluster_by:
         rows = rows.repartition(*cluster_by)
-    return pick_current(rows)
+    return pick_current(rows, payload)
 
 
-def pick_current(rows: DataFrame) -> DataFrame:
+def pick_current(rows: DataFrame, payload: Iterable[str] | None = None) -> DataFrame:
     """The winning row per key among rows whose year is already an integer
-    (history rows, or current rows of an earlier merge plus new ones)."""
-    winner = F.max(F.struct("carregado_em", "obs_id", *_PAYLOAD)).alias("w")
+    (history rows, or current rows of an earlier merge plus new ones).
+
+    With ``payload`` the result has the key and those columns; otherwise
+    every current-row column."""
+    carried = _PAYLOAD if payload is None else tuple(c for c in payload if c not in ("carregado_em", "obs_id"))
+    winner = F.max(F.struct("carregado_em", "obs_id", *carried)).alias("w")
     merged = rows.groupBy(*KEY).agg(winner)
-    return merged.select(*KEY, *(F.col(f"w.{c}").alias(c) for c in CURRENT_COLUMNS[3:]))
+    out = CURRENT_COLUMNS[3:] if payload is None else tuple(payload)
+    return merged.select(*KEY, *(F.col(f"w.{c}").alias(c) for c in out))
 
 
 def current_with_catalog(
-    obs: DataFrame, catalog: DataFrame, cluster_by: Iterable[str] | None = None, **members: str | Iterable[str]
+    obs: DataFrame,
+    catalog: DataFrame,
+    cluster_by: Iterable[str] | None = None,
+    payload: Iterable[str] | None = ("valor",),
+    **members: str | Iterable[str],
 ) -> DataFrame:
-    """Current rows of the selected series, with tema, nivel and segmento."""
+    """Current rows of the selected series, with tema, nivel and segmento.
+    By default only ``valor`` is carried besides the key."""
     series = select_series(catalog, **members) if members else catalog
-    cur = current_observations(obs, series, cluster_by=cluster_by)
+    cur = current_observations(obs, series, cluster_by=cluster_by, payload=payload)
     return cur.join(series.select("serie_id", "tema", "nivel", "segmento"), "serie_id")
 
 

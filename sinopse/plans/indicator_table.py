@@ -31,7 +31,7 @@ INDICATOR_COLUMNS = (
 
 
 def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataFrame) -> DataFrame:
-    rows = current_with_catalog(obs, catalog, nivel=list(LEVELS))
+    rows = current_with_catalog(obs, catalog, payload=("valor", "sigla", "data_carga"), nivel=list(LEVELS))
 
     def pick(tema: str, segmento: str = "total"):
         hit = (F.col("tema") == tema) & (F.col("segmento") == segmento)

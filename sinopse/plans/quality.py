@@ -55,7 +55,7 @@ def revision_audit(obs: DataFrame) -> DataFrame:
 def series_counts(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogue series: current rows, non-missing values, places, sum
     and year range. Empty series get zero counts."""
-    cur = current_observations(obs, catalog, cluster_by=("serie_id", "codigo"))
+    cur = current_observations(obs, catalog, cluster_by=("serie_id", "codigo"), payload=("valor",))
     stats = cur.groupBy("serie_id").agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count("valor").alias("valores"),
@@ -97,7 +97,7 @@ def normalize_place_names(obs: DataFrame) -> DataFrame:
 
 def name_consistency(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per municipality: its name when all current rows agree, else a flag."""
-    cur = current_observations(obs, select_series(catalog, nivel="municipio"))
+    cur = current_observations(obs, select_series(catalog, nivel="municipio"), payload=("local",))
     spellings = cur.groupBy("codigo", "local").agg(F.count(F.lit(1)).alias("n"))
     per_place = spellings.groupBy("codigo").agg(
         F.count(F.lit(1)).alias("variantes"),

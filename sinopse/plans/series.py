@@ -34,7 +34,7 @@ def filter_latest_period(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current illiteracy rows of the latest year of the whole illiteracy
     table; a series that ends earlier gives no rows."""
     latest = illiteracy_latest(obs, catalog)
-    rows = current_with_catalog(obs, catalog, tema=ILLITERACY)
+    rows = current_with_catalog(obs, catalog, payload=("sigla", "local", "valor"), tema=ILLITERACY)
     kept = attach_global(rows, latest).where(F.col("ano") == F.col("ano_atual"))
     return kept.select("serie_id", "codigo", "ano", "sigla", "local", "valor")
 
@@ -43,7 +43,7 @@ def latest_year_values(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every current row tagged with the dashboard's period columns, all
     measured against the latest illiteracy year."""
     latest = illiteracy_latest(obs, catalog)
-    cur = current_observations(obs).join(catalog.select("serie_id", "segmento"), "serie_id", "left")
+    cur = current_observations(obs, payload=("valor",)).join(catalog.select("serie_id", "segmento"), "serie_id", "left")
     tagged = attach_global(cur, latest)
     rate = F.col("valor") / 100.0
     return tagged.select(
@@ -62,7 +62,9 @@ def latest_year_values(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def stack_series(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Illiteracy rows of country, region and state under one label column."""
-    rows = current_with_catalog(obs, catalog, tema=ILLITERACY, nivel=["pais", "regiao", "estado"])
+    rows = current_with_catalog(
+        obs, catalog, payload=("sigla", "local", "valor"), tema=ILLITERACY, nivel=["pais", "regiao", "estado"]
+    )
     labels = catalog.select("serie_id", trim_label("tipo_indicador").alias("tipo_indicador"))
     return rows.join(labels, "serie_id").select(
         "tipo_indicador", "nivel", "segmento", "serie_id", "codigo", "ano", "sigla", "local", "valor"

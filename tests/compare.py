@@ -1,4 +1,7 @@
-"""Compare a Spark result with rows from DuckDB, ignoring row order."""
+"""Compare a Spark result with rows from DuckDB, ignoring row order.
+
+Floating-point values are compared with a relative tolerance, since the two
+engines may add in different orders."""
 
 from __future__ import annotations
 
@@ -6,35 +9,47 @@ import datetime
 import math
 
 
-def _norm(v, digits: int):
+def _coarse(v):
+    if isinstance(v, bool) or v is None or isinstance(v, int):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.{digits}g}") + 0.0
+        return "nan" if math.isnan(v) else float(f"{v:.6g}") + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_coarse(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return float(f"{float(v):.{digits}g}") + 0.0
+    if hasattr(v, "__float__"):
+        return float(f"{float(v):.6g}") + 0.0
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+def _close(a, b) -> bool:
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) or hasattr(a, "__float__") and hasattr(b, "__float__"):
+        fa, fb = float(a), float(b)
+        if math.isnan(fa) or math.isnan(fb):
+            return math.isnan(fa) and math.isnan(fb)
+        return math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, datetime.datetime) and isinstance(b, datetime.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    return a == b
 
 
-def normalize(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=_key)
+def _key(row):
+    return tuple((x is None, str(x)) for x in _coarse(tuple(row)))
 
 
-def diff_rows(actual, expected, digits: int = 9, limit: int = 5):
+def diff_rows(actual, expected, limit: int = 5):
     """Return a short description of the difference, or None when equal."""
-    a, e = normalize(actual, digits), normalize(expected, digits)
-    if a == e:
+    a = sorted((tuple(r) for r in actual), key=_key)
+    e = sorted((tuple(r) for r in expected), key=_key)
+    if len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e)):
         return None
-    sa, se = set(a), set(e)
-    only_a = [r for r in a if r not in se][:limit]
-    only_e = [r for r in e if r not in sa][:limit]
+    se = {_key(r) for r in e}
+    sa = {_key(r) for r in a}
+    only_a = [r for r in a if _key(r) not in se][:limit]
+    only_e = [r for r in e if _key(r) not in sa][:limit]
     return f"{len(a)} vs {len(e)} rows; only spark: {only_a}; only sql: {only_e}"
