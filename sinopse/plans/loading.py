@@ -37,7 +37,7 @@ def ingest_wide_exports(
     Returns the per-file outcomes (caminho, tabela, resultado, mensagem,
     fornece). Tables whose file fails keep their previous rows.
     """
-    tidy, outcomes = tidy_wide_rows(lines, as_of)
+    tidy, outcomes = tidy_wide_rows(lines, as_of, materialize=True)
     start = loadlog.utc_now()
     t0 = time.monotonic()
     write_error: Exception | None = None

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.functions import is_number, normalize_header, strip_bom_and_cr
+from sinopse.session import checkpoint_root
 
 # Folder of one-off long files that the wide loader leaves out.
 EXCLUDED_FOLDER = "Bases Pontuais"
@@ -231,7 +232,9 @@ def quarantine_bad_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def tidy_wide_rows(lines: DataFrame, as_of: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def tidy_wide_rows(
+    lines: DataFrame, as_of: Column | None = None, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Tidy rows of every current wide export that loads, and the per-file
     outcome.
 
@@ -241,8 +244,15 @@ def tidy_wide_rows(lines: DataFrame, as_of: Column | None = None) -> tuple[DataF
     invalid year cell gives no rows. When paths share a table name the
     latest delivery wins. ``outcomes`` has one row per selected path with
     tabela, resultado, a message and whether it supplies its table.
+
+    With ``materialize`` the parsed current lines are checkpointed to the
+    shared folder first, so the rows, the outcomes and the log all read one
+    copy instead of scanning and parsing the input again for each.
     """
     current = current_wide_lines(lines)
+    if materialize:
+        checkpoint_root(lines.sparkSession)
+        current = current.checkpoint(eager=True)
     headers = parse_headers(current)
     cells = year_cells(current, headers)
     if as_of is None:

@@ -47,7 +47,7 @@ def start_wide_stream(
         stored = spark.read.schema(LINES_SCHEMA).parquet(paths["lines"]).drop("lote")
         touched = batch.select(table_name("caminho").alias("__t")).distinct()
         lines = stored.withColumn("__t", table_name("caminho")).join(touched, "__t", "left_semi").drop("__t")
-        rows, outcomes = tidy_wide_rows(lines, as_of)
+        rows, outcomes = tidy_wide_rows(lines, as_of, materialize=True)
         start = loadlog.utc_now()
         replace_tables(rows, paths["tidy"])
         end = loadlog.utc_now()
