@@ -1,0 +1,115 @@
+"""Aggregates and member filters used to build report sheets."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sinopse.functions import safe_divide
+from sinopse.operators.fixed import attach_fixed, attach_global
+
+
+def filter_members(df: DataFrame, **members: object) -> DataFrame:
+    """Keep rows whose column equals the member, or lies in the given set;
+    several filters are combined with AND."""
+    cond = F.lit(True)
+    for name, wanted in members.items():
+        if isinstance(wanted, (list, tuple, set, frozenset)):
+            cond = cond & F.col(name).isin(list(wanted))
+        else:
+            cond = cond & (F.col(name) == F.lit(wanted))
+    return df.where(cond)
+
+
+def sum_by(df: DataFrame, dims: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum each measure per group of ``dims`` (none: one total row)."""
+    return df.groupBy(*dims).agg(*(F.sum(m).alias(m) for m in measures))
+
+
+def count_by(df: DataFrame, dims: Sequence[str], col: str | None = None, name: str = "n") -> DataFrame:
+    """Count non-NULL values of ``col``, or rows when no column is given."""
+    counted = F.count(F.lit(1)) if col is None else F.count(col)
+    return df.groupBy(*dims).agg(counted.alias(name))
+
+
+def sum_fixed(df: DataFrame, dims: Sequence[str], keys: Sequence[str], value: str) -> DataFrame:
+    """Sum a per-``keys`` value over ``dims`` counting each fixed group once,
+    not once per row: the value is first reduced to one row per group."""
+    per_group = df.groupBy(*dims, *keys).agg(F.max(value).alias(value))
+    return per_group.groupBy(*dims).agg(F.sum(value).alias(value))
+
+
+def unique_value(df: DataFrame, dims: Sequence[str], col: str) -> DataFrame:
+    """The group's value when all its rows agree on one non-NULL value, else
+    NULL with ``varios`` true."""
+    agrees = (F.min(col) == F.max(col)) & (F.count(col) == F.count(F.lit(1)))
+    return df.groupBy(*dims).agg(
+        F.when(agrees, F.min(col)).alias(col), (~F.coalesce(agrees, F.lit(False))).alias("varios")
+    )
+
+
+def period_change(df: DataFrame, dims: Sequence[str], period: str, value: str, latest: Column) -> DataFrame:
+    """(sum at latest - sum at latest - 1) / sum at latest - 1 per group, in
+    one aggregate; NULL when the previous sum is NULL or zero."""
+    cur = F.sum(F.when(F.col(period) == latest, F.col(value)))
+    prev = F.sum(F.when(F.col(period) == latest - 1, F.col(value)))
+    return df.groupBy(*dims).agg(cur.alias("atual"), prev.alias("anterior")).withColumn(
+        "variacao", safe_divide(F.col("atual") - F.col("anterior"), F.col("anterior"))
+    )
+
+
+def segment_value(segment: Column | str, member: str, value: Column | str) -> Column:
+    """The value on rows of one segment, NULL elsewhere."""
+    s = F.col(segment) if isinstance(segment, str) else segment
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(s == member, v)
+
+
+def switch_measure(choice: str, options: Mapping[str, Column], default: Column) -> Column:
+    """Pick a measure by a parameter value when the plan is built."""
+    return options.get(choice, default)
+
+
+def measure_values(df: DataFrame, dims: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Aggregated measures presented as (medida, valor) rows per group."""
+    wide = df.groupBy(*dims).agg(*(c.cast("double").alias(n) for n, c in measures.items()))
+    return wide.unpivot(list(dims), list(measures), "medida", "valor")
+
+
+def pivot_segments(df: DataFrame, keys: Sequence[str], segment: str, members: Sequence[str], value: str) -> DataFrame:
+    """One column per listed segment member holding its value (summed)."""
+    return df.groupBy(*keys).agg(
+        *(F.sum(F.when(F.col(segment) == m, F.col(value))).alias(m) for m in members)
+    )
+
+
+def share_of_total(df: DataFrame, keys: Iterable[str], value: str, name: str = "participacao") -> DataFrame:
+    """Row value over its group's total (NULL for a zero or NULL total); the
+    total is a grouped aggregate joined back, not a window."""
+    with_total = attach_fixed(df, list(keys), {"__total": F.sum(value)})
+    return with_total.withColumn(name, safe_divide(F.col(value), F.col("__total"))).drop("__total")
+
+
+def reference_means(marks: DataFrame, measures: Sequence[str], panes: Sequence[str] = ()) -> DataFrame:
+    """Unweighted mean of each measure over the marks, per pane."""
+    aggs = {f"media_{m}": F.avg(m) for m in measures}
+    return attach_fixed(marks, list(panes), aggs) if panes else attach_global(marks, aggs)
+
+
+def scale_position(marks: DataFrame, measure: str, panes: Sequence[str] = (), name: str = "escala") -> DataFrame:
+    """Position between the lowest and highest value, 0 to 1; NULL when the
+    value is NULL or all values are equal."""
+    bounds = {"__lo": F.min(measure), "__hi": F.max(measure)}
+    framed = attach_fixed(marks, list(panes), bounds) if panes else attach_global(marks, bounds)
+    position = safe_divide(F.col(measure) - F.col("__lo"), F.col("__hi") - F.col("__lo"))
+    return framed.withColumn(name, position).drop("__lo", "__hi")
+
+
+def sort_by_aggregate(df: DataFrame, dim: str, agg: Column, name: str = "posicao") -> DataFrame:
+    """Members of ``dim`` numbered by an aggregate ascending, ties by member.
+    The ranked frame has one row per member."""
+    per_member = df.groupBy(dim).agg(agg.alias("__agg"))
+    ranked = per_member.withColumn(name, F.row_number().over(Window.orderBy("__agg", dim)))
+    return ranked.drop("__agg")

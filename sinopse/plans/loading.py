@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sinopse.operators.reshape import conform_columns
 from sinopse.sources import loadlog
 from sinopse.sources.exports import discover_sources, table_name, tidy_wide_rows
 from sinopse.sources.sheets import sheet_rows
@@ -92,15 +91,6 @@ def restart_wide_ingest(
     return plan
 
 
-def conform_columns(df: DataFrame, rename: dict[str, str], drop: Sequence[str]) -> DataFrame:
-    """Rename source columns and drop others; a missing source column is an
-    error raised before anything is written."""
-    missing = [c for c in [*rename, *drop] if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing source columns: {missing}")
-    return df.withColumnsRenamed(rename).drop(*drop)
-
-
 def conformed_population(counts: DataFrame) -> DataFrame:
     conformed = conform_columns(counts, POPULATION_RENAME, POPULATION_DROP)
     return conformed.select(

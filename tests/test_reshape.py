@@ -1,0 +1,68 @@
+"""Reshaping and sheet aggregates on small invented frames."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from sinopse.operators import aggregate as agg
+from sinopse.operators import reshape
+
+
+def wide(spark):
+    # Invented wide table as read from a CSV with a trailing separator.
+    return spark.createDataFrame(
+        [("XA", 11, "Um", 8.5, None, None), ("XB", 12, "Dois", 1.0, 2.0, None)],
+        "Sigla string, `Código` int, Estado string, `2019` double, `2020` double, _c5 string",
+    )
+
+
+def test_unpivot_keeps_empty_cells(spark):
+    tidy = reshape.unpivot_periods(reshape.normalize_column_names(reshape.drop_unnamed_columns(wide(spark))))
+    assert tidy.columns == ["sigla", "codigo", "estado", "ano", "valor"]
+    rows = sorted(tuple(r) for r in tidy.collect())
+    assert len(rows) == 2 * 2
+    assert ("XA", 11, "Um", 2020, None) in rows
+
+
+def test_normalize_collision_is_error(spark):
+    df = spark.createDataFrame([(1, 2)], "`Região` int, regiao int")
+    with pytest.raises(ValueError):
+        reshape.normalize_column_names(df)
+
+
+def test_stack_and_splice(spark):
+    a = spark.createDataFrame([(1, 2019, 10.0), (1, 2020, None)], "k int, ano int, v double")
+    b = spark.createDataFrame([(1, 2020, 7.0), (1, 2019, 99.0), (2, 2019, 3.0)], "k int, ano int, v double")
+    spliced = sorted(tuple(r) for r in reshape.splice_frames([a, b], ["k", "ano"], "v").collect())
+    assert spliced == [(1, 2019, 10.0, 0), (1, 2020, 7.0, 1), (2, 2019, 3.0, 1)]
+    stacked = reshape.stack_frames({"A": a, "B": b.withColumn("extra", F.lit(1))}, "rotulo")
+    assert stacked.count() == 5 and set(stacked.columns) == {"k", "ano", "v", "extra", "rotulo"}
+
+
+def test_sum_fixed_counts_each_group_once(spark):
+    df = spark.createDataFrame([("a", "g1", 5.0), ("a", "g1", 5.0), ("a", "g2", 1.0), ("b", None, 2.0)], "d string, g string, t double")
+    got = sorted(tuple(r) for r in agg.sum_fixed(df, ["d"], ["g"], "t").collect())
+    assert got == [("a", 6.0), ("b", 2.0)]
+
+
+def test_unique_value(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", None)], "d string, v int")
+    got = {r.d: (r.v, r.varios) for r in agg.unique_value(df, ["d"], "v").collect()}
+    assert got == {"a": (1, False), "b": (None, True), "c": (None, True)}
+
+
+def test_share_scale_and_means(spark):
+    df = spark.createDataFrame([("x", 1.0), ("x", 3.0), ("y", 2.0), ("y", 2.0), ("z", None)], "g string, v double")
+    shares = {(r.g, r.v): r.participacao for r in agg.share_of_total(df, ["g"], "v").collect()}
+    assert shares[("x", 1.0)] == 0.25 and shares[("y", 2.0)] == 0.5 and shares[("z", None)] is None
+    scaled = {(r.g, r.v): r.escala for r in agg.scale_position(df, "v", ["g"]).collect()}
+    assert scaled[("x", 3.0)] == 1.0 and scaled[("y", 2.0)] is None
+    means = agg.reference_means(df, ["v"]).select("media_v").distinct().collect()
+    assert means[0][0] == 2.0
+
+
+def test_sort_by_aggregate_and_measures(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 1), ("a", 2), ("c", 5)], "s string, x int")
+    order = {r.s: r.posicao for r in agg.sort_by_aggregate(df, "s", F.count(F.lit(1))).collect()}
+    assert order == {"b": 1, "c": 2, "a": 3}
+    long = agg.measure_values(df, ["s"], {"total": F.sum("x"), "linhas": F.count(F.lit(1))})
+    assert sorted(tuple(r) for r in long.where("s = 'a'").collect()) == [("a", "linhas", 2.0), ("a", "total", 3.0)]
