@@ -1,0 +1,83 @@
+"""Reading ``.xlsx`` workbooks from storage into cell rows.
+
+Workbooks are read as binary files and decoded inside the tasks
+(``mapInPandas``), one workbook at a time, with the standard library's zip
+and XML readers. The result has the shape of ``sheet_cells`` (arquivo,
+planilha, linha, coluna, texto) so the sheet loader runs unchanged.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sinopse.sources.files import _relative
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+CELL_SCHEMA = "arquivo string, planilha string, linha int, coluna int, texto string"
+
+
+def _column_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + ord(ch) - ord("A") + 1
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def workbook_cells(name: str, data: bytes) -> Iterator[tuple[str, str, int, int, str]]:
+    """(arquivo, planilha, linha, coluna, texto) for every non-empty cell."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels}
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.iter(f"{_MAIN}sheet"):
+            target = targets[sheet.get(f"{_REL}id")].lstrip("/")
+            part = target if target.startswith("xl/") else f"xl/{target}"
+            for cell in ElementTree.fromstring(z.read(part)).iter(f"{_MAIN}c"):
+                ref = _REF.match(cell.get("r", ""))
+                if not ref:
+                    continue
+                kind, value = cell.get("t"), cell.find(f"{_MAIN}v")
+                if kind == "s" and value is not None:
+                    text = shared[int(value.text)]
+                elif kind == "inlineStr":
+                    text = _text(cell)
+                else:
+                    text = value.text if value is not None else None
+                if text:
+                    yield name, sheet.get("name"), int(ref.group(2)), _column_number(ref.group(1)), text
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [c for name, data in zip(batch["arquivo"], batch["content"]) for c in workbook_cells(name, bytes(data))]
+        yield pd.DataFrame(rows, columns=["arquivo", "planilha", "linha", "coluna", "texto"])
+
+
+def read_workbook_cells(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Cells of every workbook under ``root`` matching ``pattern``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select(_relative(F.col("path"), root).alias("arquivo"), "content")
+    )
+    return files.mapInPandas(_decode, CELL_SCHEMA)
