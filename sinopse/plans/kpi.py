@@ -101,7 +101,6 @@ def kpi_by_race(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 def kpi_by_state_gender(obs: DataFrame, catalog: DataFrame, territories: DataFrame) -> DataFrame:
     """Card per state and gender; every state row of the territories appears
     with both segments, with or without data."""
-    spark = obs.sparkSession
     latest = illiteracy_latest(obs, catalog)
     rows = current_with_catalog(
         obs, catalog, tema=ILLITERACY, nivel="estado", segmento=list(GENDER_SEGMENTS)
@@ -110,8 +109,8 @@ def kpi_by_state_gender(obs: DataFrame, catalog: DataFrame, territories: DataFra
     states = territories.where(F.col("nivel") == "estado").select(
         F.col("territorio_id").alias("codigo"), "sigla"
     )
-    segments = spark.createDataFrame([(s,) for s in GENDER_SEGMENTS], "segmento string")
-    spine = states.crossJoin(F.broadcast(segments))
+    # Each state row carries both segments: a fixed two-element explode.
+    spine = states.withColumn("segmento", F.explode(F.array(*(F.lit(s) for s in GENDER_SEGMENTS))))
     card = spine.join(pair, ["codigo", "segmento"], "left")
     return card.select("codigo", "sigla", "segmento", "taxa_atual", "taxa_anterior", *card_columns())
 
