@@ -13,15 +13,17 @@ def attach_global(df: DataFrame, aggregates: DataFrame | dict[str, Column], sour
     """Put whole-table aggregates on every row.
 
     ``aggregates`` is either a one-row frame (already aggregated) or a dict of
-    aggregate Columns evaluated over ``source`` (default ``df``). The one-row
-    side is broadcast: its size is one row whatever the data size, and the
-    join never funnels the fact rows through a single partition the way an
-    unpartitioned window would.
+    aggregate Columns evaluated over ``source`` (default ``df``). Each value
+    becomes an uncorrelated scalar subquery: Spark runs the aggregate once
+    (merging subqueries over the same frame into one job, with a map-side
+    partial step) and hands its result to every task as a constant. No join
+    is planned, and the fact rows are never funnelled through one partition
+    the way an unpartitioned window would.
     """
     if isinstance(aggregates, dict):
         base = df if source is None else source
         aggregates = base.agg(*(c.alias(n) for n, c in aggregates.items()))
-    return df.crossJoin(F.broadcast(aggregates))
+    return df.select("*", *(aggregates.select(n).scalar().alias(n) for n in aggregates.columns))
 
 
 def attach_fixed(
