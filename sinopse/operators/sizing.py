@@ -1,0 +1,32 @@
+"""Broadcast joins behind a size check.
+
+A broadcast copies one side of a join to every executor, so it is only safe
+when that side is known to be small. ``small_side`` measures the side first:
+under the row bound it is marked for broadcast; beyond it the join is left
+to Spark, which shuffles both sides on the keys (adaptive execution splits
+skewed partitions and may still pick a broadcast at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sinopse.session import checkpoint_root
+
+# Dimension lookups (territories, series, segments) hold at most a few
+# thousand rows; a million short rows is still a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The frame is checkpointed to the shared folder first, so counting it and
+    joining it read the same rows and any aggregate behind it runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    measured = df.checkpoint(eager=True)
+    if measured.count() <= max_rows:
+        return F.broadcast(measured)
+    return measured

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sinopse.functions import period_to_date
 from sinopse.operators.asof import asof_join
 from sinopse.operators.current import current_with_catalog
+from sinopse.operators.sizing import small_side
 from sinopse.plans.kpi import ILLITERACY
 
 LEVELS = ("pais", "regiao", "estado")
@@ -66,8 +67,8 @@ def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataF
     placed = (
         base.join(context, [*PLACE, "ano"], "left")
         .join(asof, [*PLACE, "ano", "serie_id"], "left")
-        .join(F.broadcast(names), (F.col("codigo") == F.col("__tid")) & (F.col("nivel") == F.col("__nivel")), "left")
-        .join(F.broadcast(regions), "codigo_regiao", "left")
+        .join(small_side(names), (F.col("codigo") == F.col("__tid")) & (F.col("nivel") == F.col("__nivel")), "left")
+        .join(small_side(regions), "codigo_regiao", "left")
     )
     return placed.select(
         F.col("ano").cast("int").alias("ano"),

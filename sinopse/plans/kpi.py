@@ -18,6 +18,7 @@ from sinopse.functions import format_trend, relative_change, split_by_sign
 from sinopse.functions.labels import SEGMENT_ALIASES
 from sinopse.operators.current import current_with_catalog, latest_year
 from sinopse.operators.fixed import attach_global
+from sinopse.operators.sizing import small_side
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, trend_sql, with_current
 
 ILLITERACY = "analfabetismo"
@@ -125,7 +126,7 @@ def kpi_all_places(obs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max(F.trim("ano").try_cast("int")).alias("ano_atual")
     )
     rows = current_with_catalog(obs, catalog, cluster_by=("serie_id", "codigo"))
-    tagged = rows.join(F.broadcast(per_tema), "tema")
+    tagged = rows.join(small_side(per_tema), "tema")
     card = tagged.groupBy("serie_id", "codigo").agg(
         F.max("ano_atual").alias("ano_atual"),
         F.max(F.when(F.col("ano") == F.col("ano_atual"), F.col("valor"))).alias("atual"),

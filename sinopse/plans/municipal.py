@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sinopse.functions import safe_divide
 from sinopse.operators.current import current_with_catalog
 from sinopse.operators.fixed import attach_fixed, attach_global
+from sinopse.operators.sizing import small_side
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, with_current
 from sinopse.plans.kpi import ILLITERACY, illiteracy_latest
 from sinopse.plans.states import values_upto_latest
@@ -79,7 +80,7 @@ def spend_total_by_region_year(
     states = territories.where(F.col("nivel") == "estado").select(
         F.col("territorio_id").cast("int").alias("codigo_uf"), F.col("codigo_regiao").cast("int").alias("codigo_regiao")
     )
-    regioned = placed.join(F.broadcast(states), "codigo_uf", "left")
+    regioned = placed.join(small_side(states), "codigo_uf", "left")
     return regioned.groupBy("codigo_regiao", "ano").agg(
         F.sum("valor").alias("soma"), F.count("valor").alias("municipios"), F.count(F.lit(1)).alias("linhas")
     )

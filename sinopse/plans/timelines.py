@@ -12,6 +12,7 @@ from sinopse.functions import label_period
 from sinopse.operators.current import current_with_catalog
 from sinopse.operators.fixed import attach_global
 from sinopse.operators.ordering import position_small
+from sinopse.operators.sizing import small_side
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, with_current
 from sinopse.plans.kpi import GENDER_SEGMENTS, ILLITERACY, RACE_SEGMENTS, illiteracy_latest
 
@@ -43,7 +44,7 @@ def timeline_by_segments(obs: DataFrame, catalog: DataFrame, segments: Sequence[
     # One row per segment series: bounded by the catalogue.
     counts = rows.groupBy("segmento").agg(F.count(F.lit(1)).alias("linhas"))
     ranked = position_small(counts, ["linhas", "segmento"]).select("segmento", "posicao")
-    return yearly.join(F.broadcast(ranked), "segmento").select(
+    return yearly.join(small_side(ranked), "segmento").select(
         "segmento", "ano", "taxa", "rotulo", F.col("posicao").cast("int")
     )
 

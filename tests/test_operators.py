@@ -147,3 +147,29 @@ def test_ses_forecast_matches_python(spark):
             assert abs(r.previsao - level) < 1e-9 and abs(r.alfa - a) < 1e-9
             half = 1.959963984540054 * sigma * (1 + (h - 1) * a * a) ** 0.5
             assert abs(r.superior - (level + half)) < 1e-6
+
+
+def _join_plan(joined, capsys):
+    capsys.readouterr()
+    joined.explain()
+    return capsys.readouterr().out
+
+
+def test_small_side_broadcasts_only_under_the_bound(spark, capsys):
+    from sinopse.operators.sizing import small_side
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 7)
+        dims = spark.createDataFrame([(k, f"d{k}") for k in range(7)], "k long, nome string")
+        under = big.join(small_side(dims, max_rows=7), "k")
+        over = big.join(small_side(dims, max_rows=6), "k")
+        assert "BroadcastHashJoin" in _join_plan(under, capsys)
+        assert "BroadcastHashJoin" not in _join_plan(over, capsys)
+        want = sorted((r, f"d{r % 7}") for r in range(1000))
+        for joined in (under, over):
+            assert sorted((r.id, r.nome) for r in joined.collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
