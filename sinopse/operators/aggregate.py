@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.functions import safe_divide
 from sinopse.operators.fixed import attach_fixed, attach_global
+from sinopse.operators.ordering import position_small
 
 
 def filter_members(df: DataFrame, **members: object) -> DataFrame:
@@ -111,5 +112,4 @@ def sort_by_aggregate(df: DataFrame, dim: str, agg: Column, name: str = "posicao
     """Members of ``dim`` numbered by an aggregate ascending, ties by member.
     The ranked frame has one row per member."""
     per_member = df.groupBy(dim).agg(agg.alias("__agg"))
-    ranked = per_member.withColumn(name, F.row_number().over(Window.orderBy("__agg", dim)))
-    return ranked.drop("__agg")
+    return position_small(per_member, ["__agg", dim], name).drop("__agg")

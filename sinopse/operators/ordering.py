@@ -14,11 +14,25 @@ from pyspark.sql import functions as F
 from sinopse.session import checkpoint_root
 
 
-def position_small(df: DataFrame, order: Sequence[Column | str], name: str = "posicao") -> DataFrame:
-    """Number the rows of a frame whose size is bounded by a dimension (for
-    example one row per catalogue series). Uses an unpartitioned window,
-    which is only acceptable because the frame is that small."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+# Frames up to this many rows are numbered in one task.
+SMALL_ROWS = 100_000
+
+
+def position_small(
+    df: DataFrame, order: Sequence[Column | str], name: str = "posicao", max_rows: int = SMALL_ROWS
+) -> DataFrame:
+    """Number the rows of a frame expected to be bounded by a dimension (for
+    example one row per catalogue series).
+
+    The frame is checkpointed and counted first: within ``max_rows`` an
+    unpartitioned window numbers it in one task; beyond that it goes through
+    ``dense_position``, which never funnels the rows through one task.
+    """
+    checkpoint_root(df.sparkSession)
+    measured = df.checkpoint(eager=True)
+    if measured.count() <= max_rows:
+        return measured.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return dense_position(measured, order, name)
 
 
 def dense_position(df: DataFrame, order: Sequence[Column | str], name: str = "posicao") -> DataFrame:

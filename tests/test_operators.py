@@ -173,3 +173,14 @@ def test_small_side_broadcasts_only_under_the_bound(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_position_small_falls_back_to_distributed_numbering(spark):
+    from sinopse.operators.ordering import position_small
+
+    rows = [(i, (i * 37) % 11) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, g long")
+    want = {i: p for p, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
+    for bound in (50, 10):
+        got = {r.id: r.posicao for r in position_small(df, ["g", "id"], max_rows=bound).collect()}
+        assert got == want
