@@ -8,16 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinopse.session import checkpoint_root
-
-
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder. A frame that is
-    aggregated over itself is read twice (for its rows and for the
-    aggregate); reading a checkpoint keeps its lineage (typically a merge of
-    the whole history) from running twice."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from sinopse.session import materialize
 
 
 def attach_global(df: DataFrame, aggregates: DataFrame | dict[str, Column], source: DataFrame | None = None) -> DataFrame:
@@ -33,7 +24,7 @@ def attach_global(df: DataFrame, aggregates: DataFrame | dict[str, Column], sour
     """
     if isinstance(aggregates, dict):
         if source is None:
-            df = _materialized(df)
+            df = materialize(df)
         base = df if source is None else source
         aggregates = base.agg(*(c.alias(n) for n, c in aggregates.items()))
     return df.select("*", *(aggregates.select(n).scalar().alias(n) for n in aggregates.columns))
@@ -51,7 +42,7 @@ def attach_fixed(
     """
     keys = list(keys)
     if source is None:
-        df = _materialized(df)
+        df = materialize(df)
     base = df if source is None else source
     grouped = base.groupBy(*keys).agg(*(c.alias(n) for n, c in aggregates.items()))
     renamed = grouped.select(*(F.col(k).alias(f"__k_{k}") for k in keys), *aggregates.keys())

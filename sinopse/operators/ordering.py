@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sinopse.session import checkpoint_root
+from sinopse.session import materialize
 
 
 # Frames up to this many rows are numbered in one task.
@@ -28,8 +28,7 @@ def position_small(
     unpartitioned window numbers it in one task; beyond that it goes through
     ``dense_position``, which never funnels the rows through one task.
     """
-    checkpoint_root(df.sparkSession)
-    measured = df.checkpoint(eager=True)
+    measured = materialize(df)
     if measured.count() <= max_rows:
         return measured.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     return dense_position(measured, order, name)
@@ -46,9 +45,7 @@ def dense_position(df: DataFrame, order: Sequence[Column | str], name: str = "po
     offset. The sorted frame is checkpointed to the shared folder first, so
     both uses see the same partitions even if a task is re-run.
     """
-    checkpoint_root(df.sparkSession)
-    sorted_df = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__id"), 33)
     counts = sorted_df.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: bounded by the partition count, not the data.

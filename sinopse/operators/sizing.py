@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sinopse.session import checkpoint_root
+from sinopse.session import materialize
 
 # Dimension lookups (territories, series, segments) hold at most a few
 # thousand rows; a million short rows is still a few tens of megabytes.
@@ -25,8 +25,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     The frame is checkpointed to the shared folder first, so counting it and
     joining it read the same rows and any aggregate behind it runs once.
     """
-    checkpoint_root(df.sparkSession)
-    measured = df.checkpoint(eager=True)
+    measured = materialize(df)
     if measured.count() <= max_rows:
         return F.broadcast(measured)
     return measured

@@ -18,6 +18,7 @@ from sinopse.operators.asof import asof_join
 from sinopse.operators.current import current_with_catalog
 from sinopse.operators.sizing import small_side
 from sinopse.plans.kpi import ILLITERACY
+from sinopse.session import materialize
 
 LEVELS = ("pais", "regiao", "estado")
 PLACE = ["nivel", "codigo"]
@@ -32,7 +33,11 @@ INDICATOR_COLUMNS = (
 
 
 def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataFrame) -> DataFrame:
-    rows = current_with_catalog(obs, catalog, payload=("valor", "sigla", "data_carga"), nivel=list(LEVELS))
+    # Current rows above the municipal level feed four branches below; they
+    # are written once so the history is merged once.
+    rows = materialize(
+        current_with_catalog(obs, catalog, payload=("valor", "sigla", "data_carga"), nivel=list(LEVELS))
+    )
 
     def pick(tema: str, segmento: str = "total"):
         hit = (F.col("tema") == tema) & (F.col("segmento") == segmento)

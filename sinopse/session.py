@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic, UTC wall-clock timestamps,
 # adaptive execution (coalescing, skew splitting, runtime broadcast choice).
@@ -60,3 +60,15 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used where one frame feeds several branches of a plan (or is counted and
+    then joined): every branch reads the written rows, so the lineage behind
+    them (typically a merge of the whole history) runs once, and a lost
+    executor re-reads files instead of recomputing that lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
