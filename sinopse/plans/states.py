@@ -14,6 +14,7 @@ from sinopse.operators.current import current_with_catalog
 from sinopse.operators.fixed import attach_fixed, attach_global
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, with_current
 from sinopse.plans.kpi import ILLITERACY, illiteracy_latest
+from sinopse.session import materialize
 
 # Measures of the comparison scatter, chosen by a parameter value.
 POVERTY, GDP, DISPARITY = "1", "2", "3"
@@ -26,9 +27,21 @@ SCORECARD_MEASURES = ("despesa", "total_despesa", "participacao", "populacao", "
 _CONTEXT_TEMAS = ("pobreza", "pib", "gini", "populacao", "despesa_educacao")
 
 
+def state_totals(obs: DataFrame, catalog: DataFrame, temas: Sequence[str]) -> DataFrame:
+    """Current rows of the state-level 'total' series of the given temas,
+    written once: a report that reads several temas merges the history once
+    and splits the (state-grain) result."""
+    return materialize(current_with_catalog(obs, catalog, tema=list(temas), nivel="estado", segmento="total"))
+
+
+def rows_in_latest(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of year L."""
+    return attach_global(rows, latest).where(F.col("ano") == F.col("ano_atual"))
+
+
 def state_rows_in_latest(obs: DataFrame, catalog: DataFrame, latest: DataFrame) -> DataFrame:
     rows = current_with_catalog(obs, catalog, tema=ILLITERACY, nivel="estado", segmento="total")
-    return attach_global(rows, latest).where(F.col("ano") == F.col("ano_atual"))
+    return rows_in_latest(rows, latest)
 
 
 def values_upto_latest(
@@ -37,7 +50,13 @@ def values_upto_latest(
     """v(t) per place: the current 'total' valor of tema t in the latest year
     not after L with a non-NULL valor. One row per place, one column per tema."""
     rows = current_with_catalog(obs, catalog, tema=list(temas), nivel=nivel, segmento="total")
-    known = attach_global(rows, latest).where(
+    return context_upto_latest(rows, latest, temas)
+
+
+def context_upto_latest(rows: DataFrame, latest: DataFrame, temas: Sequence[str] = _CONTEXT_TEMAS) -> DataFrame:
+    """``values_upto_latest`` over current rows already merged (rows of other
+    temas are ignored)."""
+    known = attach_global(rows.where(F.col("tema").isin(list(temas))), latest).where(
         F.col("valor").isNotNull() & (F.col("ano") <= F.col("ano_atual"))
     )
     return known.groupBy("codigo").agg(
@@ -85,8 +104,11 @@ def state_comparison(
     """Per state in L: rate, the chosen x and size measures, and the means
     of rate and x over all states."""
     latest = illiteracy_latest(obs, catalog)
-    base = state_rows_in_latest(obs, catalog, latest).select("codigo", (F.col("valor") / 100.0).alias("taxa"))
-    context = values_upto_latest(obs, catalog, latest, "estado")
+    rows = state_totals(obs, catalog, (ILLITERACY, *_CONTEXT_TEMAS))
+    base = rows_in_latest(rows.where(F.col("tema") == ILLITERACY), latest).select(
+        "codigo", (F.col("valor") / 100.0).alias("taxa")
+    )
+    context = context_upto_latest(rows, latest)
     points = base.join(context, "codigo", "left").select(
         "codigo", "taxa", _measure(x, False).alias("eixo_x"), _measure(tamanho, True).alias("tamanho")
     )
@@ -98,11 +120,10 @@ def state_comparison(
 def state_scorecard(obs: DataFrame, catalog: DataFrame, territories: DataFrame) -> DataFrame:
     """Six latest-year measures per state, in long form with their position."""
     latest = illiteracy_latest(obs, catalog)
-    spend = attach_global(
-        current_with_catalog(obs, catalog, tema="despesa_educacao", nivel="estado", segmento="total"), latest
-    ).where(F.col("ano") == F.col("ano_atual"))
+    rows = state_totals(obs, catalog, ("despesa_educacao", "pib", "gini", "populacao"))
+    spend = rows_in_latest(rows.where(F.col("tema") == "despesa_educacao"), latest)
     spend = spend.groupBy("codigo").agg(F.sum("valor").alias("despesa"))
-    context = values_upto_latest(obs, catalog, latest, "estado", ("pib", "gini", "populacao"))
+    context = context_upto_latest(rows, latest, ("pib", "gini", "populacao"))
     states = territories.where(F.col("nivel") == "estado").select(F.col("territorio_id").alias("codigo"), "sigla")
     wide = states.join(spend, "codigo", "left").join(context, "codigo", "left")
     wide = attach_global(wide, {"total_despesa": F.sum("despesa")})
