@@ -20,6 +20,7 @@ from sinopse.operators.current import current_with_catalog, latest_year
 from sinopse.operators.fixed import attach_global
 from sinopse.operators.sizing import small_side
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, trend_sql, with_current
+from sinopse.session import materialize
 
 ILLITERACY = "analfabetismo"
 GENDER_SEGMENTS = ("homens", "mulheres")
@@ -27,8 +28,11 @@ RACE_SEGMENTS = ("brancos", "pretos_pardos")
 
 
 def illiteracy_latest(obs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row, column ano_atual: the latest year of all illiteracy series."""
-    return latest_year(obs, catalog, "ano_atual", tema=ILLITERACY)
+    """One row, column ano_atual: the latest year of all illiteracy series.
+
+    Reports attach it in several places (to filter the scan and to label the
+    result); it is written once so the history is scanned for it once."""
+    return materialize(latest_year(obs, catalog, "ano_atual", tema=ILLITERACY))
 
 
 def rate_pair(rows: DataFrame, latest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
