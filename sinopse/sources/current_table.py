@@ -4,8 +4,9 @@ The table is a Parquet dataset hash-partitioned into buckets of the key
 (serie_id, codigo, ano). Merging a batch of history rows rewrites only the
 buckets the batch touches: the old rows of those buckets and the batch are
 reduced to one winner per key, checkpointed to the shared folder (the
-dataset is read and rewritten in the same job) and written back with a
-dynamic partition overwrite. The winner rule is a maximum, so merging the
+dataset is read and rewritten in the same job; a first load reads nothing
+back and is written directly) and written back with a dynamic partition
+overwrite. The winner rule is a maximum, so merging the
 same rows twice, or re-running a batch after a failure, changes nothing.
 """
 
@@ -49,13 +50,13 @@ def merge_into_current(history: DataFrame, path: str, buckets: int = 64) -> None
     incoming = _bucketed(current_observations(history), buckets)
     existing = _existing(spark, path)
     if existing is None:
+        # Nothing is read from the target, so the merge is written directly.
         merged = incoming
     else:
         touched = incoming.select(BUCKET).distinct()
         old = existing.join(touched, BUCKET, "left_semi").select(*CURRENT_COLUMNS)
         both = old.unionByName(incoming.select(*CURRENT_COLUMNS))
-        merged = _bucketed(pick_current(both), buckets)
-    merged = merged.checkpoint(eager=True)
+        merged = _bucketed(pick_current(both), buckets).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
