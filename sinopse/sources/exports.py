@@ -245,9 +245,10 @@ def tidy_wide_rows(
     latest delivery wins. ``outcomes`` has one row per selected path with
     tabela, resultado, a message and whether it supplies its table.
 
-    With ``materialize`` the parsed current lines are checkpointed to the
-    shared folder first, so the rows, the outcomes and the log all read one
-    copy instead of scanning and parsing the input again for each.
+    With ``materialize`` the parsed current lines, and then the per-file
+    outcomes, are checkpointed to the shared folder, so the rows, the
+    outcomes and the log all read one copy instead of scanning and parsing
+    the input again for each.
     """
     current = current_wide_lines(lines)
     if materialize:
@@ -284,6 +285,10 @@ def tidy_wide_rows(
     outcome = outcome.join(winner, ["tabela", "caminho"], "left").withColumn(
         "fornece", F.coalesce("__winner", F.lit(False))
     ).drop("__winner")
+    if materialize:
+        # One row per file, but counting invalid cells parses every line;
+        # the write, the log and the caller all read this one copy.
+        outcome = outcome.checkpoint(eager=True)
     loadable = outcome.where((F.col("resultado") == "Sucesso") & F.col("fornece")).select("caminho")
     rows = cells.join(loadable, "caminho", "left_semi")
     tidy = rows.select(
