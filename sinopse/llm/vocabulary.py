@@ -6,7 +6,9 @@ do; a bounded memory of encoded words saves most of the library's work."""
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +17,11 @@ MOST_WORDS = 400_000
 SPACE_MARK = "▁".encode()
 _INNER_SPACE = re.compile(rb"(?<=[^ ]) (?=[^ ])")
 
+#: Byte-level BPE writes a byte as the character of that number if it is visible in
+#: Latin-1, and the others, in order, as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 class _WordMemory:
     """Encodes runs of texts word by word; forgets its words when they are too many."""
@@ -25,7 +32,8 @@ class _WordMemory:
     def split(self, text: bytes) -> list[bytes]:
         raise NotImplementedError
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_bytes(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as unsigned little-endian 32-bit numbers."""
         raise NotImplementedError
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -35,10 +43,7 @@ class _WordMemory:
             self.words = {}
         known = self.words
         new = list(set().union(*split) - known.keys())
-        known.update(
-            (word, np.array(ids, dtype="<u4").tobytes())
-            for word, ids in zip(new, self.encode_words([word.decode() for word in new]))
-        )
+        known.update(zip(new, self.encode_bytes([word.decode() for word in new])))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
 
 
@@ -66,42 +71,59 @@ class PieceVocabulary(_WordMemory):
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return self.processor.encode(words, num_threads=1)
 
+    def encode_bytes(self, words: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self.encode_words(words)]
+
 
 class WordVocabulary(_WordMemory):
-    """A tokenizers JSON file whose pre-tokens hold no white space."""
+    """A tokenizers JSON file of byte-level BPE with word ends: it lowers case, drops
+    white space and splits words by a pattern.
 
-    #: A character that encodes as one token on its own; it parts the words of one call.
-    MARK = "\x01"
+    The merge rules are a small part of the library's work on a word. So words of
+    Latin letters are lowered and split here, and each different part goes through
+    the merge rules once. Other words go through the library as a whole."""
 
     def __init__(self, definition: bytes) -> None:
+        import regex
         import tokenizers
 
         super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self._ids("a b") != self._ids("a") + self._ids("b") or self._ids(" a\n") != self._ids("a"):
-            raise ValueError("this tokenizer doesn't drop white space")
-        (self.mark,) = self._ids(self.MARK)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        kinds = json.loads(definition)
+        steps = [x["type"] for x in kinds["normalizer"]["normalizers"] + kinds["pre_tokenizer"]["pretokenizers"]]
+        if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or not kinds["model"]["end_of_word_suffix"]:
+            raise ValueError("this tokenizer treats words in another way")
+        self.pattern = regex.compile(kinds["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        special = "|".join(regex.escape(token["content"]) for token in kinds["added_tokens"])
+        self.unusual = regex.compile(rf"[^\x00-\u024f]|{special}" if special else r"[^\x00-\u024f]")
+        self.merges = tokenizers.Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+        suffix = kinds["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[i for token, i in kinds["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        self.parts: dict[str, bytes] = {}
 
     def split(self, text: bytes) -> list[bytes]:
         return text.split()
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """One call for many words is a fifth faster than one call each."""
-        out: list[list[int]] = []
-        for start in range(0, len(words), 256):
-            some = words[start : start + 256]
-            if any(self.MARK in word for word in some):
-                out += [self._ids(word) for word in some]
-                continue
-            ids = np.array(self._ids(f" {self.MARK} ".join(some)), dtype="<u4")
-            cuts = np.flatnonzero(ids == self.mark)
-            out += [part[part != self.mark] for part in np.split(ids, cuts)]
-        return out
+    def encode_bytes(self, words: list[str]) -> list[bytes]:
+        split = [None if self.unusual.search(word) else self.pattern.findall(word.lower()) for word in words]
+        if len(self.parts) > MOST_WORDS:
+            self.parts = {}
+        new = list(set().union(*filter(None, split)) - self.parts.keys())
+        for start in range(0, len(new), 1000):
+            some = new[start : start + 1000]
+            spelled = " ".join(part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_BYTE_SIGNS) for part in some)
+            ids = np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
+            edges = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]  # one word end for each part
+            data = ids.tobytes()
+            self.parts.update((part, data[a:b]) for part, a, b in zip(some, edges, edges[1:]))
+        return [b"".join(map(self.parts.__getitem__, parts)) if parts is not None else self._whole(word) for word, parts in zip(words, split)]
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
