@@ -47,16 +47,23 @@ def format_measure(col: Column | str, decimals: int = 0, percent: bool = False)
     return format_decimal_comma(col, decimals)
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds between two times without zone. The session's time zone and
+    its clock changes play no part."""
+    span = as_col(end).cast("timestamp_ntz") - as_col(start).cast("timestamp_ntz")
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), span) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = (days.cast("long") * 24 + hours) * 60 + minutes
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end, the fraction cut off (toward zero)."""
-    micros = F.unix_micros(as_col(end).cast("timestamp")) - F.unix_micros(as_col(start).cast("timestamp"))
-    return (micros / F.lit(1_000_000)).cast("long")
+    return (elapsed_micros(start, end) / F.lit(1_000_000)).cast("long")
 
 
 def elapsed_seconds_exact(start: Column | str, end: Column | str) -> Column:
     """Seconds from start to end with microseconds as a fraction."""
-    micros = F.unix_micros(as_col(end).cast("timestamp")) - F.unix_micros(as_col(start).cast("timestamp"))
-    return micros / F.lit(1_000_000.0)
+    return elapsed_micros(start, end) / F.lit(1_000_000.0)
 
 
 def format_hms(seconds: Column | str) -> Column:

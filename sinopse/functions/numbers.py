@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from sinopse.functions._cols import as_col
 
+#: Decimal text, optionally with an exponent. A plain cast would also take Java's
+#: number literals, such as "12d" and "0x1p3".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def comma_to_point(col: Column | str) -> Column:
     """Decimal comma to decimal point, nothing else changed."""
@@ -18,25 +22,28 @@ def parse_decimal(
 ) -> Column:
     """Parse locale-formatted numeric text into a double.
 
-    ``thousands`` separators are removed first, then the ``decimal`` mark
-    becomes a point. With ``strict`` a bad value raises (ANSI cast);
-    otherwise it gives NULL. Empty text is NULL either way.
+    With ``thousands`` the digits are plain or in groups of three parted by that
+    mark, so "1.5" is no number where "." marks thousands. With ``strict`` a bad
+    value raises; otherwise it gives NULL. Empty text is NULL either way, and the
+    names that Spark writes for NaN and the infinities are read back.
     """
     c = as_col(col)
-    text = c
-    if thousands:
-        text = F.regexp_replace(text, _regex_escape(thousands), "")
+    text = F.replace(c, F.lit(thousands), F.lit("")) if thousands else c
     if decimal != ".":
         text = F.translate(text, decimal, ".")
-    text = F.when(F.trim(c) != "", text)
-    return text.cast("double") if strict else text.try_cast("double")
+    if thousands:
+        readable = c.rlike(_grouped_number(decimal, thousands))
+    else:
+        readable = text.rlike(NUMBER) | text.isin("NaN", "Infinity", "-Infinity")
+    value = F.when(c.isNull() | (F.trim(c) == ""), None).when(readable, F.trim(text).try_cast("double"))
+    return value.otherwise(F.raise_error(F.concat(F.lit("not a number: "), c))) if strict else value
 
 
 def is_number(col: Column | str, decimal: str = ",") -> Column:
     """True when non-empty text reads as a number once ``decimal`` becomes a point."""
     c = as_col(col)
     text = F.translate(c, decimal, ".") if decimal != "." else c
-    return text.try_cast("double").isNotNull()
+    return F.coalesce(text.rlike(NUMBER), F.lit(False))
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
@@ -70,5 +77,10 @@ def relative_change(current: Column | str, previous: Column | str) -> Column:
     return safe_divide(as_col(current) - as_col(previous), previous)
 
 
+def _grouped_number(decimal: str, thousands: str) -> str:
+    point, mark = _regex_escape(decimal), _regex_escape(thousands)
+    return rf"^ *-?([0-9]+|[1-9][0-9]{{0,2}}({mark}[0-9]{{3}})+)({point}[0-9]+)? *$"
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)

@@ -20,11 +20,12 @@ def _accent_table() -> tuple[str, str]:
     """Map every precomposed character whose canonical decomposition is one
     base character plus combining marks (Unicode category Mn) to that base.
 
-    The table is derived from the Unicode database at import time rather
-    than written out, and covers the Basic Multilingual Plane.
+    The table is derived from the Unicode database on first use rather than
+    written out. Hangul syllables, which decompose into several letters, stay
+    as they are.
     """
     source, target = [], []
-    for code in range(0x00C0, 0x10000):
+    for code in range(0x00C0, 0x30000):
         ch = chr(code)
         if unicodedata.category(ch) in ("Cs", "Co", "Cn"):
             continue

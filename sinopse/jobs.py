@@ -5,14 +5,21 @@ session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sinopse.plans import (
+    correlations,
+    dashboard,
     exports_out,
+    history,
     indicator_table,
     kpi,
     loading,
     loadlog_reports,
+    merging,
     municipal,
     places,
     population,
@@ -27,8 +34,12 @@ from sinopse.sources import current_table, exports, loadlog, plain_csv, sheets
 from sinopse.streaming import current as current_stream
 from sinopse.streaming import loadlog as log_stream
 from sinopse.streaming import wide as wide_stream
-from sinopse.sources.tables_io import read_tidy_tables, replace_table
-from sinopse.tables import Tables
+from sinopse.sources.tables_io import read_replaced, read_tidy_tables, replace_table
+from sinopse.tables import Tables, table_path
+
+
+def _load_date(as_of: dt.date | None) -> Column | None:
+    return None if as_of is None else F.lit(as_of)
 
 
 def kpi_national(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,28 +215,46 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = exports.quarantine_bad_cells(Tables(spark, data_dir).export_lines)
     target = work_dir(spark, "quarantine_bad_cells")
     replace_table(cells, target)
-    return spark.read.parquet(target)
+    return read_replaced(spark, target)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.delivery_diff(Tables(spark, data_dir).export_lines)
 
 
-def ingest_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the wide exports into a fresh tidy dataset and return its rows."""
+def ingest_wide_exports(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Load the wide exports into a fresh tidy dataset and return its rows,
+    stamped with ``as_of`` (by default the day of the run)."""
     out = work_dir(spark, "ingest_wide_exports")
-    loading.ingest_wide_exports(Tables(spark, data_dir).export_lines, f"{out}/tidy", f"{out}/log")
+    loading.ingest_wide_exports(Tables(spark, data_dir).export_lines, f"{out}/tidy", f"{out}/log", _load_date(as_of))
     tidy = read_tidy_tables(spark, f"{out}/tidy")
     return tidy.select("tabela", "sigla", "codigo", "local", "ano", "valor", "data_carga")
 
 
-def restart_wide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide from deliveries and the earlier log which tables to reload,
-    reload them into a fresh folder and return the decision."""
+def restart_wide_ingest(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, out: str | None = None
+) -> DataFrame:
+    """Decide from deliveries and earlier logs which tables to reload, reload them
+    and return the decision. Tables and log are kept under ``out``: a later run
+    with the same folder knows what this one loaded. By default it is a fresh one."""
+    t = Tables(spark, data_dir)
+    out = out or work_dir(spark, "restart_wide_ingest")
+    return loading.restart_wide_ingest(t.export_lines, t.load_history, f"{out}/tidy", f"{out}/log", _load_date(as_of))
+
+
+def recover_rejected_exports(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Load the exports rejected for unreadable numbers, with marks between thousands."""
+    out = work_dir(spark, "recover_rejected_exports")
+    lines = Tables(spark, data_dir).export_lines
+    return loading.recover_rejected_exports(lines, f"{out}/tidy", f"{out}/unreadable", f"{out}/log", _load_date(as_of))
+
+
+def merge_exports_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    out = work_dir(spark, "restart_wide_ingest")
-    plan = loading.restart_wide_ingest(t.export_lines, t.load_history, f"{out}/tidy", f"{out}/log")
-    return plan
+    out = work_dir(spark, "merge_exports_into_series")
+    return merging.merge_exports_into_series(
+        t.export_lines, t.observations, t.series_catalog, f"{out}/current", f"{out}/unmatched"
+    )
 
 
 def read_plain_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +268,15 @@ def ingest_long_population(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if result != loadlog.SUCCESS:
         raise RuntimeError(message)
-    return spark.read.parquet(f"{out}/table")
+    return read_replaced(spark, f"{out}/table")
 
 
 def ingest_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "ingest_spreadsheets")
-    return loading.ingest_spreadsheets(Tables(spark, data_dir).sheet_cells, f"{out}/table", f"{out}/log")
+    result, message = loading.ingest_spreadsheets(Tables(spark, data_dir).sheet_cells, f"{out}/table", f"{out}/log")
+    if result != loadlog.SUCCESS:
+        raise RuntimeError(message)
+    return read_replaced(spark, f"{out}/table")
 
 
 def validate_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +372,7 @@ def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the current-table stream over the history until all available
     rows are merged, then return the table."""
     out = work_dir(spark, "stream_current_observations")
-    stream = current_stream.parquet_stream(spark, data_dir, "observations.parquet")
+    stream = current_stream.parquet_stream(spark, table_path(data_dir, "observations"))
     query = current_stream.start_current_stream(stream, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
     return current_table.read_current_table(spark, f"{out}/table")
@@ -348,15 +380,15 @@ def stream_current_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_load_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_load_log_summary")
-    stream = current_stream.parquet_stream(spark, data_dir, "load_history.parquet")
+    stream = current_stream.parquet_stream(spark, table_path(data_dir, "load_history"))
     log_stream.start_summary_stream(stream, f"{out}/summary", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/summary")
+    return read_replaced(spark, f"{out}/summary")
 
 
-def stream_wide_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wide_ingest(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     out = work_dir(spark, "stream_wide_ingest")
-    stream = current_stream.parquet_stream(spark, data_dir, "export_lines.parquet")
-    wide_stream.start_wide_stream(stream, f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    stream = current_stream.parquet_stream(spark, table_path(data_dir, "export_lines"))
+    wide_stream.start_wide_stream(stream, f"{out}/data", f"{out}/checkpoint", _load_date(as_of)).awaitTermination()
     return wide_stream.published_rows(spark, f"{out}/data")
 
 
@@ -378,7 +410,23 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
 
 def build_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return indicator_table.build_indicator_table(t.observations, t.series_catalog, t.territories)
+    return indicator_table.build_indicator_table(t.observations, t.series_catalog, t.territories, t.population_counts)
+
+
+def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.value_history(Tables(spark, data_dir).observations)
+
+
+def illiteracy_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return correlations.illiteracy_correlations(t.observations, t.series_catalog, t.population_counts)
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's sheets to a fresh folder and return all their figures."""
+    t = Tables(spark, data_dir)
+    out = work_dir(spark, "refresh_dashboard")
+    return dashboard.refresh_dashboard(t.observations, t.series_catalog, t.territories, out)
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:

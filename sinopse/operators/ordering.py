@@ -14,26 +14,6 @@ from pyspark.sql import functions as F
 from sinopse.session import materialize
 
 
-# Frames up to this many rows are numbered in one task.
-SMALL_ROWS = 100_000
-
-
-def position_small(
-    df: DataFrame, order: Sequence[Column | str], name: str = "posicao", max_rows: int = SMALL_ROWS
-) -> DataFrame:
-    """Number the rows of a frame expected to be bounded by a dimension (for
-    example one row per catalogue series).
-
-    The frame is checkpointed and counted first: within ``max_rows`` an
-    unpartitioned window numbers it in one task; beyond that it goes through
-    ``dense_position``, which never funnels the rows through one task.
-    """
-    measured = materialize(df)
-    if measured.count() <= max_rows:
-        return measured.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    return dense_position(measured, order, name)
-
-
 def dense_position(df: DataFrame, order: Sequence[Column | str], name: str = "posicao") -> DataFrame:
     """Number the rows of a frame of any size by a total order, without
     funnelling it through one task.
@@ -59,13 +39,6 @@ def dense_position(df: DataFrame, order: Sequence[Column | str], name: str = "po
     )
 
 
-def sort_by_list(col: Column | str, order: Sequence[str]) -> Column:
-    """Sort key placing listed members in list order and others last."""
-    c = F.col(col) if isinstance(col, str) else col
-    pos = F.array_position(F.array(*(F.lit(v) for v in order)), c)
-    return F.when(pos > 0, pos)
-
-
 def collation_key(col: Column | str, collation: str = "UNICODE") -> Column:
     """Text compared by the Unicode Collation Algorithm (ICU root order):
     accents and case only break ties between otherwise equal letters."""

@@ -1,57 +1,10 @@
-"""Reshaping wide tables into tidy ones and stacking series."""
+"""Conforming the columns of a delivered table."""
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-_UNNAMED = re.compile(r"^(_c\d+|)$")
-
-
-def drop_unnamed_columns(df: DataFrame) -> DataFrame:
-    """Drop headerless columns (Spark names them ``_cN``), such as the empty
-    column a trailing separator leaves."""
-    return df.select(*(F.col(f"`{c}`") for c in df.columns if not _UNNAMED.match(c)))
-
-
-def normalized_name(name: str) -> str:
-    """Header name trimmed, lower-cased, accents removed: 'Código' -> 'codigo'."""
-    decomposed = unicodedata.normalize("NFD", name.strip().lower())
-    return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
-
-
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Rename every column to its normalised name; two columns that end up
-    with the same name are an error."""
-    names = [normalized_name(c) for c in df.columns]
-    seen = {}
-    for original, name in zip(df.columns, names):
-        if name in seen:
-            raise ValueError(f"columns {seen[name]!r} and {original!r} both normalise to {name!r}")
-        seen[name] = original
-    return df.toDF(*names)
-
-
-def unpivot_periods(df: DataFrame, period: str = "ano", value: str = "valor", value_type: str = "double") -> DataFrame:
-    """All-digit columns become (period, value) rows; the other columns stay
-    as ids. Empty cells stay as rows with a NULL value."""
-    periods = [c for c in df.columns if c.isdigit()]
-    ids = [c for c in df.columns if not c.isdigit()]
-    if not periods:
-        raise ValueError("no period columns")
-    cast = df.select(*ids, *(F.col(f"`{p}`").cast(value_type).alias(p) for p in periods))
-    tidy = cast.unpivot(ids, periods, period, value)
-    return tidy.withColumn(period, F.col(period).cast("int"))
-
-
-def stamp_load_date(df: DataFrame, as_of: Column | str | None = None, name: str = "data_carga") -> DataFrame:
-    """Add the load date: ``as_of`` when given, else the run date."""
-    stamp = F.current_date() if as_of is None else F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of
-    return df.withColumn(name, stamp)
+from pyspark.sql import DataFrame
 
 
 def conform_columns(df: DataFrame, rename: Mapping[str, str], drop: Sequence[str]) -> DataFrame:
@@ -61,28 +14,3 @@ def conform_columns(df: DataFrame, rename: Mapping[str, str], drop: Sequence[str
     if missing:
         raise ValueError(f"missing source columns: {missing}")
     return df.withColumnsRenamed(dict(rename)).drop(*drop)
-
-
-def stack_frames(frames_by_label: Mapping[str, DataFrame], label_col: str = "tipo_indicador") -> DataFrame:
-    """Stack frames with differing columns under one label column; missing
-    columns are NULL."""
-    stacked = None
-    for label, frame in frames_by_label.items():
-        tagged = frame.withColumn(label_col, F.lit(label))
-        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
-    if stacked is None:
-        raise ValueError("nothing to stack")
-    return stacked
-
-
-def splice_frames(frames: Sequence[DataFrame], keys: Sequence[str], value: str) -> DataFrame:
-    """Merge sources of one series: per key, the first frame in ``frames``
-    that has a non-NULL value wins. One grouping, no joins."""
-    ranked = None
-    for rank, frame in enumerate(frames):
-        part = frame.where(F.col(value).isNotNull()).select(
-            *keys, F.struct(F.lit(rank).alias("r"), F.col(value).alias("v")).alias("__s")
-        )
-        ranked = part if ranked is None else ranked.unionByName(part)
-    chosen = ranked.groupBy(*keys).agg(F.min("__s").alias("__s"))
-    return chosen.select(*keys, F.col("__s.v").alias(value), F.col("__s.r").alias("fonte"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from sinopse.functions import period_to_date
 from sinopse.operators.asof import asof_join
 from sinopse.operators.current import current_with_catalog
-from sinopse.operators.sizing import small_side
 from sinopse.plans.kpi import ILLITERACY
+from sinopse.plans.population import TARGET_YEAR, project_growth
 from sinopse.session import materialize
 
 LEVELS = ("pais", "regiao", "estado")
@@ -32,7 +32,36 @@ INDICATOR_COLUMNS = (
 )
 
 
-def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataFrame) -> DataFrame:
+def population_by_level(series: DataFrame, counts: DataFrame) -> DataFrame:
+    """(nivel, codigo, ano, valor): the population of states, regions and the country.
+
+    A year's value comes from the population series, else from the municipal counts
+    summed up; 2023 without either is projected from their growth. A municipality's
+    code begins with its state's two digits, and those with the region's."""
+    latest = counts.where(F.col("populacao").isNotNull()).groupBy("codigo_municipio", "ano").agg(
+        F.max_by("populacao", "registro_id").alias("populacao")
+    )
+    code = F.col("codigo_municipio").cast("string")
+    place = F.explode(F.array(
+        F.struct(F.lit("estado").alias("nivel"), F.substring(code, 1, 2).try_cast("long").alias("codigo")),
+        F.struct(F.lit("regiao").alias("nivel"), F.substring(code, 1, 1).try_cast("long").alias("codigo")),
+        F.struct(F.lit("pais").alias("nivel"), F.lit(0).cast("long").alias("codigo")),
+    ))
+    summed = latest.select(place.alias("place"), F.col("ano").cast("int").alias("ano"), "populacao")
+    summed = summed.groupBy("place.nivel", "place.codigo", "ano").agg(F.sum("populacao").cast("double").alias("soma"))
+    known = series.where(F.col("valor").isNotNull()).select(*PLACE, "ano", "valor")
+    known = known.join(summed, [*PLACE, "ano"], "full_outer").select(*PLACE, "ano", F.coalesce("valor", "soma").alias("valor"))
+    known = materialize(known)
+    place = F.struct(*PLACE).alias("codigo")
+    projected = project_growth(known.select(place, "ano", F.col("valor").alias("populacao")))
+    projected = projected.where(F.col("populacao_2023").isNotNull()).select(
+        "codigo.*", F.lit(TARGET_YEAR).alias("ano"), F.col("populacao_2023").alias("valor")
+    )
+    return known.unionByName(projected.join(known, [*PLACE, "ano"], "left_anti"))
+
+
+def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per current illiteracy value: series, place and year."""
     # Current rows above the municipal level feed four branches below; they
     # are written once so the history is merged once.
     rows = materialize(
@@ -56,7 +85,7 @@ def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataF
         catalog.select("serie_id", "tipo_indicador"), "serie_id"
     )
     totals = rows.where(F.col("segmento") == "total")
-    pop = totals.where(F.col("tema") == "populacao").select(*PLACE, "ano", "valor")
+    pop = population_by_level(totals.where(F.col("tema") == "populacao"), counts)
     gdp = totals.where(F.col("tema") == "pib").select(*PLACE, "ano", "valor")
     keyed = base.select(*PLACE, "ano", "serie_id").distinct()
     with_pop = asof_join(keyed, pop, PLACE, "ano", {"valor_populacional": "valor"}, "__ano_pop")
@@ -72,8 +101,8 @@ def build_indicator_table(obs: DataFrame, catalog: DataFrame, territories: DataF
     placed = (
         base.join(context, [*PLACE, "ano"], "left")
         .join(asof, [*PLACE, "ano", "serie_id"], "left")
-        .join(small_side(names), (F.col("codigo") == F.col("__tid")) & (F.col("nivel") == F.col("__nivel")), "left")
-        .join(small_side(regions), "codigo_regiao", "left")
+        .join(names, (F.col("codigo") == F.col("__tid")) & (F.col("nivel") == F.col("__nivel")), "left")
+        .join(regions, "codigo_regiao", "left")
     )
     return placed.select(
         F.col("ano").cast("int").alias("ano"),

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from sinopse.functions import format_trend, relative_change, split_by_sign
 from sinopse.functions.labels import SEGMENT_ALIASES
-from sinopse.operators.current import current_with_catalog, latest_year
+from sinopse.operators.current import current_with_catalog, latest_year, latest_year_by
 from sinopse.operators.fixed import attach_global
-from sinopse.operators.sizing import small_side
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, trend_sql, with_current
 from sinopse.session import materialize
 
@@ -126,11 +125,8 @@ def kpi_all_places(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     L is taken per tema. The history is clustered by (serie_id, codigo) before
     the merge, so the per-place aggregate that follows needs no new shuffle.
     """
-    per_tema = obs.join(catalog.select("serie_id", "tema"), "serie_id").groupBy("tema").agg(
-        F.max(F.trim("ano").try_cast("int")).alias("ano_atual")
-    )
     rows = current_with_catalog(obs, catalog, cluster_by=("serie_id", "codigo"))
-    tagged = rows.join(small_side(per_tema), "tema")
+    tagged = rows.join(latest_year_by(obs, catalog, "tema"), "tema")
     card = tagged.groupBy("serie_id", "codigo").agg(
         F.max("ano_atual").alias("ano_atual"),
         F.max(F.when(F.col("ano") == F.col("ano_atual"), F.col("valor"))).alias("atual"),

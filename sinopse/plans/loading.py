@@ -1,24 +1,37 @@
 """Loaders: wide exports, the long population file and the GDP workbooks
 into tidy tables, each load recorded in the load log.
 
-Every loader parses and validates lazily, then writes in one Spark job; the
-log rows are appended after the write. A failing table is logged and the
-run carries on.
+A failure anywhere in a load, from reading its input to writing its table, is
+logged; the table keeps its previous rows and the run carries on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sinopse.functions import parse_decimal
 from sinopse.operators.reshape import conform_columns
+from sinopse.session import materialize
 from sinopse.sources import loadlog
-from sinopse.sources.exports import discover_sources, table_name, tidy_wide_rows
+from sinopse.sources.exports import (
+    cell_is_empty,
+    current_wide_lines,
+    discover_sources,
+    parse_headers,
+    table_name,
+    tidy_wide_rows,
+    validate_wide_exports,
+    year_cells,
+)
 from sinopse.sources.sheets import sheet_rows
-from sinopse.sources.tables_io import read_tidy_tables, replace_table, replace_tables
+from sinopse.sources.tables_io import read_replaced, read_tidy_tables, replace_table, replace_tables
 
+#: Log name of a wide load that fails before its files are known.
+WIDE_LOAD = "exportacoes_largas"
 POPULATION_TABLE = "tb_populacao"
 SHEETS_TABLE = "tb_pib_per_capita_planilhas"
 
@@ -33,25 +46,28 @@ def ingest_wide_exports(
 ) -> DataFrame:
     """Load every current wide export into its tidy table and log each file.
 
-    Returns the per-file outcomes (caminho, tabela, resultado, mensagem,
-    fornece). Tables whose file fails keep their previous rows.
+    Returns the per-file outcomes as logged (caminho, tabela, resultado,
+    mensagem, fornece). Tables whose file fails keep their previous rows. A load
+    that fails as a whole gives every file that error, or has a single outcome
+    under the name ``WIDE_LOAD`` if no files were found out by then.
     """
-    tidy, outcomes = tidy_wide_rows(lines, as_of, materialize=True)
-    start = loadlog.utc_now()
-    t0 = time.monotonic()
-    write_error: Exception | None = None
+    start, t0 = loadlog.utc_now(), time.monotonic()
+    outcomes = None
     try:
-        replace_tables(tidy, tidy_path)
-    except Exception as exc:  # every file of the failed write is logged as an error
-        write_error = exc
-    end = start + _elapsed(t0)
-    logged = outcomes.select(
-        F.col("tabela").alias("nm_base"),
-        F.when(F.lit(write_error is None), F.col("resultado")).otherwise(loadlog.ERROR).alias("resultado"),
-        F.when(F.lit(write_error is None), F.col("mensagem")).otherwise(F.lit(str(write_error))).alias("mensagem"),
-    )
-    loadlog.append_log(loadlog.log_entries(logged, start, end), log_path)
-    return outcomes
+        tidy, outcomes = tidy_wide_rows(lines, as_of, materialize=True)
+        replace_tables(tidy, outcomes.where((F.col("resultado") == loadlog.SUCCESS) & F.col("fornece")), tidy_path)
+    except Exception as exc:  # logged for every file, the run goes on
+        if outcomes is None:
+            names = [F.lit(None).cast("string").alias("caminho"), F.lit(WIDE_LOAD).alias("tabela")]
+            outcomes = lines.sparkSession.range(1).select(
+                *names, F.lit(None).cast("string").alias("mensagem"), F.lit(True).alias("fornece")
+            )
+        outcomes = outcomes.withColumns(
+            {"resultado": F.lit(loadlog.ERROR), "mensagem": F.coalesce("mensagem", F.lit(str(exc)))}
+        )
+    logged = outcomes.select(F.col("tabela").alias("nm_base"), "resultado", "mensagem")
+    loadlog.append_log(loadlog.log_entries(logged, start, start + _elapsed(t0)), log_path)
+    return outcomes.select("caminho", "tabela", "resultado", "mensagem", "fornece")
 
 
 def _elapsed(t0: float) -> dt.timedelta:
@@ -78,19 +94,73 @@ def restart_plan(lines: DataFrame, load_log: DataFrame) -> DataFrame:
 def restart_wide_ingest(
     lines: DataFrame, earlier_log: DataFrame, tidy_path: str, log_path: str, as_of: Column | None = None
 ) -> DataFrame:
-    """Reload only the tables the restart plan marks; with nothing marked,
-    load nothing and log nothing. Returns the plan."""
-    plan = restart_plan(lines, earlier_log)
-    marked = plan.where("recarregar").select("tabela")
-    if marked.isEmpty():
-        return plan
-    todo = lines.where(F.col("caminho").endswith(".csv")).withColumn("__t", table_name("caminho")).join(
-        marked.withColumnRenamed("tabela", "__t"), "__t", "left_semi"
-    ).drop("__t")
-    ingest_wide_exports(todo, tidy_path, log_path, as_of)
+    """Reload only the tables the restart plan marks, and return the plan.
+
+    The plan follows both ``earlier_log`` and the log at ``log_path``. A table that
+    failed there after its latest delivery stays marked, but isn't tried again
+    before something new arrives; with nothing to load, nothing is logged."""
+    columns = ("nm_base", "resultado", "dt_fim_carga")
+    own = loadlog.read_log(lines.sparkSession, log_path).select(*columns)
+    plan = materialize(restart_plan(lines, earlier_log.select(*columns).unionByName(own)))
+    tried = own.groupBy(F.col("nm_base").alias("tabela")).agg(F.max("dt_fim_carga").alias("tentativa"))
+    new = F.col("tentativa").isNull() | (F.col("tentativa") < F.col("ultima_entrega"))
+    marked = materialize(plan.where("recarregar").join(tried, "tabela", "left").where(new).select("tabela"))
+    if not marked.isEmpty():
+        todo = lines.where(F.col("caminho").endswith(".csv")).withColumn("tabela", table_name("caminho"))
+        ingest_wide_exports(todo.join(marked, "tabela", "left_semi").drop("tabela"), tidy_path, log_path, as_of)
     return plan
 
 
+def recover_rejected_exports(
+    lines: DataFrame, tidy_path: str, unreadable_path: str, log_path: str, as_of: Column | None = None
+) -> DataFrame:
+    """Load the wide exports that are rejected for unreadable numbers.
+
+    Their year cells are read as the dashboard reads them, with '.' between
+    thousands. Cells that still can't be read become NULL, are marked ilegivel and
+    also go to a table of their own. Returns all rows, with their path."""
+    spark = lines.sparkSession
+
+    def load() -> None:
+        report = validate_wide_exports(lines).where((F.col("resultado") == loadlog.ERROR) & ~F.col("colisao"))
+        rejected.append(materialize(report.select("caminho", "tabela")))
+        current = current_wide_lines(lines).join(rejected[0], "caminho", "left_semi")
+        value = parse_decimal("celula", thousands=".", strict=False)
+        rows = year_cells(current, parse_headers(current)).select(
+            "caminho",
+            table_name("caminho").alias("tabela"),
+            "sigla",
+            F.col("codigo").try_cast("long").alias("codigo"),
+            "local",
+            "ano",
+            value.alias("valor"),
+            (F.current_date() if as_of is None else as_of).alias("data_carga"),
+            (value.isNull() & ~cell_is_empty(F.trim("celula"))).alias("ilegivel"),
+            "linha",
+            "celula",
+        )
+        found.append(materialize(rows))
+        replace_tables(found[0].drop("caminho", "ilegivel", "linha", "celula"), rejected[0], tidy_path)
+        replace_table(found[0].where("ilegivel").select("caminho", "linha", "ano", "sigla", "codigo", "celula"), unreadable_path)
+
+    rejected, found = [], []
+    start, t0, error = loadlog.utc_now(), time.monotonic(), None
+    try:
+        load()
+    except Exception as exc:  # logged for every file before it is raised
+        error = exc
+    files = rejected[0] if rejected else spark.range(1).select(F.lit(WIDE_LOAD).alias("tabela"))
+    outcome = files.select(
+        F.col("tabela").alias("nm_base"),
+        F.lit(loadlog.ERROR if error else loadlog.SUCCESS).alias("resultado"),
+        F.lit(str(error) if error else None).alias("mensagem"),
+    )
+    loadlog.append_log(loadlog.log_entries(outcome, start, start + _elapsed(t0)), log_path)
+    if error:
+        raise error
+    return found[0].drop("linha", "celula")
+
+
 def conformed_population(counts: DataFrame) -> DataFrame:
     conformed = conform_columns(counts, POPULATION_RENAME, POPULATION_DROP)
     return conformed.select(
@@ -106,27 +176,13 @@ def ingest_long_population(counts: DataFrame, target_path: str, log_path: str) -
     )
 
 
-def ingest_spreadsheets(cells: DataFrame, target_path: str, log_path: str) -> DataFrame:
+def ingest_spreadsheets(cells: DataFrame, target_path: str, log_path: str) -> tuple[str, str | None]:
     """Replace the workbook table with the rows of every workbook's data
-    sheet and append one log row per workbook."""
-    spark = cells.sparkSession
-    rows = sheet_rows(cells)
-    start = loadlog.utc_now()
-    t0 = time.monotonic()
-    error: Exception | None = None
-    try:
-        replace_table(rows, target_path)
-    except Exception as exc:  # logged per workbook, the run goes on
-        error = exc
-    end = start + _elapsed(t0)
-    books = cells.select(F.col("arquivo").alias("nm_base")).distinct()
-    outcome = books.select(
-        "nm_base",
-        F.lit(loadlog.SUCCESS if error is None else loadlog.ERROR).alias("resultado"),
-        F.lit(None if error is None else str(error)).cast("string").alias("mensagem"),
+    sheet, and log the outcome for the table and for each workbook."""
+    books = cells.select(F.col("arquivo").alias("nm_base")).distinct() if "arquivo" in cells.columns else None
+    return loadlog.timed_load(
+        cells.sparkSession, SHEETS_TABLE, lambda: replace_table(sheet_rows(cells), target_path), log_path, books
     )
-    loadlog.append_log(loadlog.log_entries(outcome, start, end), log_path)
-    return spark.read.parquet(target_path) if error is None else rows.limit(0)
 
 
 def run_full_load(
@@ -139,40 +195,25 @@ def run_full_load(
 ) -> DataFrame:
     """One loader run: wide exports, the long population file and the GDP
     workbooks. Returns one row per target table with its outcome and the
-    rows it holds after the run (0 on error)."""
+    rows this run wrote to it (0 on error)."""
     spark = lines.sparkSession
     tidy_path = f"{out_dir}/tidy"
-    pop_path = f"{out_dir}/{POPULATION_TABLE}"
-    sheets_path = f"{out_dir}/{SHEETS_TABLE}"
-
-    outcomes = ingest_wide_exports(lines, tidy_path, log_path, as_of)
-    per_table = outcomes.where("fornece").select("tabela", "resultado")
-    try:
-        written = read_tidy_tables(spark, tidy_path).groupBy("tabela").agg(F.count(F.lit(1)).alias("linhas"))
-        written.take(1)
-    except Exception:  # nothing was written
-        written = spark.createDataFrame([], "tabela string, linhas bigint")
-    wide = per_table.join(written, "tabela", "left").select(
-        "tabela",
-        F.lit("csv_largo").alias("fonte"),
-        "resultado",
-        F.when(F.col("resultado") == loadlog.SUCCESS, F.coalesce("linhas", F.lit(0))).otherwise(0).cast("long").alias("linhas"),
-    )
-
-    pop_result, _ = ingest_long_population(counts, pop_path, log_path)
-    pop_rows = spark.read.parquet(pop_path).count() if pop_result == loadlog.SUCCESS else 0
-
-    sheet_error = None
-    try:
-        ingest_spreadsheets(cells, sheets_path, log_path)
-        sheet_rows_n = spark.read.parquet(sheets_path).count()
-    except Exception as exc:  # reported as an error row
-        sheet_error, sheet_rows_n = exc, 0
-    others = spark.createDataFrame(
-        [
-            (POPULATION_TABLE, "csv_longo", pop_result, pop_rows),
-            (SHEETS_TABLE, "planilha", loadlog.SUCCESS if sheet_error is None else loadlog.ERROR, sheet_rows_n),
-        ],
-        "tabela string, fonte string, resultado string, linhas bigint",
-    )
-    return wide.unionByName(others)
+    outcomes = ingest_wide_exports(lines, tidy_path, log_path, as_of).where("fornece")
+    loaded = F.col("resultado") == loadlog.SUCCESS
+    wide = outcomes.select("tabela", F.lit("csv_largo").alias("fonte"), "resultado")
+    if outcomes.where(loaded).isEmpty():
+        wide = wide.withColumn("linhas", F.lit(0).cast("long"))
+    else:
+        written = read_tidy_tables(spark, tidy_path).groupBy("tabela").agg(F.count(F.lit(1)).alias("n"))
+        linhas = F.when(loaded, F.coalesce("n", F.lit(0))).otherwise(0).cast("long")
+        wide = wide.join(written, "tabela", "left").withColumn("linhas", linhas).drop("n")
+
+    others = []
+    for name, source, ingest, table in (
+        (POPULATION_TABLE, "csv_longo", ingest_long_population, counts),
+        (SHEETS_TABLE, "planilha", ingest_spreadsheets, cells),
+    ):
+        result, _ = ingest(table, f"{out_dir}/{name}", log_path)
+        rows = read_replaced(spark, f"{out_dir}/{name}").count() if result == loadlog.SUCCESS else 0
+        others.append((name, source, result, rows))
+    return wide.unionByName(spark.createDataFrame(others, "tabela string, fonte string, resultado string, linhas bigint"))

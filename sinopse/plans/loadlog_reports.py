@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sinopse.functions.formats import elapsed_seconds, elapsed_seconds_exact, format_hms
+from sinopse.functions.formats import elapsed_micros, elapsed_seconds, elapsed_seconds_exact, format_hms
 from sinopse.sources.loadlog import ERROR, SUCCESS
 
 
@@ -56,7 +56,7 @@ def load_duration_by_table(log: DataFrame) -> DataFrame:
 def _python_elapsed_text(start, end) -> F.Column:
     """Elapsed time as Python writes a time delta with the fraction cut
     off: 'H:MM:SS', or 'N day(s), H:MM:SS' (negative days included)."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    micros = elapsed_micros(start, end)
     days = F.floor(micros / F.lit(86_400_000_000))
     rest = F.floor((micros - days * 86_400_000_000) / F.lit(1_000_000))
     hms = format_hms(rest)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from sinopse.functions import safe_divide
 from sinopse.operators.current import current_with_catalog
-from sinopse.operators.fixed import attach_fixed, attach_global
-from sinopse.operators.sizing import small_side
+from sinopse.operators.fixed import attach_fixed
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, with_current
 from sinopse.plans.kpi import ILLITERACY, illiteracy_latest
-from sinopse.plans.states import values_upto_latest
+from sinopse.plans.states import context_upto_latest, rows_in_latest
+from sinopse.session import materialize
 
 
 def _state_of(df: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -27,8 +27,7 @@ def _state_of(df: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def _rows_in_latest(obs: DataFrame, catalog: DataFrame, latest: DataFrame, tema: str) -> DataFrame:
-    rows = current_with_catalog(obs, catalog, tema=tema, nivel="municipio")
-    return attach_global(rows, latest).where(F.col("ano") == F.col("ano_atual"))
+    return rows_in_latest(current_with_catalog(obs, catalog, tema=tema, nivel="municipio"), latest)
 
 
 def municipal_heat_by_state(obs: DataFrame, catalog: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -45,10 +44,12 @@ def municipal_heat_by_state(obs: DataFrame, catalog: DataFrame, municipalities:
 
 def municipal_comparison_by_state(obs: DataFrame, catalog: DataFrame, municipalities: DataFrame) -> DataFrame:
     latest = illiteracy_latest(obs, catalog)
-    base = _rows_in_latest(obs, catalog, latest, ILLITERACY).groupBy("codigo").agg(
+    context_temas = ("despesa_educacao", "populacao", "gini")
+    rows = materialize(current_with_catalog(obs, catalog, tema=[ILLITERACY, *context_temas], nivel="municipio"))
+    base = rows_in_latest(rows.where(F.col("tema") == ILLITERACY), latest).groupBy("codigo").agg(
         F.max(F.col("valor") / 100.0).alias("taxa")
     )
-    context = values_upto_latest(obs, catalog, latest, "municipio", ("despesa_educacao", "populacao", "gini"))
+    context = context_upto_latest(rows.where(F.col("segmento") == "total"), latest, context_temas)
     points = base.join(context, "codigo", "left").select(
         "codigo",
         "taxa",
@@ -80,7 +81,7 @@ def spend_total_by_region_year(
     states = territories.where(F.col("nivel") == "estado").select(
         F.col("territorio_id").cast("int").alias("codigo_uf"), F.col("codigo_regiao").cast("int").alias("codigo_regiao")
     )
-    regioned = placed.join(small_side(states), "codigo_uf", "left")
+    regioned = placed.join(states, "codigo_uf", "left")
     return regioned.groupBy("codigo_regiao", "ano").agg(
         F.sum("valor").alias("soma"), F.count("valor").alias("municipios"), F.count(F.lit(1)).alias("linhas")
     )

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.operators.ordering import collation_key, dense_position
-from sinopse.operators.sizing import small_side
 
 
 def attach_place_hierarchy(municipalities: DataFrame, territories: DataFrame) -> DataFrame:
     """Each municipality with its state and region, matched on codes only
-    (abbreviations repeat across levels). The territories table is a fixed
-    dimension of a few dozen rows, broadcast after a size check."""
+    (abbreviations repeat across levels)."""
     states = territories.where(F.col("nivel") == "estado").select(
         F.col("territorio_id").alias("__uf"),
         F.col("nome").alias("estado"),
@@ -22,8 +20,8 @@ def attach_place_hierarchy(municipalities: DataFrame, territories: DataFrame) ->
     regions = territories.select(
         F.col("territorio_id").alias("__rg"), F.rtrim("nome").alias("regiao")
     )
-    with_state = municipalities.join(small_side(states), F.col("codigo_uf") == F.col("__uf"), "left")
-    with_region = with_state.join(small_side(regions), F.col("codigo_regiao") == F.col("__rg"), "left")
+    with_state = municipalities.join(states, F.col("codigo_uf") == F.col("__uf"), "left")
+    with_region = with_state.join(regions, F.col("codigo_regiao") == F.col("__rg"), "left")
     return with_region.select(
         "municipio_id", "nome", "sigla_uf", "codigo_uf", "estado", "sigla_estado",
         F.col("codigo_regiao").cast("int"), "regiao",

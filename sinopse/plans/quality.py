@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sinopse.functions import name_key, trim_label
 from sinopse.functions.formats import elapsed_seconds
 from sinopse.operators.current import KEY, current_observations, select_series, year_from_text
-from sinopse.operators.ordering import position_small
+from sinopse.operators.ordering import dense_position
 from sinopse.plans._sql import with_current
 
 
@@ -85,7 +85,7 @@ def rank_series_by_rows(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalogue series ordered by their count of current rows, ascending;
     ties by label (code-point order), then by id."""
     counts = series_counts(obs, catalog).select("serie_id", F.col("tipo_indicador").alias("rotulo"), "linhas")
-    ranked = position_small(counts, ["linhas", "rotulo", "serie_id"])
+    ranked = dense_position(counts, ["linhas", "rotulo", "serie_id"])
     return ranked.select("serie_id", "rotulo", "linhas", F.col("posicao").cast("int"))
 
 

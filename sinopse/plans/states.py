@@ -44,18 +44,10 @@ def state_rows_in_latest(obs: DataFrame, catalog: DataFrame, latest: DataFrame)
     return rows_in_latest(rows, latest)
 
 
-def values_upto_latest(
-    obs: DataFrame, catalog: DataFrame, latest: DataFrame, nivel: str, temas: Sequence[str] = _CONTEXT_TEMAS
-) -> DataFrame:
-    """v(t) per place: the current 'total' valor of tema t in the latest year
-    not after L with a non-NULL valor. One row per place, one column per tema."""
-    rows = current_with_catalog(obs, catalog, tema=list(temas), nivel=nivel, segmento="total")
-    return context_upto_latest(rows, latest, temas)
-
-
 def context_upto_latest(rows: DataFrame, latest: DataFrame, temas: Sequence[str] = _CONTEXT_TEMAS) -> DataFrame:
-    """``values_upto_latest`` over current rows already merged (rows of other
-    temas are ignored)."""
+    """v(t) per place: the current valor of tema t in the latest year not after L
+    with a non-NULL valor. One row per place, one column per tema; current rows
+    of other temas are ignored."""
     known = attach_global(rows.where(F.col("tema").isin(list(temas))), latest).where(
         F.col("valor").isNotNull() & (F.col("ano") <= F.col("ano_atual"))
     )
@@ -163,14 +155,16 @@ def enrich_state_indicators(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def asof_gdp_by_state(obs: DataFrame, catalog: DataFrame) -> DataFrame:
-    base = current_with_catalog(obs, catalog, tema=ILLITERACY, nivel="estado", segmento="total").select("codigo", "ano")
-    gdp = current_with_catalog(obs, catalog, tema="pib", nivel="estado").select("codigo", "ano", "valor")
+    rows = state_totals(obs, catalog, (ILLITERACY, "pib"))
+    base = rows.where(F.col("tema") == ILLITERACY).select("codigo", "ano")
+    gdp = rows.where(F.col("tema") == "pib").select("codigo", "ano", "valor")
     return asof_join(base, gdp, ["codigo"], "ano", {"pib": "valor"}, "ano_pib").select("codigo", "ano", "ano_pib", "pib")
 
 
 def absolute_disparity(obs: DataFrame, catalog: DataFrame) -> DataFrame:
-    gini = current_with_catalog(obs, catalog, tema="gini", nivel="estado").select("codigo", "ano", F.col("valor").alias("gini"))
-    pop = current_with_catalog(obs, catalog, tema="populacao", nivel="estado").select("codigo", "ano", "valor")
+    rows = state_totals(obs, catalog, ("gini", "populacao"))
+    gini = rows.where(F.col("tema") == "gini").select("codigo", "ano", F.col("valor").alias("gini"))
+    pop = rows.where(F.col("tema") == "populacao").select("codigo", "ano", "valor")
     joined = asof_join(gini, pop, ["codigo"], "ano", {"populacao": "valor"}, "ano_populacao")
     return joined.select(
         "codigo", "ano", "gini", "ano_populacao", "populacao", (F.col("gini") * F.col("populacao")).alias("disparidade")

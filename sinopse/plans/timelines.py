@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from sinopse.functions import label_period
 from sinopse.operators.current import current_with_catalog
 from sinopse.operators.fixed import attach_global
-from sinopse.operators.ordering import position_small
-from sinopse.operators.sizing import small_side
+from sinopse.operators.ordering import dense_position
 from sinopse.plans._sql import LATEST_ILLITERACY_CTE, series_rows_cte, with_current
 from sinopse.plans.kpi import GENDER_SEGMENTS, ILLITERACY, RACE_SEGMENTS, illiteracy_latest
+from sinopse.session import materialize
 
 
 def _yearly(rows: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,12 +39,11 @@ def timeline_by_segments(obs: DataFrame, catalog: DataFrame, segments: Sequence[
     """Yearly rate per segment; posicao ranks the segment series by their
     count of current rows ascending, ties by segment."""
     latest = illiteracy_latest(obs, catalog)
-    rows = current_with_catalog(obs, catalog, tema=ILLITERACY, nivel="pais", segmento=list(segments))
+    rows = materialize(current_with_catalog(obs, catalog, tema=ILLITERACY, nivel="pais", segmento=list(segments)))
     yearly = _yearly(rows, latest, ["segmento"])
-    # One row per segment series: bounded by the catalogue.
     counts = rows.groupBy("segmento").agg(F.count(F.lit(1)).alias("linhas"))
-    ranked = position_small(counts, ["linhas", "segmento"]).select("segmento", "posicao")
-    return yearly.join(small_side(ranked), "segmento").select(
+    ranked = dense_position(counts, ["linhas", "segmento"]).select("segmento", "posicao")
+    return yearly.join(ranked, "segmento").select(
         "segmento", "ano", "taxa", "rotulo", F.col("posicao").cast("int")
     )
 

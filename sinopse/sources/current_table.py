@@ -1,65 +1,57 @@
 """The persistent current-value table.
 
-The table is a Parquet dataset hash-partitioned into buckets of the key
-(serie_id, codigo, ano). Merging a batch of history rows rewrites only the
-buckets the batch touches: the old rows of those buckets and the batch are
-reduced to one winner per key, checkpointed to the shared folder (the
-dataset is read and rewritten in the same job; a first load reads nothing
-back and is written directly) and written back with a dynamic partition
-overwrite. The winner rule is a maximum, so merging the
-same rows twice, or re-running a batch after a failure, changes nothing.
+The table is a Parquet dataset partitioned by series. What is loaded together
+belongs to few series, so merging a batch of history rows reads and rewrites only
+those: their old rows and the batch are reduced to one winner per key,
+checkpointed to the shared folder (the dataset is read and rewritten in the same
+job; a first load reads nothing back and is written directly) and written back
+with a dynamic partition overwrite. Rows are gathered by series before the write,
+which leaves few files, and splits a large series over many tasks. The winner rule
+is a maximum, so merging the same rows twice, or re-running a batch after a
+failure, changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from sinopse.operators.current import CURRENT_COLUMNS, KEY, current_observations, pick_current
-from sinopse.session import checkpoint_root
+from sinopse.operators.current import CURRENT_COLUMNS, current_observations, pick_current
+from sinopse.session import materialize
 
-BUCKET = "bucket"
+SERIES = "serie_id"
 CURRENT_SCHEMA = (
-    "serie_id bigint, codigo bigint, ano int, obs_id bigint, tabela string, sigla string, local string, "
-    "valor double, data_carga string, carregado_em timestamp_ntz, bucket int"
+    "codigo bigint, ano int, obs_id bigint, tabela string, sigla string, local string, "
+    "valor double, data_carga string, carregado_em timestamp_ntz, serie_id bigint"
 )
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"))
-
-
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current table without its bucket column."""
+    """The current rows, one per series, place and year."""
     return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(CURRENT_SCHEMA).parquet(path)
-    except AnalysisException:
+        return read_current_table(spark, path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def merge_into_current(history: DataFrame, path: str, buckets: int = 64) -> None:
+def merge_into_current(history: DataFrame, path: str) -> None:
     """Upsert history rows into the current table at ``path``: insert new
     keys, replace keys whose winner changes, keep everything else."""
-    spark = history.sparkSession
-    checkpoint_root(spark)
-    incoming = _bucketed(current_observations(history), buckets)
-    existing = _existing(spark, path)
-    if existing is None:
-        # Nothing is read from the target, so the merge is written directly.
-        merged = incoming
-    else:
-        touched = incoming.select(BUCKET).distinct()
-        old = existing.join(touched, BUCKET, "left_semi").select(*CURRENT_COLUMNS)
-        both = old.unionByName(incoming.select(*CURRENT_COLUMNS))
-        merged = _bucketed(pick_current(both), buckets).checkpoint(eager=True)
+    merged = current_observations(history)
+    existing = _existing(history.sparkSession, path)
+    if existing is not None:
+        old = existing.join(history.select(SERIES).distinct(), SERIES, "left_semi")
+        merged = materialize(pick_current(old.unionByName(merged)))
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", SERIES)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(SERIES)
         .parquet(path)
     )

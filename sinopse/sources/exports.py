@@ -184,23 +184,22 @@ def cell_is_invalid(cell: Column | str = "celula") -> Column:
 
 def validate_wide_exports(lines: DataFrame) -> DataFrame:
     """One row per current wide export: data lines, year cells, empty and
-    invalid cells, header collision and whether it would load."""
+    invalid cells, header collision and whether it would load.
+
+    Cells are counted inside their line, so a path's lines are grouped once and
+    no cell becomes a row."""
     current = current_wide_lines(lines)
-    headers = parse_headers(current)
-    cells = year_cells(current, headers)
-    stats = cells.groupBy("caminho").agg(
-        F.count(F.lit(1)).alias("celulas"),
-        F.count(F.when(cell_is_empty("celula"), 1)).alias("vazias"),
-        F.count(F.when(cell_is_invalid("celula"), 1)).alias("invalidas"),
-    )
-    data_lines = current.where(F.col("linha") >= FIRST_DATA_LINE).groupBy("caminho").agg(
-        F.count(F.lit(1)).alias("linhas_dados")
-    )
-    deliveries = current.groupBy("caminho").agg(F.max("recebido_em").alias("recebido_em"))
-    report = (
-        deliveries.join(headers.select("caminho", "colisao"), "caminho", "left")
-        .join(data_lines, "caminho", "left")
-        .join(stats, "caminho", "left")
+    headers = parse_headers(current).select("caminho", "colunas_ano", "colisao").dropDuplicates(["caminho"])
+    cells = F.transform("colunas_ano", lambda year: F.try_element_at("campos", year["pos"]))
+    is_data = F.col("linha") >= FIRST_DATA_LINE
+    counted = current.join(headers, "caminho", "left").withColumn("cells", F.when(is_data, cells))
+    report = counted.groupBy("caminho").agg(
+        F.max("recebido_em").alias("recebido_em"),
+        F.bool_or("colisao").alias("colisao"),
+        F.count_if(is_data).alias("linhas_dados"),
+        F.sum(F.array_size("cells")).alias("celulas"),
+        F.sum(F.array_size(F.filter("cells", cell_is_empty))).alias("vazias"),
+        F.sum(F.array_size(F.filter("cells", cell_is_invalid))).alias("invalidas"),
     )
     colisao = F.coalesce("colisao", F.lit(False))
     invalid = F.coalesce("invalidas", F.lit(0))
@@ -233,7 +232,7 @@ def quarantine_bad_cells(lines: DataFrame) -> DataFrame:
 
 
 def tidy_wide_rows(
-    lines: DataFrame, as_of: Column | None = None, materialize: bool = False
+    lines: DataFrame, as_of: Column | None = None, materialize: bool = False, keep_source: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Tidy rows of every current wide export that loads, and the per-file
     outcome.
@@ -248,7 +247,8 @@ def tidy_wide_rows(
     With ``materialize`` the parsed current lines, and then the per-file
     outcomes, are checkpointed to the shared folder, so the rows, the
     outcomes and the log all read one copy instead of scanning and parsing
-    the input again for each.
+    the input again for each. With ``keep_source`` the rows keep the path and
+    line number they come from.
     """
     current = current_wide_lines(lines)
     if materialize:
@@ -299,6 +299,7 @@ def tidy_wide_rows(
         "ano",
         F.when(~cell_is_empty("celula"), F.translate("celula", ",", ".").try_cast("double")).alias("valor"),
         as_of.alias("data_carga"),
+        *(("caminho", "linha") if keep_source else ()),
     )
     return tidy, outcome
 
@@ -319,11 +320,12 @@ def delivery_diff(lines: DataFrame) -> DataFrame:
     ).select("caminho", "recebido_em", "linha", "conteudo", (F.col("recebido_em") == F.col("__last")).alias("__is_last"))
     split = split_fields(tagged)
     cells = year_cells(split, parse_headers(split), keep=("__is_last",))
-    keyed = cells.select("caminho", F.trim("codigo").alias("codigo"), "ano", "__is_last", "celula")
-    old = keyed.where(~F.col("__is_last")).select("caminho", "codigo", "ano", F.col("celula").alias("anterior"))
-    new = keyed.where(F.col("__is_last")).select("caminho", "codigo", "ano", F.col("celula").alias("atual"))
-    both = old.join(new, ["caminho", "codigo", "ano"], "full_outer")
-    return both.where(~F.col("anterior").eqNullSafe(F.col("atual"))).select("caminho", "codigo", "ano", "anterior", "atual")
+    # Of lines that repeat a codigo within one delivery, the last one counts.
+    both = cells.groupBy("caminho", F.trim("codigo").alias("codigo"), "ano").agg(
+        F.max_by("celula", F.when(~F.col("__is_last"), F.col("linha"))).alias("anterior"),
+        F.max_by("celula", F.when(F.col("__is_last"), F.col("linha"))).alias("atual"),
+    )
+    return both.where(~F.col("anterior").eqNullSafe(F.col("atual")))
 
 
 def _regex_literal(text: str) -> str:

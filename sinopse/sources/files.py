@@ -1,68 +1,49 @@
-"""Reading delivered files straight from storage.
+"""Reading delivered CSV files straight from storage.
 
-Text files become rows shaped like ``export_lines`` (caminho, linha,
-conteudo, recebido_em), so the wide-export loader runs unchanged on a folder
-of CSV files. Each file is read whole by one task (``wholetext``) and split
-into numbered lines there; exports are small files, and reading whole files
-keeps line numbers exact however the storage splits them.
+Text files become rows shaped like delivered lines (caminho, linha, conteudo,
+recebido_em), so the wide-export loader runs unchanged on a folder of CSV files.
+Each file is read whole by one task (``wholetext``) and split into numbered lines
+there; exports are small files, and reading whole files keeps line numbers exact
+however the storage splits them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinopse.plans.loading import ingest_wide_exports
 
 
-def _relative(path_col, root: str):
-    prefix = root.rstrip("/") + "/"
-    decoded = F.url_decode(path_col)
-    no_scheme = F.regexp_replace(decoded, r"^file:(//)?", "")
-    bare_root = prefix.removeprefix("file:").removeprefix("//")
-    return F.when(no_scheme.startswith(bare_root), F.substring(no_scheme, len(bare_root) + 1, 1 << 30)).otherwise(no_scheme)
+def _below(path: Column, root: str) -> Column:
+    """The part of a file's path below ``root``, however either names its storage."""
+    folder = root.split(":", 1)[-1].strip("/")
+    return F.substring_index(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), f"/{folder}/", -1)
 
 
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Every file under ``root`` matching ``pattern``: relative path, size
-    and modification time. File contents are not read."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    return files.select(
-        _relative(F.col("path"), root).alias("caminho"),
-        F.col("length").alias("bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("recebido_em"),
-    )
-
-
-def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Numbered text lines of every file under ``root`` matching ``pattern``.
     A final empty line after the last line break is not a line."""
     whole = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
         .select(
-            _relative(F.col("_metadata.file_path"), root).alias("caminho"),
+            _below(F.col("_metadata.file_path"), root).alias("caminho"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("recebido_em"),
             "value",
         )
     )
     body = F.regexp_replace("value", r"\n$", "")
     lines = whole.select("caminho", "recebido_em", F.posexplode(F.split(body, "\n", -1)).alias("pos", "conteudo"))
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        "caminho",
-        (F.col("pos") + 1).cast("int").alias("linha"),
-        "conteudo",
-        "recebido_em",
-    )
+    return lines.select("caminho", (F.col("pos") + 1).cast("int").alias("linha"), "conteudo", "recebido_em")
+
 
+def ingest_csv_files(
+    spark: SparkSession, root: str, tidy_path: str, log_path: str, as_of: Column | None = None
+) -> DataFrame:
+    """Load a folder of wide CSV exports, subfolders included, into tidy tables with
+    the load log; returns the per-file outcomes.
 
-def ingest_csv_folder(spark: SparkSession, root: str, tidy_path: str, log_path: str, as_of=None) -> DataFrame:
-    """Load a folder of wide CSV exports into tidy tables with the load log;
-    returns the per-file outcomes."""
-    return ingest_wide_exports(read_lines(spark, root, "*.csv"), tidy_path, log_path, as_of)
+    Every file stands for one delivery, and copying files changes their times. So
+    where files share a name, the greatest path supplies the table."""
+    lines = read_lines(spark, root).withColumn("recebido_em", F.lit("1970-01-01").cast("timestamp_ntz"))
+    return ingest_wide_exports(lines, tidy_path, log_path, as_of)

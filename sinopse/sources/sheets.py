@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sinopse.functions import normalize_header
+from sinopse.functions import is_number, normalize_header
 
 DATA_SHEET = "Planilha1"
 
@@ -55,7 +55,7 @@ def _typed(text, dtype: str):
     if dtype in ("int", "bigint"):
         t = F.trim(text)
         return F.when(t.rlike(_INTEGER), t.try_cast(dtype))
-    return F.trim(text).try_cast(dtype)
+    return F.when(is_number(text, "."), F.trim(text).try_cast(dtype))
 
 
 def sheet_rows(cells: DataFrame, columns: Sequence[tuple[str, str]] = SHEET_COLUMNS, sheet: str = DATA_SHEET) -> DataFrame:
@@ -80,15 +80,13 @@ def validate_spreadsheets(cells: DataFrame, sheet: str = DATA_SHEET) -> DataFram
         F.max(F.when(F.col("nome") == "ano", F.col("texto"))).alias("ano"),
         F.max(F.when(F.col("nome") == "valor", F.col("texto"))).alias("valor"),
     )
-    per_book_rows = per_row.join(per_book, "arquivo", "left").groupBy("arquivo").agg(
+    # A row lacks a cell also where its workbook lacks the column.
+    per_book_rows = per_row.groupBy("arquivo").agg(
         F.count(F.lit(1)).alias("linhas"),
-        F.sum(
-            F.when(F.array_contains("colunas", "ano") & F.col("ano").isNull(), 1).otherwise(0)
-            + F.when(F.array_contains("colunas", "valor") & F.col("valor").isNull(), 1).otherwise(0)
-        ).alias("vazias"),
-        F.sum(
-            F.when(F.col("ano").isNotNull() & ~F.trim("ano").rlike(_INTEGER), 1).otherwise(0)
-            + F.when(F.col("valor").isNotNull() & F.trim("valor").try_cast("double").isNull(), 1).otherwise(0)
+        (F.count_if(F.col("ano").isNull()) + F.count_if(F.col("valor").isNull())).alias("vazias"),
+        (
+            F.count_if(~F.trim("ano").rlike(_INTEGER))
+            + F.count_if(F.col("valor").isNotNull() & ~is_number("valor", "."))
         ).alias("invalidas"),
     )
     books = cells.where(F.col("planilha") == sheet).select("arquivo").distinct()

@@ -12,31 +12,31 @@ result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sinopse.sources.current_table import merge_into_current
 
 
-def start_current_stream(
-    stream: DataFrame, target_path: str, checkpoint_path: str, buckets: int = 64, available_now: bool = True
-):
+def start_current_stream(stream: DataFrame, target_path: str, checkpoint_path: str, available_now: bool = True):
     """Start the query merging each micro-batch of ``stream`` into the table."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, target_path, buckets)
+        merge_into_current(batch, target_path)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def parquet_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the Parquet files of ``folder`` whose names match ``pattern`` as
-    a stream; new matching files are picked up as they appear."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet table at ``path``, one file or a folder of part files, as a
+    stream; new part files are picked up as they appear."""
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if {os.path.basename(file) for file in table.inputFiles()} == {os.path.basename(path)}:
+        path = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only by a pattern
+    return reader.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.sources.loadlog import ERROR, SUCCESS
+from sinopse.sources.tables_io import replace_table
 
 
 def summary_aggregate(log_stream: DataFrame) -> DataFrame:
@@ -28,9 +29,10 @@ def summary_aggregate(log_stream: DataFrame) -> DataFrame:
 
 def start_summary_stream(log_stream: DataFrame, target_path: str, checkpoint_path: str, available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        summary = batch.select(
             "nm_base", "execucoes", "erros", F.col("__last.resultado").alias("ultimo_resultado"), "ultimo_sucesso_fim"
-        ).write.mode("overwrite").parquet(target_path)
+        )
+        replace_table(summary, target_path)
 
     writer = (
         summary_aggregate(log_stream)

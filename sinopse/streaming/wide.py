@@ -1,15 +1,12 @@
 """Streaming load of wide CSV exports whose lines arrive as a stream.
 
-Each micro-batch of lines is appended to a line store (one partition per
-batch, overwritten on replay, so a re-run batch is not stored twice).
-The tables whose files received lines are then rebuilt from every stored
-line of those files, with the same rules as the batch loader: latest
-delivery per path, latest path per table name, failing files give no rows.
-Lines of an older delivery that arrive late never win over a newer one,
-because the newest delivery is chosen from all stored lines.
-
-The outcome of each rebuilt table is recorded per batch; the published
-rows are those of tables whose latest outcome is a success.
+Each micro-batch of lines is added to a line store, partitioned by table and
+batch (a batch that runs again overwrites its own part). The tables whose files
+received lines are then rebuilt from their stored lines, with the same rules as
+the batch loader: latest delivery per path, latest path per table name, failing
+files give no rows. Lines of an older delivery that arrive late never win over a
+newer one, because the newest delivery is chosen from all stored lines. Log rows
+are kept by batch too, so a batch that runs again logs once.
 """
 
 from __future__ import annotations
@@ -18,49 +15,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinopse.sources import loadlog
-from sinopse.sources.exports import table_name, tidy_wide_rows
+from sinopse.sources.exports import is_wide_export, table_name, tidy_wide_rows
 from sinopse.sources.tables_io import read_tidy_tables, replace_tables
 
-LINES_SCHEMA = "line_id bigint, caminho string, linha int, conteudo string, recebido_em timestamp_ntz, lote bigint"
-STATUS_SCHEMA = "tabela string, resultado string, lote bigint"
+LINES_SCHEMA = "caminho string, linha int, conteudo string, recebido_em timestamp_ntz, tabela string, lote bigint"
 
 
-def _paths(out_dir: str) -> dict[str, str]:
-    return {k: f"{out_dir}/{k}" for k in ("lines", "tidy", "status", "log")}
+def _write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Write a batch's rows, in place of those that an earlier try of it left."""
+    (
+        df.withColumn("lote", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "lote")
+        .parquet(path)
+    )
 
 
 def start_wide_stream(
     line_stream: DataFrame, out_dir: str, checkpoint_path: str, as_of: Column | None = None, available_now: bool = True
 ):
-    paths = _paths(out_dir)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (
-            batch.select("line_id", "caminho", "linha", "conteudo", "recebido_em")
-            .withColumn("lote", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("lote")
-            .parquet(paths["lines"])
-        )
-        stored = spark.read.schema(LINES_SCHEMA).parquet(paths["lines"]).drop("lote")
-        touched = batch.select(table_name("caminho").alias("__t")).distinct()
-        lines = stored.withColumn("__t", table_name("caminho")).join(touched, "__t", "left_semi").drop("__t")
-        rows, outcomes = tidy_wide_rows(lines, as_of, materialize=True)
+        lines = batch.where(is_wide_export("caminho")).withColumn("tabela", table_name("caminho"))
+        lines = lines.select("caminho", "linha", "conteudo", "recebido_em", "tabela")
+        _write_batch(lines.hint("rebalance", "tabela"), batch_id, f"{out_dir}/lines", "tabela")
+        stored = spark.read.schema(LINES_SCHEMA).parquet(f"{out_dir}/lines")
+        touched = stored.where(F.col("lote") == batch_id).select("tabela").distinct()
         start = loadlog.utc_now()
-        replace_tables(rows, paths["tidy"])
-        end = loadlog.utc_now()
-        per_table = outcomes.where("fornece").select("tabela", "resultado", "mensagem")
-        (
-            per_table.select("tabela", "resultado", F.lit(batch_id).cast("long").alias("lote"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("lote")
-            .parquet(paths["status"])
-        )
-        entries = loadlog.log_entries(per_table.withColumnRenamed("tabela", "nm_base"), start, end)
-        loadlog.append_log(entries, paths["log"])
+        rows, outcomes = tidy_wide_rows(stored.join(touched, "tabela", "left_semi"), as_of, materialize=True)
+        supplied = outcomes.where("fornece")
+        replace_tables(rows, supplied, f"{out_dir}/tidy")
+        entries = loadlog.log_entries(supplied.withColumnRenamed("tabela", "nm_base"), start, loadlog.utc_now())
+        _write_batch(entries.coalesce(1), batch_id, f"{out_dir}/log")
 
     writer = line_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -69,9 +56,5 @@ def start_wide_stream(
 
 def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Tidy rows of the tables whose latest outcome is a success."""
-    paths = _paths(out_dir)
-    status = spark.read.schema(STATUS_SCHEMA).parquet(paths["status"])
-    latest = status.groupBy("tabela").agg(F.max_by("resultado", "lote").alias("resultado"))
-    ok = latest.where(F.col("resultado") == loadlog.SUCCESS).select("tabela")
-    tidy = read_tidy_tables(spark, paths["tidy"]).join(ok, "tabela", "left_semi")
+    tidy = read_tidy_tables(spark, f"{out_dir}/tidy")
     return tidy.select("tabela", "sigla", "codigo", "local", "ano", "valor", "data_carga")

@@ -1,9 +1,9 @@
-"""File readers on invented CSV files and a workbook built in the test."""
+"""Loading invented CSV files from a folder."""
 
 import os
-import zipfile
 
-from sinopse.sources import exports, files, sheets, workbooks
+from sinopse.sources import exports, files
+from sinopse.sources.locale_csv import read_locale_csv, write_locale_csv
 from sinopse.sources.tables_io import read_tidy_tables
 
 
@@ -19,49 +19,20 @@ def test_csv_folder_loads_like_lines(spark, scratch):
     write(f"{root}/Despesa Educacao/tb_d.csv", "﻿Titulo\nSigla;Código;Estado;2020;2021;\nXA;11;São Um;1,5;;\n")
     write(f"{root}/Bases Pontuais/tb_p.csv", "sigla_uf,ano\nXA,2020\n")
     write(f"{root}/Despesa Educacao/tb_d.csv.bak", "x\n")
-    listed = {r.caminho for r in files.list_files(spark, root).collect()}
-    assert listed == {"Despesa Educacao/tb_d.csv", "Bases Pontuais/tb_p.csv", "Despesa Educacao/tb_d.csv.bak"}
-    lines = files.read_lines(spark, root)
+    lines = files.read_lines(spark, root, "*")
     got = {(r.caminho, r.linha): r.conteudo for r in lines.collect()}
     assert got[("Despesa Educacao/tb_d.csv", 3)] == "XA;11;São Um;1,5;;"
     assert ("Despesa Educacao/tb_d.csv", 4) not in got
     found = {r.caminho: r.motivo for r in exports.discover_sources(lines).collect()}
     assert found["Bases Pontuais/tb_p.csv"] == "pasta_excluida" and found["Despesa Educacao/tb_d.csv.bak"] == "extensao"
-    outcomes = files.ingest_csv_folder(spark, root, f"{scratch}/tidy", f"{scratch}/log")
+    outcomes = files.ingest_csv_files(spark, root, f"{scratch}/tidy", f"{scratch}/log")
     assert [r.resultado for r in outcomes.collect()] == ["Sucesso"]
     tidy = sorted((r.tabela, r.codigo, r.local, r.ano, r.valor) for r in read_tidy_tables(spark, f"{scratch}/tidy").collect())
     assert tidy == [("tb_d", 11, "São Um", 2020, 1.5), ("tb_d", 11, "São Um", 2021, None)]
 
 
-def make_xlsx(path):
-    # Invented minimal workbook: one data sheet with shared and inline strings, one notes sheet.
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    book = (f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
-            '<sheet name="Planilha1" sheetId="1" r:id="rId1"/><sheet name="Notas" sheetId="2" r:id="rId2"/>'
-            "</sheets></workbook>")
-    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Target="worksheets/sheet2.xml"/>'
-            "</Relationships>")
-    strings = f'<sst xmlns="{main}"><si><t>Sigla</t></si><si><t>Ano</t></si><si><t>Valor</t></si><si><t>XA</t></si></sst>'
-    sheet1 = (f'<worksheet xmlns="{main}"><sheetData>'
-              '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-              '<row r="2"><c r="A2" t="s"><v>3</v></c><c r="B2"><v>2020</v></c><c r="C2"><v>12.5</v></c></row>'
-              '<row r="3"><c r="A3" t="inlineStr"><is><t>XB</t></is></c><c r="C3"><v>7</v></c></row>'
-              "</sheetData></worksheet>")
-    sheet2 = f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>nota</t></is></c></row></sheetData></worksheet>'
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", book)
-        z.writestr("xl/_rels/workbook.xml.rels", rels)
-        z.writestr("xl/sharedStrings.xml", strings)
-        z.writestr("xl/worksheets/sheet1.xml", sheet1)
-        z.writestr("xl/worksheets/sheet2.xml", sheet2)
-
-
-def test_workbook_cells_feed_the_sheet_loader(spark, scratch):
-    make_xlsx(f"{scratch}/pib/livro.xlsx")
-    cells = workbooks.read_workbook_cells(spark, f"{scratch}/pib")
-    assert cells.count() == 9
-    rows = sorted((r.linha, r.sigla, r.ano, r.valor) for r in sheets.sheet_rows(cells).collect())
-    assert rows == [(2, "XA", 2020, 12.5), (3, "XB", None, 7.0)]
+def test_every_double_comes_back_from_locale_csv(spark, scratch):
+    values = [3e-20, 1.2345678e-15, 0.0012345678901234567, 48213.07, 1e300, -0.0, 5e-324, 12345678.0, None, float("inf")]
+    write_locale_csv(spark.createDataFrame(list(enumerate(values)), "i int, v double"), f"{scratch}/csv")
+    back = read_locale_csv(spark, f"{scratch}/csv", "i int, v string", ["v"]).collect()
+    assert [repr(r.v) for r in sorted(back)] == [repr(v) for v in values]

@@ -30,8 +30,23 @@ def test_parse_decimal_thousands(spark):
 
 
 def test_is_number(spark):
-    df = one_col(spark, ["7", "12,5", "1.5", "n/d", "1.234.567,89"])
-    assert [r[0] for r in df.select(fx.is_number("c")).collect()] == [True, True, True, False, False]
+    df = one_col(spark, ["7", "12,5", "1.5", "n/d", "1.234.567,89", "12d", "3f", "0x1p3", "1e3"])
+    assert [r[0] for r in df.select(fx.is_number("c")).collect()] == [True, True, True, False, False, False, False, False, True]
+
+
+def test_dashboard_number_format(spark):
+    df = one_col(spark, ["1.234.567,89", "12.500", "48213,07", " -7 ", "1.5", "n/d", "0.123", "", None])
+    got = [r[0] for r in df.select(fx.parse_decimal("c", thousands=".", strict=False)).collect()]
+    assert got == [1234567.89, 12500.0, 48213.07, -7.0, None, None, None, None, None]
+
+
+def test_elapsed_time_ignores_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # clocks there went back an hour at this midnight
+        df = spark.sql("SELECT timestamp_ntz'2018-02-17 22:00:00' AS a, timestamp_ntz'2018-02-18 01:00:00.5' AS b")
+        assert tuple(df.select(fx.elapsed_seconds("a", "b"), fx.elapsed_seconds_exact("a", "b"), fx.elapsed_seconds("b", "a")).first()) == (10800, 10800.5, -10800)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 ACCENTED = ["São Exemplo", "Paraná", "CÓDIGO", "Região", "Ñandú", "Ça va", "Øresund", "İstanbul", "Ærø"]

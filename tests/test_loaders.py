@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sinopse.plans import loading
+from sinopse.plans import loading, merging
 from sinopse.sources import exports, loadlog, sheets
 from sinopse.sources.plain_csv import read_plain_csv_exports
-from sinopse.sources.tables_io import read_tidy_tables
+from sinopse.sources.tables_io import read_replaced, read_tidy_tables
 
 LINES_SCHEMA = "line_id bigint, caminho string, linha int, conteudo string, recebido_em timestamp_ntz"
 D1 = dt.datetime(2024, 3, 1, 10, 0, 0)
@@ -103,6 +103,54 @@ def test_failed_file_keeps_previous_table(spark, scratch):
     assert all(e.tempo_execucao.count(":") == 2 for e in entries)
 
 
+def test_a_delivery_without_data_lines_empties_its_table(spark, scratch):
+    tidy, log = f"{scratch}/tidy", f"{scratch}/log"
+    loading.ingest_wide_exports(lines_df(spark), tidy, log)
+    bare = {("bases/Tema Um/tb_um.csv", D2): ["\ufeffT", "Sigla;Código;Estado;2019;"]}
+    loading.ingest_wide_exports(lines_df(spark, bare), tidy, log)
+    assert {r.tabela for r in read_tidy_tables(spark, tidy).select("tabela").distinct().collect()} == {"tb_quatro"}
+
+
+def test_full_load_logs_failures_and_carries_on(spark, scratch):
+    counts = spark.createDataFrame([(1, "XA", 1100, 2020, 5, 2)], "registro_id long, sigla_uf string, codigo_municipio long, ano int, populacao long, populacao_economicamente_ativa long")
+    good = loading.run_full_load(lines_df(spark), counts, cells_df(spark), f"{scratch}/a", f"{scratch}/log")
+    assert {(r.tabela, r.resultado, r.linhas) for r in good.collect()} == {
+        ("tb_um", "Sucesso", 6), ("tb_quatro", "Sucesso", 2), ("tb_dois", "Erro", 0), ("tb_tres", "Erro", 0),
+        ("tb_populacao", "Sucesso", 1), ("tb_pib_per_capita_planilhas", "Sucesso", 2)}
+    bad = loading.run_full_load(lines_df(spark).drop("linha"), counts.drop("populacao"), cells_df(spark).drop("texto"), f"{scratch}/b", f"{scratch}/log2")
+    assert {(r.resultado, r.linhas) for r in bad.collect()} == {("Erro", 0)}
+    assert {r.nm_base for r in loadlog.read_log(spark, f"{scratch}/log2").where("mensagem is not null").collect()} >= {
+        loading.WIDE_LOAD, "tb_populacao", "tb_pib_per_capita_planilhas"}
+
+
+def test_failed_write_is_what_is_returned_and_logged(spark, scratch):
+    with open(f"{scratch}/file", "w") as file:
+        file.write("not a folder")
+    outcomes = loading.ingest_wide_exports(lines_df(spark), f"{scratch}/file", f"{scratch}/log")
+    assert {r.resultado for r in outcomes.collect()} == {"Erro"}
+    assert {r.resultado for r in loadlog.read_log(spark, f"{scratch}/log").collect()} == {"Erro"}
+
+
+def test_recover_rejected_exports(spark, scratch):
+    files = {("bases/t/tb_m.csv", D1): ["T", "Sigla;Código;Estado;2020;2021;2022;", "XA;11;Um;1.234.567,89;n/d;;"], **FILES}
+    rows = loading.recover_rejected_exports(lines_df(spark, files), f"{scratch}/t", f"{scratch}/u", f"{scratch}/log", F.lit(D1.date()))
+    assert {(r.tabela, r.ano, r.valor, r.ilegivel) for r in rows.collect()} == {
+        ("tb_m", 2020, 1234567.89, False), ("tb_m", 2021, None, True), ("tb_m", 2022, None, False), ("tb_dois", 2021, None, True)}
+    assert read_tidy_tables(spark, f"{scratch}/t").count() == 4 and read_replaced(spark, f"{scratch}/u").count() == 2
+
+
+def test_exports_and_history_merge_by_load_time(spark, scratch):
+    catalog = spark.createDataFrame([(1, "gini", "estado", "total"), (2, "gini", "estado", "homens")], "serie_id long, tema string, nivel string, segmento string")
+    files = {("bases/Indice Gini/tb_g.csv", D1): ["T", "Sigla;Código;Estado;2020;2021;2022;", "XA;11;Um;0,5;;0,7;"],
+             ("bases/Outro/tb_o.csv", D1): ["T", "Sigla;Código;Estado;2020;", "XA;11;Um;1;"]}
+    obs = spark.createDataFrame([(1, "t", 1, "XA", 11, "Um", "2020", 0.1, "", D1), (2, "t", 1, "XA", 11, "Um", "2022", 0.2, "", D2)],
+                                "obs_id long, tabela string, serie_id long, sigla string, codigo long, local string, ano string, valor double, data_carga string, carregado_em timestamp_ntz")
+    merged = merging.merge_exports_into_series(lines_df(spark, files), obs, catalog, f"{scratch}/c", f"{scratch}/u")
+    assert {(r.serie_id, r.ano, r.valor, r.origem) for r in merged.collect()} == {
+        (1, 2020, 0.5, "exportacao"), (1, 2021, None, "exportacao"), (1, 2022, 0.2, "historico")}
+    assert [r.tabela for r in read_replaced(spark, f"{scratch}/u").collect()] == ["tb_o"]
+
+
 def test_restart_plan_loads_only_new(spark, scratch):
     tidy, log = f"{scratch}/tidy", f"{scratch}/log"
     lines = lines_df(spark)
@@ -116,6 +164,9 @@ def test_restart_plan_loads_only_new(spark, scratch):
     after = earlier.unionByName(loadlog.read_log(spark, log))
     again = loading.restart_plan(lines, after).where("recarregar").select("tabela").collect()
     assert sorted(r.tabela for r in again) == ["tb_dois", "tb_tres"]
+    logged = loadlog.read_log(spark, log).count()
+    loading.restart_wide_ingest(lines, earlier, tidy, log)
+    assert loadlog.read_log(spark, log).count() == logged
 
 
 def test_conform_columns_missing_is_error(spark):

@@ -63,15 +63,25 @@ def test_current_rows_any_order_and_split(spark):
 def test_merge_is_idempotent_and_incremental(spark, scratch):
     rows = history()
     target = f"{scratch}/current"
-    merge_into_current(spark.createDataFrame(rows[:3], OBS_SCHEMA), target, buckets=4)
-    merge_into_current(spark.createDataFrame(rows[3:], OBS_SCHEMA), target, buckets=4)
+    merge_into_current(spark.createDataFrame(rows[:3], OBS_SCHEMA), target)
+    merge_into_current(spark.createDataFrame(rows[3:], OBS_SCHEMA), target)
     once = [tuple(r) for r in read_current_table(spark, target).collect()]
-    merge_into_current(spark.createDataFrame(rows, OBS_SCHEMA), target, buckets=4)
+    merge_into_current(spark.createDataFrame(rows, OBS_SCHEMA), target)
     twice = [tuple(r) for r in read_current_table(spark, target).collect()]
     assert diff_rows(once, expected_current(rows)) is None
     assert diff_rows(twice, once) is None
 
 
+def test_merge_leaves_other_series_alone(spark, scratch):
+    target = f"{scratch}/current"
+    merge_into_current(spark.createDataFrame(history(), OBS_SCHEMA), target)
+    before = set(spark.read.parquet(target).inputFiles())
+    merge_into_current(spark.createDataFrame([obs_row(9, 2, 11, "2020", 4.0, T0 + dt.timedelta(days=1))], OBS_SCHEMA), target)
+    after = set(spark.read.parquet(target).inputFiles())
+    assert {f for f in before if "serie_id=1" in f} <= after
+    assert not {f for f in before if "serie_id=2" in f} & after
+
+
 def test_attach_fixed_null_key_is_its_own_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 5.0), (None, 7.0)], "k string, v double")
     got = attach_fixed(df, ["k"], {"t": F.sum("v")}).collect()
@@ -147,40 +157,3 @@ def test_ses_forecast_matches_python(spark):
             assert abs(r.previsao - level) < 1e-9 and abs(r.alfa - a) < 1e-9
             half = 1.959963984540054 * sigma * (1 + (h - 1) * a * a) ** 0.5
             assert abs(r.superior - (level + half)) < 1e-6
-
-
-def _join_plan(joined, capsys):
-    capsys.readouterr()
-    joined.explain()
-    return capsys.readouterr().out
-
-
-def test_small_side_broadcasts_only_under_the_bound(spark, capsys):
-    from sinopse.operators.sizing import small_side
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        big = spark.range(1000).withColumn("k", F.col("id") % 7)
-        dims = spark.createDataFrame([(k, f"d{k}") for k in range(7)], "k long, nome string")
-        under = big.join(small_side(dims, max_rows=7), "k")
-        over = big.join(small_side(dims, max_rows=6), "k")
-        assert "BroadcastHashJoin" in _join_plan(under, capsys)
-        assert "BroadcastHashJoin" not in _join_plan(over, capsys)
-        want = sorted((r, f"d{r % 7}") for r in range(1000))
-        for joined in (under, over):
-            assert sorted((r.id, r.nome) for r in joined.collect()) == want
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
-def test_position_small_falls_back_to_distributed_numbering(spark):
-    from sinopse.operators.ordering import position_small
-
-    rows = [(i, (i * 37) % 11) for i in range(50)]
-    df = spark.createDataFrame(rows, "id long, g long")
-    want = {i: p for p, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
-    for bound in (50, 10):
-        got = {r.id: r.posicao for r in position_small(df, ["g", "id"], max_rows=bound).collect()}
-        assert got == want

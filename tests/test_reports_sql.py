@@ -11,7 +11,7 @@ from conftest import data_root
 from sinopse import jobs
 from sinopse.functions.text import python_name_key
 from sinopse.operators import current
-from sinopse.plans import kpi, loadlog_reports, municipal, places, population, quality, series, states, timelines
+from sinopse.plans import correlations, history, kpi, loadlog_reports, municipal, places, population, quality, series, states, timelines
 
 TABLES = (
     "observations", "series_catalog", "territories", "municipalities",
@@ -60,6 +60,8 @@ CASES = {
     "municipal_comparison_by_state": municipal.MUNICIPAL_COMPARISON_BY_STATE_SQL,
     "municipal_spend_share": municipal.MUNICIPAL_SPEND_SHARE_SQL,
     "spend_total_by_region_year": municipal.SPEND_TOTAL_BY_REGION_YEAR_SQL,
+    "value_history": history.VALUE_HISTORY_SQL,
+    "illiteracy_correlations": correlations.ILLITERACY_CORRELATIONS_SQL,
     "load_log_summary": loadlog_reports.LOAD_LOG_SUMMARY_SQL,
     "load_error_summary": loadlog_reports.LOAD_ERROR_SUMMARY_SQL,
     "load_duration_by_table": loadlog_reports.LOAD_DURATION_BY_TABLE_SQL,
@@ -85,6 +87,32 @@ def duck(folder: str):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
-    actual = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
-    expected = duck(folder).execute(CASES[name]).fetchall()
+    report, query = getattr(jobs, name)(spark, root), duck(folder).execute(CASES[name])
+    assert report.columns == [column[0] for column in query.description]
+    actual, expected = [tuple(r) for r in report.collect()], query.fetchall()
     assert diff_rows(actual, expected) is None, diff_rows(actual, expected)
+
+
+def test_dashboard_shows_what_its_sheets_show(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    figures = {tuple(r)[:5]: r.valor for r in jobs.refresh_dashboard(spark, root).collect()}
+    card = jobs.kpi_national(spark, root).first()
+    assert figures["kpi_national", "total", 0, card.ano_atual, "taxa_atual"] == card.taxa_atual
+    for row in jobs.state_comparison(spark, root).collect():
+        assert figures["state_comparison", "total", row.codigo, card.ano_atual, "tamanho"] == row.tamanho
+    for row in jobs.timeline_by_race(spark, root).collect():
+        assert figures["timeline_by_race", row.segmento, 0, row.ano, "taxa"] == row.taxa
+
+
+def test_indicator_table_has_a_row_for_each_current_rate(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    table = jobs.build_indicator_table(spark, root)
+    assert len(table.columns) == 18 and table.count() == jobs.stack_series(spark, root).count()
+    assert table.where("ano = 2023 and valor_populacional is null").isEmpty()
+
+
+def test_published_and_exported_values_come_back(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    current = {(r.serie_id, r.codigo, r.ano): r.valor for r in jobs.upsert_observations(spark, root).collect()}
+    for job in (jobs.publish_to_database, jobs.locale_csv_round_trip):
+        assert {(r.serie_id, r.codigo, r.ano): r.valor for r in job(spark, root).collect()} == current

@@ -9,7 +9,8 @@ from sinopse.operators.current import current_observations
 from sinopse.plans.loadlog_reports import load_log_summary
 from sinopse.sources.current_table import read_current_table
 from sinopse.sources.exports import tidy_wide_rows
-from sinopse.sources.loadlog import LOG_SCHEMA
+from sinopse.sources.loadlog import LOG_SCHEMA, read_log
+from sinopse.sources.tables_io import read_replaced
 from sinopse.streaming import current as current_stream
 from sinopse.streaming import loadlog as log_stream
 from sinopse.streaming import wide as wide_stream
@@ -33,11 +34,11 @@ def test_current_stream_with_restart(spark, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
     # Invented history split over files; the second run starts after more files appear.
     write_parts(spark, rows, OBS_SCHEMA, f"{src}", [range(0, 20), range(20, 40)])
-    stream = current_stream.parquet_stream(spark, src, "*.parquet", files_per_batch=1)
-    current_stream.start_current_stream(stream, f"{out}/table", f"{out}/cp", buckets=3).awaitTermination()
+    stream = current_stream.parquet_stream(spark, src, files_per_batch=1)
+    current_stream.start_current_stream(stream, f"{out}/table", f"{out}/cp").awaitTermination()
     spark.createDataFrame(rows[40:], OBS_SCHEMA).coalesce(1).write.parquet(f"{src}/lote=9")
-    stream = current_stream.parquet_stream(spark, src, "*.parquet", files_per_batch=1)
-    current_stream.start_current_stream(stream, f"{out}/table", f"{out}/cp", buckets=3).awaitTermination()
+    stream = current_stream.parquet_stream(spark, src, files_per_batch=1)
+    current_stream.start_current_stream(stream, f"{out}/table", f"{out}/cp").awaitTermination()
     got = [tuple(r) for r in read_current_table(spark, f"{out}/table").collect()]
     want = [tuple(r) for r in current_observations(spark.createDataFrame(rows, OBS_SCHEMA)).collect()]
     assert diff_rows(got, want) is None
@@ -55,10 +56,10 @@ def test_log_summary_stream_counts_repeats_once(spark, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
     write_parts(spark, rows, schema, src, [range(20, 36), range(0, 20)])
     stream = log_stream.start_summary_stream(
-        current_stream.parquet_stream(spark, src, "*.parquet", files_per_batch=1), f"{out}/s", f"{out}/cp"
+        current_stream.parquet_stream(spark, src, files_per_batch=1), f"{out}/s", f"{out}/cp"
     )
     stream.awaitTermination()
-    got = [tuple(r) for r in spark.read.parquet(f"{out}/s").collect()]
+    got = [tuple(r) for r in read_replaced(spark, f"{out}/s").collect()]
     distinct = spark.createDataFrame(rows, schema).dropDuplicates(["log_id"])
     want = [tuple(r)[:5] for r in load_log_summary(distinct).collect()]
     assert diff_rows(got, want) is None
@@ -75,10 +76,22 @@ def test_wide_stream_ignores_late_older_delivery(spark, scratch):
     rows = new + bad + old
     src, out = f"{scratch}/src", f"{scratch}/out"
     write_parts(spark, rows, LINES_SCHEMA, src, [range(0, 3), range(3, 6), range(6, 9)])
-    stream = current_stream.parquet_stream(spark, src, "*.parquet", files_per_batch=1)
+    stream = current_stream.parquet_stream(spark, src, files_per_batch=1)
     wide_stream.start_wide_stream(stream, f"{out}/data", f"{out}/cp").awaitTermination()
     got = [tuple(r) for r in wide_stream.published_rows(spark, f"{out}/data").collect()]
     want_rows, _ = tidy_wide_rows(spark.createDataFrame(rows, LINES_SCHEMA))
     want = [tuple(r) for r in want_rows.collect()]
     assert diff_rows(got, want) is None
     assert [r[5] for r in got] == [2.5]
+    assert {(r.nm_base, r.resultado) for r in read_log(spark, f"{out}/data/log").collect()} == {("tb_a", "Sucesso"), ("tb_b", "Erro")}
+
+
+def test_a_stream_reads_a_single_file_and_a_folder(spark, scratch):
+    rows = [obs_row(i, i % 3, 1, "2020", float(i), T0) for i in range(9)]
+    spark.createDataFrame(rows, OBS_SCHEMA).repartition(3).write.parquet(f"{scratch}/folder.parquet")
+    spark.createDataFrame(rows, OBS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/one")
+    (file,) = spark.read.parquet(f"{scratch}/one").inputFiles()
+    for i, path in enumerate((f"{scratch}/folder.parquet", file)):
+        stream = current_stream.parquet_stream(spark, path)
+        current_stream.start_current_stream(stream, f"{scratch}/{i}", f"{scratch}/cp{i}").awaitTermination()
+        assert read_current_table(spark, f"{scratch}/{i}").count() == 3
