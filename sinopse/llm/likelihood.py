@@ -112,6 +112,20 @@ def _piece_logs(words: DataFrame, model: bytes) -> bytes:
     return np.log(counts / np.where(first, counts[first].sum(), counts[~first].sum())).tobytes()
 
 
+def _common(words: DataFrame) -> DataFrame:
+    """The words above a frequency that COMMON_WORDS of them reach at most.
+
+    The frequency is read from a histogram of a few hundred steps, so no task
+    sorts or gathers the words."""
+    step = F.floor(8 * F.log2("times"))
+    least, held = None, 0
+    for at, n in sorted(words.groupBy(step).agg(F.count("*")).collect(), reverse=True):
+        if (held := held + n) > COMMON_WORDS:
+            break
+        least = at
+    return words.filter(step >= least if least is not None else F.lit(False))
+
+
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Word statistics and log10 probability of every text of ``docs``.
 
@@ -139,7 +153,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
         return pa.array(np.logaddexp(whole, cuts) / math.log(10), pa.float64())
 
     words = kept(words.select("word", "c", "times", word_score("word", "c").alias("score")))
-    top = words.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toArrow()
+    top = _common(words).toArrow()
     common = {word: (c, math.log10(c + 0.5), score) for word, c, score in zip(top["word"].to_pylist(), top["c"].to_pylist(), top["score"].to_pylist())}
     floor = math.log10(n + 0.5 * (v + 1))
     own_end = (ends > 0, math.log10(ends + 0.5) - floor, math.log10((ends - DISCOUNT) / n) if ends else 0.0)
