@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -18,9 +19,11 @@ SPACE_MARK = "▁".encode()
 _INNER_SPACE = re.compile(rb"(?<=[^ ]) (?=[^ ])")
 
 #: Byte-level BPE writes a byte as the character of that number if it is visible in
-#: Latin-1, and the others, in order, as the characters from 256 on.
+#: Latin-1, and the others, in order, as the characters from 256 on. Spaces only part words here.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_SIGNS = np.arange(256, dtype="<u4")
+_SIGNS[[byte for byte in range(256) if byte not in _VISIBLE]] = np.arange(256, 512 - len(_VISIBLE))
+_SIGNS[32] = 32
 
 
 class _WordMemory:
@@ -75,19 +78,17 @@ class PieceVocabulary(_WordMemory):
         return [array("I", ids).tobytes() for ids in self.encode_words(words)]
 
 
-class WordVocabulary(_WordMemory):
+class WordVocabulary:
     """A tokenizers JSON file of byte-level BPE with word ends: it lowers case, drops
     white space and splits words by a pattern.
 
-    The merge rules are a small part of the library's work on a word. So words of
+    The merge rules are a small part of the library's work on a text. So words of
     Latin letters are lowered and split here, and each different part goes through
     the merge rules once. Other words go through the library as a whole."""
 
     def __init__(self, definition: bytes) -> None:
-        import regex
         import tokenizers
 
-        super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -95,9 +96,16 @@ class WordVocabulary(_WordMemory):
         steps = [x["type"] for x in kinds["normalizer"]["normalizers"] + kinds["pre_tokenizer"]["pretokenizers"]]
         if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or not kinds["model"]["end_of_word_suffix"]:
             raise ValueError("this tokenizer treats words in another way")
-        self.pattern = regex.compile(kinds["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        special = "|".join(regex.escape(token["content"]) for token in kinds["added_tokens"])
-        self.unusual = regex.compile(rf"[^\x00-\u024f]|{special}" if special else r"[^\x00-\u024f]")
+        # Latin letters and general punctuation: they have no other form under NFC, and lower case by themselves.
+        usual = [*range(0x250), *range(0x2010, 0x2028), *range(0x2030, 0x205F)]
+        pattern = kinds["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        pattern = pattern.replace(r"\s", r"\t-\r \x85\xa0")
+        for kind in "LN":  # spelled out, as the standard library's patterns have other classes
+            characters = "".join(re.escape(chr(code)) for code in usual if unicodedata.category(chr(code))[0] == kind)
+            pattern = pattern.replace(rf"\p{{{kind}}}", characters)
+        self.pattern = re.compile(pattern)
+        others = r"[^\x00-\u024f\u2010-\u2027\u2030-\u205e]"
+        self.unusual = re.compile("|".join([others, *(re.escape(token["content"]) for token in kinds["added_tokens"])]))
         self.merges = tokenizers.Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
         suffix = kinds["model"]["end_of_word_suffix"]
@@ -105,25 +113,40 @@ class WordVocabulary(_WordMemory):
         self.ends[[i for token, i in kinds["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.parts: dict[str, bytes] = {}
 
-    def split(self, text: bytes) -> list[bytes]:
-        return text.split()
-
-    def encode_bytes(self, words: list[str]) -> list[bytes]:
-        split = [None if self.unusual.search(word) else self.pattern.findall(word.lower()) for word in words]
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text as unsigned 32-bit numbers."""
+        split = [self._split(text) for text in texts]
         if len(self.parts) > MOST_WORDS:
             self.parts = {}
-        new = list(set().union(*filter(None, split)) - self.parts.keys())
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            spelled = " ".join(part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_BYTE_SIGNS) for part in some)
+        self._learn(set().union(*split) - self.parts.keys())
+        return [np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), dtype="<u4") for parts in split]
+
+    def _split(self, text: bytes) -> list[str]:
+        """A text's parts in order; a space marks a word that the library takes whole."""
+        whole = text.decode()
+        if not self.unusual.search(whole):
+            return self.pattern.findall(whole.lower())
+        parts = []
+        for word in text.split():
+            word = word.decode()
+            if word.isascii() and "<" not in word or not self.unusual.search(word):
+                parts += self.pattern.findall(word.lower())
+            else:
+                parts.append(" " + word)
+        return parts
+
+    def _learn(self, new: set[str]) -> None:
+        words = [part for part in new if part[0] == " "]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast([word[1:] for word in words], add_special_tokens=False)):
+            self.parts[word] = np.array(found.ids, dtype="<u4").tobytes()
+        rest = list(new.difference(words))
+        for start in range(0, len(rest), 1000):
+            some = rest[start : start + 1000]
+            spelled = _SIGNS[np.frombuffer(" ".join(some).encode(), dtype=np.uint8)].tobytes().decode("utf-32-le")
             ids = np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
             edges = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]  # one word end for each part
             data = ids.tobytes()
             self.parts.update((part, data[a:b]) for part, a, b in zip(some, edges, edges[1:]))
-        return [b"".join(map(self.parts.__getitem__, parts)) if parts is not None else self._whole(word) for word, parts in zip(words, split)]
-
-    def _whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
