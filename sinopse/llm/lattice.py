@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -147,7 +148,9 @@ def decoder(model: bytes):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else best_pieces(model).decode(np.array(x, dtype=np.int64)) for x in ids.to_pylist()], pa.string())
+        flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+        texts = [best_pieces(model).decode(flat[start:end]) for start, end in pairwise(ends)]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode
 
