@@ -78,7 +78,7 @@ def measures(model: bytes):
         arrays = [pa.array(column, pa.int64()) for column in zip(*counts)] + [pa.array(column, pa.float64()) for column in zip(*shares)]
         return pa.StructArray.from_arrays(arrays, names=[*_COUNTS, *_MEASURES]) if counts else pa.array([], type=pa.struct([*((n, pa.int64()) for n in _COUNTS), *((n, pa.float64()) for n in _MEASURES)]))
 
-    return measure
+    return measure.asNondeterministic()  # else Spark may run it again for each use of its result
 
 
 def measured(docs: DataFrame, model: bytes) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
 SPACE_MARK = "▁".encode()
 _INNER_SPACE = re.compile(rb"(?<=[^ ]) (?=[^ ])")
 
