@@ -21,7 +21,7 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-def runs(texts: list[bytes], most_bytes: int = 2_000_000) -> Iterator[list[bytes]]:
+def runs(texts: list[bytes], most_bytes: int = 1_000_000) -> Iterator[list[bytes]]:
     """Consecutive texts in runs of about ``most_bytes``, so that what is made
     of a run's words stays small. A longer text is a run of its own."""
     run, size = [], 0

@@ -7,12 +7,14 @@ through the merge rules."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinopse.llm.texts import runs, texts_of, tokenizer_file
-from sinopse.llm.vocabulary import MOST_WORDS, PieceVocabulary, pieces
+from sinopse.llm.vocabulary import PieceVocabulary, WordMemory, pieces
 
 
 def whole_tokens(model: bytes) -> frozenset[bytes]:
@@ -25,19 +27,20 @@ def whole_tokens(model: bytes) -> frozenset[bytes]:
 def token_counter(model: bytes):
     """A column function: text to its number of tokens."""
     single = whole_tokens(model)
-    merged: dict[bytes, int] = {}
+
+    def merge(words: list[bytes]) -> Iterator[tuple[bytes, int]]:
+        return zip(words, map(len, pieces(model).encode_words([word.decode() for word in words])))
+
+    merged = WordMemory(merge)
 
     @F.arrow_udf("long")
     def count(text: pa.Array) -> pa.Array:
-        vocabulary, counts = pieces(model), []
+        split_words, counts = pieces(model).split, []
         for run in runs(texts_of(text)):
-            split = [vocabulary.split(text) for text in run]
+            split = [split_words(text) for text in run]
             rest = [[word for word in words if word not in single] for words in split]
-            if len(merged) > MOST_WORDS:
-                merged.clear()
-            new = list(set().union(*rest) - merged.keys())
-            merged.update(zip(new, map(len, vocabulary.encode_words([word.decode() for word in new]))))
-            counts += [len(a) - len(b) + sum(map(merged.__getitem__, b)) for a, b in zip(split, rest)]
+            known = merged.holding(set().union(*rest))
+            counts += [len(a) - len(b) + sum(map(known.__getitem__, b)) for a, b in zip(split, rest)]
         return pa.array(counts, pa.int64())
 
     return count

@@ -10,7 +10,9 @@ import json
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 
@@ -26,31 +28,28 @@ _SIGNS[[byte for byte in range(256) if byte not in _VISIBLE]] = np.arange(256, 5
 _SIGNS[32] = 32
 
 
-class _WordMemory:
-    """Encodes runs of texts word by word; forgets its words when they are too many."""
+class WordMemory:
+    """What words were turned into, for those met lately.
 
-    def __init__(self) -> None:
-        self.words: dict[bytes, bytes] = {}
+    A full memory becomes the older one, and its words move to the new one as they
+    are met again. So common words are never learned twice, and rare ones go."""
 
-    def split(self, text: bytes) -> list[bytes]:
-        raise NotImplementedError
-
-    def encode_bytes(self, words: list[str]) -> list[bytes]:
-        """Each word's ids as unsigned little-endian 32-bit numbers."""
-        raise NotImplementedError
+    def __init__(self, learn: Callable[[list], Iterable[tuple]]) -> None:
+        self.learn = learn
+        self.recent: dict[Any, Any] = {}
+        self.older: dict[Any, Any] = {}
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit numbers."""
-        split = [self.split(text) for text in texts]
-        if len(self.words) > MOST_WORDS:
-            self.words = {}
-        known = self.words
-        new = list(set().union(*split) - known.keys())
-        known.update(zip(new, self.encode_bytes([word.decode() for word in new])))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
+    def holding(self, words: set) -> dict[Any, Any]:
+        """The results for ``words``, among others."""
+        if len(self.recent) > MOST_WORDS:
+            self.older, self.recent = self.recent, {}
+        missing = words - self.recent.keys()
+        self.recent.update((word, self.older[word]) for word in missing & self.older.keys())
+        self.recent.update(self.learn(list(missing - self.older.keys())))
+        return self.recent
 
 
-class PieceVocabulary(_WordMemory):
+class PieceVocabulary:
     """A SentencePiece model. A space begins a word's first piece, so a text is
     cut only at single spaces between two other characters; longer runs of
     spaces stay within one part."""
@@ -58,7 +57,7 @@ class PieceVocabulary(_WordMemory):
     def __init__(self, model: bytes) -> None:
         import sentencepiece
 
-        super().__init__()
+        self.memory = WordMemory(self._learn)
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         if any("▁" in piece.lstrip("▁") for piece in self.pieces):
@@ -74,8 +73,15 @@ class PieceVocabulary(_WordMemory):
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return self.processor.encode(words, num_threads=1)
 
-    def encode_bytes(self, words: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.encode_words(words)]
+    def _learn(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        found = self.encode_words([word.decode() for word in words])
+        return zip(words, (array("I", ids).tobytes() for ids in found))
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text as unsigned 32-bit numbers."""
+        split = [self.split(text) for text in texts]
+        known = self.memory.holding(set().union(*split))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
 
 
 class WordVocabulary:
@@ -111,15 +117,13 @@ class WordVocabulary:
         suffix = kinds["model"]["end_of_word_suffix"]
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in kinds["model"]["vocab"].items() if token.endswith(suffix)]] = True
-        self.parts: dict[str, bytes] = {}
+        self.memory = WordMemory(self._learn)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers."""
         split = [self._split(text) for text in texts]
-        if len(self.parts) > MOST_WORDS:
-            self.parts = {}
-        self._learn(set().union(*split) - self.parts.keys())
-        return [np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), dtype="<u4") for parts in split]
+        known = self.memory.holding(set().union(*split))
+        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype="<u4") for parts in split]
 
     def _split(self, text: bytes) -> list[str]:
         """A text's parts in order; a space marks a word that the library takes whole."""
@@ -135,18 +139,17 @@ class WordVocabulary:
                 parts.append(" " + word)
         return parts
 
-    def _learn(self, new: set[str]) -> None:
-        words = [part for part in new if part[0] == " "]
+    def _learn(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        words = [part for part in parts if part[0] == " "]
         for word, found in zip(words, self.tokenizer.encode_batch_fast([word[1:] for word in words], add_special_tokens=False)):
-            self.parts[word] = np.array(found.ids, dtype="<u4").tobytes()
-        rest = list(new.difference(words))
+            yield word, np.array(found.ids, dtype="<u4").tobytes()
+        rest = [part for part in parts if part[0] != " "]
         for start in range(0, len(rest), 1000):
             some = rest[start : start + 1000]
             spelled = _SIGNS[np.frombuffer(" ".join(some).encode(), dtype=np.uint8)].tobytes().decode("utf-32-le")
             ids = np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
             edges = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]  # one word end for each part
-            data = ids.tobytes()
-            self.parts.update((part, data[a:b]) for part, a, b in zip(some, edges, edges[1:]))
+            yield from zip(some, map(ids.tobytes().__getitem__, map(slice, edges, edges[1:])))
 
 
 @lru_cache(maxsize=2)
