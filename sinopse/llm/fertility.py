@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sinopse.llm.texts import kept, runs, texts_of, tokenizer_file
 from sinopse.llm.vocabulary import pieces
+from sinopse.session import work_dir
 
 WINDOW = 8
 #: Random odd factors: equal windows of word numbers, and in practice no others, get equal sums.
@@ -116,11 +117,13 @@ def judged(rows: DataFrame, bands: DataFrame, spreads: float = 4.0, settled_word
 def keep_readable(docs: DataFrame, model: bytes) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their own columns only.
 
-    Null and empty texts fail (no words). Texts are measured twice, once for the
-    bands and once for the verdict, which is cheaper than moving them."""
-    columns = docs.columns
-    bands = kept(fit_bands(measured(docs.select("text", "lang"), model)))
-    return judged(measured(docs, model), bands).filter("kept").select(columns)
+    Null and empty texts fail (no words). Texts are measured once and written with
+    the result, as measuring costs far more than a write and a read."""
+    rows = measured(docs.select("lang", "text", F.struct(*docs.columns).alias("document")), model).drop("text")
+    path = work_dir(docs.sparkSession, "llm", "measured")
+    rows.write.parquet(path)
+    rows = docs.sparkSession.read.schema(rows.schema).parquet(path)
+    return judged(rows, fit_bands(rows)).filter("kept").select("document.*")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

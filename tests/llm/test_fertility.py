@@ -36,3 +36,10 @@ def test_odd_prose_is_rejected_and_ordinary_prose_kept(spark, documents, piece_m
 def test_odd_rows(odd_texts, piece_model):
     assert fertility.keep_readable(odd_texts, piece_model).columns == odd_texts.columns
     assert fertility.keep_readable(odd_texts.limit(0), piece_model).count() == 0
+
+
+def test_columns_with_the_names_of_measures_stay(documents, piece_model):
+    docs = documents.selectExpr("*", "1 as quality", "2 as kept", "3 as base_failed", "4 as band_lang", "5 as document")
+    left = fertility.keep_readable(docs, piece_model)
+    assert left.schema.names == docs.schema.names
+    assert {tuple(row)[-5:] for row in left.collect()} == {(1, 2, 3, 4, 5)}
