@@ -1,7 +1,8 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Documents are tokenized once and kept as token ids. Each task packs shards of
-them: a BM25 inverted index over a shard's documents answers, for the document
+Documents are tokenized once and kept as token ids. They are sorted by their rarest
+terms first, so that related ones come into the same shard wherever they lie in the
+input. Each task packs shards: a BM25 inverted index over a shard's documents answers, for the document
 that opens a sequence, which unused ones are nearest in words. These fill the
 window; the last is cut where the window ends, and its rest opens the next one.
 Document frequencies are those of the whole corpus."""
@@ -24,6 +25,9 @@ from sinopse.session import work_dir
 K1, B = 1.2, 0.75
 QUERY_TERMS = 24
 NEIGHBOURS = 32
+#: Documents are sorted by terms that so many share, or a fiftieth of a smaller corpus:
+#: with rarer ones, a shard would hold many small groups that have nothing in common.
+LEAST_SHARED = 200
 
 
 class Piece(NamedTuple):
@@ -111,29 +115,32 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray, window: int) ->
 
 
 def _tokens(docs: DataFrame, definition: bytes, end: int) -> DataFrame:
-    """doc_id and ids (unsigned 32-bit, ``end`` last) of every row, written once to the
-    shared folder: all later steps read ids instead of texts."""
+    """row (a number of its own), doc_id and ids (unsigned 32-bit, ``end`` last) of every
+    row, written once to the shared folder: all later steps read ids instead of texts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.array([end], dtype="<u4").tobytes()
+        from pyspark import TaskContext
+
+        last, row = np.array([end], dtype="<u4").tobytes(), TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for run in runs(texts_of(batch.column("text"))):
                 ids = [x.tobytes() + last for x in words(definition).encode(run)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(run)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-                at += len(run)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(run))), batch.column("doc_id").slice(at, len(run)), pa.array(ids, pa.binary())], names=["row", "doc_id", "ids"])
+                at, row = at + len(run), row + len(run)
 
-    path = work_dir(docs.sparkSession, "llm", "tokens")
-    docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary").write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema("doc_id long, ids binary").parquet(path)
+    path, schema = work_dir(docs.sparkSession, "llm", "tokens"), "row long, doc_id long, ids binary"
+    docs.select("doc_id", "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, dtype="<u4") for x in column.to_pylist()]
 
 
-def _rarity(tokens: DataFrame, size: int) -> np.ndarray:
-    """BM25's weight of each vocabulary entry, from its number of documents in the corpus."""
+def _rarity(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """BM25's weight of each vocabulary entry, from its number of documents in the corpus;
+    and whether enough documents share it to sort them by it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(size + 1, dtype=np.int64)  # the last counts documents
@@ -148,7 +155,28 @@ def _rarity(tokens: DataFrame, size: int) -> np.ndarray:
     found = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     documents = np.zeros(size + 1, dtype=np.int64)  # one row for each vocabulary entry at most came back
     documents[found["token"].to_numpy()] = found["n"].to_numpy()
-    return np.log1p((documents[-1] - documents[:-1] + 0.5) / (documents[:-1] + 0.5))
+    shared = documents[:-1] >= max(2, min(LEAST_SHARED, documents[-1] // 50))
+    return np.log1p((documents[-1] - documents[:-1] + 0.5) / (documents[:-1] + 0.5)), shared
+
+
+def _related_together(tokens: DataFrame, rarity: np.ndarray, shared: np.ndarray) -> DataFrame:
+    """``tokens`` sorted across partitions by each document's rarest ``shared`` terms.
+
+    Documents that have the rarest one in common are sorted by the next, so a term of
+    very many documents is parted by their further terms, and full copies by row."""
+    order = np.lexsort((-rarity, ~shared))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    n_shared = int(shared.sum())
+
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = [np.unique(rank[ids[:-1]]) for ids in _ids(batch.column("ids"))]
+            keys = [x[x < n_shared][:QUERY_TERMS].astype(">u4").tobytes() for x in ranks]  # bytes sort as the numbers do
+            yield batch.append_column("key", pa.array(keys, pa.binary()))
+
+    keyed = tokens.mapInArrow(add_key, "row long, doc_id long, ids binary, key binary")
+    return keyed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").select("doc_id", "ids")
 
 
 def pack(docs: DataFrame, definition: bytes, window: int = 2048, end: int = 1, shard_tokens: int = 2_000_000) -> DataFrame:
@@ -163,7 +191,7 @@ def pack(docs: DataFrame, definition: bytes, window: int = 2048, end: int = 1, s
     from tokenizers import Tokenizer
 
     tokens = _tokens(docs, definition, end)
-    rarity = _rarity(tokens, Tokenizer.from_buffer(definition).get_vocab_size())
+    rarity, shared = _rarity(tokens, Tokenizer.from_buffer(definition).get_vocab_size())
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -188,7 +216,7 @@ def pack(docs: DataFrame, definition: bytes, window: int = 2048, end: int = 1, s
                 held += len(ids)
         yield packed()
 
-    return tokens.mapInArrow(fill, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return _related_together(tokens, rarity, shared).mapInArrow(fill, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

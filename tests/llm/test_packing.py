@@ -45,3 +45,16 @@ def test_related_documents_share_windows():
     same = np.mean([np.mean(np.array(x) == np.bincount(x).argmax()) for x in together.values()])
     assert same > 0.7
     _check([(p.document, p.start, documents[p.document][p.start : p.start + p.length].tolist(), p.sequence, p.offset) for p in pieces], {i: d.tolist() for i, d in enumerate(documents)}, 256)
+
+
+def test_related_documents_meet_from_anywhere_in_the_input(spark, word_definition):
+    """Made-up texts, each with a near copy half the input away."""
+    rng = np.random.default_rng(3)
+    stock = sorted({w for w in tokenizers.Tokenizer.from_buffer(word_definition).get_vocab() if w.isalpha() and w.islower() and len(w) > 4})
+    texts = [" ".join(rng.choice(stock[:600], 40)) for _ in range(300)]
+    rows = [(i, text) for i, text in enumerate(texts + [text + " again" for text in texts])]
+    pieces = pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), word_definition, window=256, shard_tokens=3_000).collect()
+    windows = defaultdict(set)
+    for piece in pieces:
+        windows[piece.doc_id].add(piece.sequence_id)
+    assert np.mean([bool(windows[i] & windows[i + 300]) for i in range(300)]) > 0.7
