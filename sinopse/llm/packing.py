@@ -91,12 +91,14 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray, window: int) ->
         unused[seed] = False
         held.append((seed, int(left[seed])))
         room -= int(left[seed])
-        for i in index.nearest(documents[seed][start[seed] :], unused).tolist() if room else ():
-            if left[i] <= room:
-                held.append((i, int(left[i])))
-                unused[i], room = False, room - int(left[i])
-            elif spare is None:
-                spare = i
+        asks = documents[seed][start[seed] :]
+        while room and spare is None and len(near := index.nearest(asks, unused)):  # short documents: ask for the next best
+            for i in near.tolist():
+                if left[i] <= room:
+                    held.append((i, int(left[i])))
+                    unused[i], room = False, room - int(left[i])
+                elif spare is None:
+                    spare = i
         while room and (spare is not None or (spare := next((i for i in order if unused[i]), None)) is not None):
             take = min(room, int(left[spare]))
             held.append((spare, take))

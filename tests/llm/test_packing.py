@@ -58,3 +58,13 @@ def test_related_documents_meet_from_anywhere_in_the_input(spark, word_definitio
     for piece in pieces:
         windows[piece.doc_id].add(piece.sequence_id)
     assert np.mean([bool(windows[i] & windows[i + 300]) for i in range(300)]) > 0.7
+
+
+def test_short_related_documents_fill_the_window():
+    """Made-up documents of ten ids on four topics in turn; a window holds a hundred of them."""
+    rng = np.random.default_rng(1)
+    documents = [(i % 4 * 12 + rng.permutation(12)[:10]).astype(np.uint32) for i in range(800)]
+    together = defaultdict(list)
+    for piece in pack_shard(documents, np.ones(48), 1000):
+        together[piece.sequence].append(piece.document % 4)
+    assert np.mean([np.mean(np.array(x) == np.bincount(x).argmax()) for x in together.values()]) > 0.9
