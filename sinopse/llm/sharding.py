@@ -3,7 +3,8 @@
 Every document has a string of hash bits. A shard is the set of documents whose
 bits begin with its prefix. Starting from one shard of all, only a shard above
 the byte limit is split, on the next bit, so shards stay few and even, and adding
-documents later splits only the shards that have grown too large."""
+documents later splits only the shards that have grown too large. Each shard's
+documents are written to a folder of their own."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinopse.llm.texts import kept
+from sinopse.session import work_dir
 
 #: Bits from the key, then bits from the row's place, which part rows of one key.
 KEY_BITS, ROW_BITS = 40, 23
@@ -22,17 +24,20 @@ STEP = 8
 
 
 def shard(docs: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
-    """``docs`` with shard (the prefix as text, empty for a single shard), n_bytes and shard_bytes.
+    """document (all columns of a row of ``docs``), its key, n_bytes, shard (the prefix as
+    text, empty for a single shard) and shard_bytes.
 
     ``size`` is a row's bytes. Rows of one key go together while their shard fits
     the limit, and are parted by their place in the input beyond it. Only a
     row that is larger than the limit by itself makes a larger shard, on its own
-    if any bits are left to part it. Null keys are one key; null sizes count as 0.
-    The result holds the key and the columns above, not the documents."""
+    if any bits are left to part it. Null keys are one key; null sizes count as 0."""
     seed = F.xxhash64(F.monotonically_increasing_id())
     bits = F.shiftleft(F.call_function("shiftrightunsigned", F.xxhash64(key), F.lit(64 - KEY_BITS)), ROW_BITS).bitwiseOR(
         F.call_function("shiftrightunsigned", seed, F.lit(64 - ROW_BITS)))
-    rows = kept(docs.select(F.col(key), F.coalesce(size.cast("long"), F.lit(0)).alias("n_bytes"), bits.alias("bits")))
+    path = work_dir(docs.sparkSession, "llm", "unsharded")  # columns are read as needed: sizes don't take the texts
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(key), F.coalesce(size.cast("long"), F.lit(0)).alias("n_bytes"), bits.alias("bits"))
+    rows.write.option("compression", "zstd").parquet(path)
+    rows = docs.sparkSession.read.schema(rows.schema).parquet(path)
     total = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     done, open_, depth = [], rows, 0
     step = max(1, (total // limit).bit_length()) + 3
@@ -66,7 +71,21 @@ def _split(rows: DataFrame, start: int, end: int, limit: int) -> tuple[DataFrame
     return found, rest, end
 
 
+def write_shards(docs: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
+    """The documents as they were written, with in_shard: "s" and the shard's prefix.
+
+    Every shard is one folder ``in_shard=...`` in the shared checkpoint folder, with all
+    columns of its documents."""
+    path = work_dir(docs.sparkSession, "llm", "shards")
+    placed = shard(docs, key, size, limit).select("document.*", F.concat(F.lit("s"), "shard").alias("in_shard"))
+    placed.repartition("in_shard").write.partitionBy("in_shard").option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def shard_documents(spark: SparkSession, folder: str, limit: int = 16 << 20) -> DataFrame:
-    """The shard of every document of the table ``documents``, none above 16 MiB of text."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return shard(docs, "doc_id", F.octet_length("text"), limit)
+    """The table ``documents`` written in shards of at most 16 MiB of text: for every document
+    written, its shard, the shard's bytes, and the size and a checksum of its text."""
+    written = write_shards(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", F.octet_length("text"), limit)
+    n_bytes = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)).alias("n_bytes")
+    found = written.select("doc_id", n_bytes, F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.substring("in_shard", 2, 63).alias("shard"))
+    return found.join(found.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard")

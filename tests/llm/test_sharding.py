@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sinopse.llm.sharding import shard
+from sinopse.llm.sharding import shard, write_shards
 
 
 def _check(rows, limit):
@@ -35,3 +35,12 @@ def test_one_key_with_most_rows_is_parted(spark, odd_texts):
     assert len(_check(shard(docs, "source", F.octet_length("text"), 500).collect(), 500)) > 60
     assert len(shard(odd_texts, "doc_id", F.octet_length("text"), 100).collect()) == odd_texts.count()
     assert shard(odd_texts.limit(0), "doc_id", F.octet_length("text"), 100).collect() == []
+
+
+def test_shards_hold_their_documents(documents, odd_texts):
+    for docs, limit in ((documents, 50_000), (odd_texts, 10**9), (odd_texts.limit(0), 100)):
+        written = write_shards(docs, "doc_id", F.octet_length("text"), limit)
+        assert sorted(map(repr, written.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+        sized = written.select("in_shard", F.octet_length("text").alias("n"), F.input_file_name().alias("file"))
+        sizes = sized.groupBy("in_shard").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.count_distinct("file").alias("files")).collect()
+        assert all(r.files == 1 and ((r.size or 0) <= limit or r.most > limit) for r in sizes)
