@@ -27,6 +27,8 @@ WIDE_SUFFIX = ".csv"
 FIELD_SEPARATOR = ";"
 TITLE_LINE, HEADER_LINE, FIRST_DATA_LINE = 1, 2, 3
 
+TIDY_COLUMNS = ("tabela", "sigla", "codigo", "local", "ano", "valor", "data_carga")
+
 _DIGITS = "^[0-9]+$"
 
 
@@ -182,37 +184,39 @@ def cell_is_invalid(cell: Column | str = "celula") -> Column:
     return ~cell_is_empty(cell) & ~is_number(cell, ",")
 
 
-def validate_wide_exports(lines: DataFrame) -> DataFrame:
-    """One row per current wide export: data lines, year cells, empty and
-    invalid cells, header collision and whether it would load.
+def check_deliveries(split_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per delivery: data lines, year cells, empty and invalid ones, header
+    collision, and whether it loads (resultado) or why not (mensagem).
 
-    Cells are counted inside their line, so a path's lines are grouped once and
-    no cell becomes a row."""
-    current = current_wide_lines(lines)
-    headers = parse_headers(current).select("caminho", "colunas_ano", "colisao").dropDuplicates(["caminho"])
+    Cells are counted inside their line, so lines are grouped once and no cell
+    becomes a row."""
+    delivery = ["caminho", "recebido_em"]
+    headers = headers.select(*delivery, "colunas_ano", "colisao").dropDuplicates(delivery)
     cells = F.transform("colunas_ano", lambda year: F.try_element_at("campos", year["pos"]))
     is_data = F.col("linha") >= FIRST_DATA_LINE
-    counted = current.join(headers, "caminho", "left").withColumn("cells", F.when(is_data, cells))
-    report = counted.groupBy("caminho").agg(
-        F.max("recebido_em").alias("recebido_em"),
-        F.bool_or("colisao").alias("colisao"),
+    counted = split_lines.join(headers, delivery, "left").withColumn("cells", F.when(is_data, cells))
+    count = lambda column: F.coalesce(F.sum(F.array_size(column)), F.lit(0)).cast("long")
+    report = counted.groupBy(*delivery).agg(
+        F.coalesce(F.bool_or("colisao"), F.lit(False)).alias("colisao"),
         F.count_if(is_data).alias("linhas_dados"),
-        F.sum(F.array_size("cells")).alias("celulas"),
-        F.sum(F.array_size(F.filter("cells", cell_is_empty))).alias("vazias"),
-        F.sum(F.array_size(F.filter("cells", cell_is_invalid))).alias("invalidas"),
+        count("cells").alias("celulas"),
+        count(F.filter("cells", cell_is_empty)).alias("vazias"),
+        count(F.filter("cells", cell_is_invalid)).alias("invalidas"),
     )
-    colisao = F.coalesce("colisao", F.lit(False))
-    invalid = F.coalesce("invalidas", F.lit(0))
-    return report.select(
-        "caminho",
-        table_name("caminho").alias("tabela"),
-        "recebido_em",
-        F.coalesce("linhas_dados", F.lit(0)).cast("long").alias("linhas_dados"),
-        F.coalesce("celulas", F.lit(0)).cast("long").alias("celulas"),
-        F.coalesce("vazias", F.lit(0)).cast("long").alias("vazias"),
-        invalid.cast("long").alias("invalidas"),
-        colisao.alias("colisao"),
-        F.when(colisao | (invalid > 0), "Erro").otherwise("Sucesso").alias("resultado"),
+    message = F.when(F.col("colisao"), F.lit("colisao de nomes no cabecalho")).when(
+        F.col("invalidas") > 0, F.concat(F.lit("celulas invalidas: "), F.col("invalidas").cast("string"))
+    )
+    return report.withColumns(
+        {"tabela": table_name("caminho"), "mensagem": message, "resultado": F.when(message.isNull(), "Sucesso").otherwise("Erro")}
+    )
+
+
+def validate_wide_exports(lines: DataFrame) -> DataFrame:
+    """One row per current wide export: data lines, year cells, empty and
+    invalid cells, header collision and whether it would load."""
+    current = current_wide_lines(lines)
+    return check_deliveries(current, parse_headers(current)).select(
+        "caminho", "tabela", "recebido_em", "linhas_dados", "celulas", "vazias", "invalidas", "colisao", "resultado"
     )
 
 
@@ -231,6 +235,13 @@ def quarantine_bad_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+def tidy_rows(cells: DataFrame, as_of: Column) -> DataFrame:
+    """Year cells as typed rows, stamped with ``as_of``; other columns stay."""
+    value = F.when(~cell_is_empty("celula"), F.translate("celula", ",", ".").try_cast("double"))
+    typed = {"tabela": table_name("caminho"), "codigo": F.col("codigo").try_cast("long"), "valor": value, "data_carga": as_of}
+    return cells.withColumns(typed)
+
+
 def tidy_wide_rows(
     lines: DataFrame, as_of: Column | None = None, materialize: bool = False, keep_source: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -259,24 +270,7 @@ def tidy_wide_rows(
     if as_of is None:
         # Like the original loader, rows are stamped with the run date.
         as_of = F.current_date()
-    invalid = cells.where(cell_is_invalid("celula")).groupBy("caminho").agg(F.count(F.lit(1)).alias("invalidas"))
-    deliveries = current.groupBy("caminho").agg(F.max("recebido_em").alias("recebido_em"))
-    outcome = deliveries.join(headers.select("caminho", "colisao"), "caminho", "left").join(
-        invalid, "caminho", "left"
-    )
-    colisao = F.coalesce("colisao", F.lit(False))
-    bad = F.coalesce("invalidas", F.lit(0))
-    message = (
-        F.when(colisao, F.lit("colisao de nomes no cabecalho"))
-        .when(bad > 0, F.concat(F.lit("celulas invalidas: "), bad.cast("string")))
-    )
-    outcome = outcome.select(
-        "caminho",
-        table_name("caminho").alias("tabela"),
-        "recebido_em",
-        F.when(colisao | (bad > 0), "Erro").otherwise("Sucesso").alias("resultado"),
-        message.alias("mensagem"),
-    )
+    outcome = check_deliveries(current, headers).select("caminho", "tabela", "recebido_em", "resultado", "mensagem")
     # One supplying path per table name: the latest delivery (then the
     # greatest path, so the choice is total).
     winner = outcome.groupBy("tabela").agg(
@@ -290,18 +284,8 @@ def tidy_wide_rows(
         # the write, the log and the caller all read this one copy.
         outcome = outcome.checkpoint(eager=True)
     loadable = outcome.where((F.col("resultado") == "Sucesso") & F.col("fornece")).select("caminho")
-    rows = cells.join(loadable, "caminho", "left_semi")
-    tidy = rows.select(
-        table_name("caminho").alias("tabela"),
-        "sigla",
-        F.col("codigo").try_cast("long").alias("codigo"),
-        "local",
-        "ano",
-        F.when(~cell_is_empty("celula"), F.translate("celula", ",", ".").try_cast("double")).alias("valor"),
-        as_of.alias("data_carga"),
-        *(("caminho", "linha") if keep_source else ()),
-    )
-    return tidy, outcome
+    source = ("caminho", "linha") if keep_source else ()
+    return tidy_rows(cells.join(loadable, "caminho", "left_semi"), as_of).select(*TIDY_COLUMNS, *source), outcome
 
 
 def delivery_diff(lines: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 Text files become rows shaped like delivered lines (caminho, linha, conteudo,
 recebido_em), so the wide-export loader runs unchanged on a folder of CSV files.
-Each file is read whole by one task (``wholetext``) and split into numbered lines
-there; exports are small files, and reading whole files keeps line numbers exact
-however the storage splits them.
+Spark splits a large file into blocks that many tasks read. Each block counts its
+lines, and the counts of the blocks before it give its lines their numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sinopse.plans.loading import ingest_wide_exports
+from sinopse.session import materialize
 
 
 def _below(path: Column, root: str) -> Column:
@@ -23,18 +23,23 @@ def _below(path: Column, root: str) -> Column:
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Numbered text lines of every file under ``root`` matching ``pattern``.
-    A final empty line after the last line break is not a line."""
-    whole = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-        .select(
-            _below(F.col("_metadata.file_path"), root).alias("caminho"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("recebido_em"),
-            "value",
-        )
+    Only a line feed ends a line; what follows the last one counts if it isn't empty.
+
+    The lines are written once to the shared folder, as their numbers hold for one
+    way of splitting the files."""
+    read = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("recebido_em"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("conteudo"),
     )
-    body = F.regexp_replace("value", r"\n$", "")
-    lines = whole.select("caminho", "recebido_em", F.posexplode(F.split(body, "\n", -1)).alias("pos", "conteudo"))
-    return lines.select("caminho", (F.col("pos") + 1).cast("int").alias("linha"), "conteudo", "recebido_em")
+    lines = materialize(read)
+    blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = lines.join(starts, ["file", "block"])
+    return numbered.select(_below(F.col("file"), root).alias("caminho"), (F.col("id") + F.col("shift")).cast("int").alias("linha"), "conteudo", "recebido_em")
 
 
 def ingest_csv_files(

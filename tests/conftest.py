@@ -1,15 +1,8 @@
-import os
-
 import pytest
 
 from sinopse.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; required, no default."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -72,14 +72,14 @@ def test_merge_is_idempotent_and_incremental(spark, scratch):
     assert diff_rows(twice, once) is None
 
 
-def test_merge_leaves_other_series_alone(spark, scratch):
+def test_merge_of_one_row_rewrites_nothing(spark, scratch):
     target = f"{scratch}/current"
     merge_into_current(spark.createDataFrame(history(), OBS_SCHEMA), target)
-    before = set(spark.read.parquet(target).inputFiles())
+    before = set(spark.read.parquet(f"{target}/rows").inputFiles())
     merge_into_current(spark.createDataFrame([obs_row(9, 2, 11, "2020", 4.0, T0 + dt.timedelta(days=1))], OBS_SCHEMA), target)
-    after = set(spark.read.parquet(target).inputFiles())
-    assert {f for f in before if "serie_id=1" in f} <= after
-    assert not {f for f in before if "serie_id=2" in f} & after
+    after = set(spark.read.parquet(f"{target}/rows").inputFiles())
+    assert before < after and len(after - before) == 1
+    assert [r.valor for r in read_current_table(spark, target).where("obs_id = 9").collect()] == [4.0]
 
 
 def test_attach_fixed_null_key_is_its_own_group(spark):

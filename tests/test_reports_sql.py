@@ -6,8 +6,7 @@ import os
 import duckdb
 import pytest
 
-from compare import diff_rows
-from conftest import data_root
+from compare import data_root, diff_rows
 from sinopse import jobs
 from sinopse.functions.text import python_name_key
 from sinopse.operators import current
