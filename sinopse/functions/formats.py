@@ -15,9 +15,9 @@ NO_CHANGE = "No Change"
 
 def format_decimal_comma(col: Column | str, decimals: int = 1) -> Column:
     """Round half up to ``decimals`` places and write with a decimal comma,
-    without grouping: 1234.56 gives ``1234,6``."""
+    without grouping: 1234.56 gives ``1234,6``. NULL stays NULL."""
     rounded = F.round(as_col(col), decimals)
-    return F.translate(F.format_string(f"%.{decimals}f", rounded), ".", ",")
+    return F.when(rounded.isNotNull(), F.translate(F.format_string(f"%.{decimals}f", rounded), ".", ","))
 
 
 def format_percent(col: Column | str, decimals: int = 1) -> Column:

@@ -21,8 +21,8 @@ def _accent_table() -> tuple[str, str]:
     base character plus combining marks (Unicode category Mn) to that base.
 
     The table is derived from the Unicode database on first use rather than
-    written out. Hangul syllables, which decompose into several letters, stay
-    as they are.
+    written out. Hangul syllables, which decompose into several letters, are
+    left to :func:`_spell_hangul`.
     """
     source, target = [], []
     for code in range(0x00C0, 0x30000):
@@ -44,10 +44,25 @@ def strip_accents(col: Column | str) -> Column:
 
     Precomposed letters are mapped to their base letter; marks already
     decomposed in the input are removed, so NFC and NFD text give the same
-    result.
+    result. Korean syllables become their letters, as in decomposed text.
     """
     source, target = _accent_table()
-    return F.regexp_replace(F.translate(as_col(col), source, target), r"\p{Mn}+", "")
+    text = F.regexp_replace(F.translate(as_col(col), source, target), r"\p{Mn}+", "")
+    return F.when(text.rlike("[가-힣]"), _spell_hangul(text)).otherwise(text)
+
+
+def _spell_hangul(text: Column) -> Column:
+    """Hangul syllables as letters: their codes count through all leading consonants,
+    vowels and final consonants (the first of which is none)."""
+
+    def letters(character: Column) -> Column:
+        code = F.ascii(character) - 0xAC00
+        parts = ((0x1100, 19, F.floor(code / 588)), (0x1161, 21, F.floor(code % 588 / 28)), (0x11A7, 28, code % 28))
+        spelled = [F.substring(F.lit("".join(map(chr, range(first, first + n)))), (at + 1).cast("int"), F.lit(1)) for first, n, at in parts]
+        spelled[2] = F.when(code % 28 > 0, spelled[2]).otherwise("")
+        return F.when(character.between("가", "힣"), F.concat(*spelled)).otherwise(character)
+
+    return F.array_join(F.transform(F.split(text, ""), letters), "")
 
 
 def name_key(col: Column | str) -> Column:

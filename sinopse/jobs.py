@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from sinopse.plans import (
     correlations,
     dashboard,
+    database_loads,
     exports_out,
+    forecasts,
     history,
     indicator_table,
     kpi,
@@ -397,17 +399,25 @@ def locale_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports_out.locale_csv_round_trip(Tables(spark, data_dir).observations, f"{out}/export")
 
 
+def _own_database(out: str) -> str:
+    """An in-memory embedded database that lives inside this application's JVM."""
+    return f"jdbc:derby:memory:{out.rsplit('/', 1)[-1]};create=true"
+
+
 def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Publish to ``url``; by default an in-memory embedded database that
-    lives inside this application's JVM."""
+    """Publish to ``url``; by default a database that only this application sees."""
     out = work_dir(spark, "publish_to_database")
-    if url is None:
-        url = f"jdbc:derby:memory:{out.rsplit('/', 1)[-1]};create=true"
     return exports_out.publish_to_database(
-        Tables(spark, data_dir).observations, url, "valores_atuais", f"{out}/log"
+        Tables(spark, data_dir).observations, url or _own_database(out), "valores_atuais", f"{out}/log"
     )
 
 
+def load_deliveries_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Load the exports to ``url``; by default a database that only this application sees."""
+    url = url or _own_database(work_dir(spark, "load_deliveries_to_database"))
+    return database_loads.load_deliveries_to_database(Tables(spark, data_dir).export_lines, url, "valores_entregues", "log_cargas")
+
+
 def build_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return indicator_table.build_indicator_table(t.observations, t.series_catalog, t.territories, t.population_counts)
@@ -430,4 +440,8 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return population.forecast_series(Tables(spark, data_dir).observations)
+    return forecasts.forecast_series(Tables(spark, data_dir).observations)
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.backtest_forecasts(Tables(spark, data_dir).observations)

@@ -7,7 +7,6 @@ logged; the table keeps its previous rows and the run carries on.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -66,14 +65,10 @@ def ingest_wide_exports(
             {"resultado": F.lit(loadlog.ERROR), "mensagem": F.coalesce("mensagem", F.lit(str(exc)))}
         )
     logged = outcomes.select(F.col("tabela").alias("nm_base"), "resultado", "mensagem")
-    loadlog.append_log(loadlog.log_entries(logged, start, start + _elapsed(t0)), log_path)
+    loadlog.append_log(loadlog.log_entries(logged, start, start + loadlog.elapsed(t0)), log_path)
     return outcomes.select("caminho", "tabela", "resultado", "mensagem", "fornece")
 
 
-def _elapsed(t0: float) -> dt.timedelta:
-    return dt.timedelta(seconds=time.monotonic() - t0)
-
-
 def restart_plan(lines: DataFrame, load_log: DataFrame) -> DataFrame:
     """Which tidy tables must be loaded again: those never loaded with
     success, or whose latest success is older than their latest delivery."""
@@ -155,7 +150,7 @@ def recover_rejected_exports(
         F.lit(loadlog.ERROR if error else loadlog.SUCCESS).alias("resultado"),
         F.lit(str(error) if error else None).alias("mensagem"),
     )
-    loadlog.append_log(loadlog.log_entries(outcome, start, start + _elapsed(t0)), log_path)
+    loadlog.append_log(loadlog.log_entries(outcome, start, start + loadlog.elapsed(t0)), log_path)
     if error:
         raise error
     return found[0].drop("linha", "celula")

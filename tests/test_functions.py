@@ -121,3 +121,16 @@ def test_fixed_width_label_round_trip(spark):
 def test_safe_divide(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (3.0, 2.0)], "a double, b double")
     assert [r[0] for r in df.select(fx.safe_divide("a", "b")).collect()] == [None, None, 1.5]
+
+
+def test_korean_syllables_and_letters_have_one_key(spark):
+    words = ["한글", "가힣각", "각 a", "값É", "강원도"]
+    pairs = [(unicodedata.normalize("NFC", w), unicodedata.normalize("NFD", w)) for w in words]
+    got = spark.createDataFrame(pairs, "c string, d string").select(fx.name_key("c").alias("c"), fx.name_key("d").alias("d")).collect()
+    assert [r.c for r in got] == [r.d for r in got] == [python_name_key(w) for w in words]
+
+
+def test_format_measure(spark):
+    rows = spark.createDataFrame([(1234.56,), (-0.5,), (None,), (0.0357,)], "v double")
+    got = rows.select(fx.format_measure("v"), fx.format_measure("v", 1), fx.format_measure("v", 1, percent=True)).collect()
+    assert [tuple(r) for r in got] == [("1235", "1234,6", "123456,0%"), ("-1", "-0,5", "-50,0%"), (None, None, None), ("0", "0,0", "3,6%")]

@@ -3,14 +3,17 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
 from sinopse.operators.asof import asof_join
 from sinopse.operators.current import current_observations
 from sinopse.operators.fixed import attach_fixed, attach_global
-from sinopse.operators.forecast import ses_forecast
+from sinopse.operators.forecast import backtest, ses_forecast
 from sinopse.operators.ordering import dense_position
+from sinopse.plans.forecasts import backtest_forecasts, forecast_series
+from sinopse.plans.places import collate_place_names
 from sinopse.plans.population import interpolate_gaps
 from sinopse.sources.current_table import merge_into_current, read_current_table
 
@@ -157,3 +160,54 @@ def test_ses_forecast_matches_python(spark):
             assert abs(r.previsao - level) < 1e-9 and abs(r.alfa - a) < 1e-9
             half = 1.959963984540054 * sigma * (1 + (h - 1) * a * a) ** 0.5
             assert abs(r.superior - (level + half)) < 1e-6
+
+
+def python_forecast(points, upto, horizon=3):
+    """{year: (steps, forecast, half width)} from the points before the year ``upto``, gaps filled on a line."""
+    known = sorted((p, v) for p, v in points.items() if p < upto)
+    values = [v1 + (v2 - v1) / (p2 - p1) * (p - p1) for (p1, v1), (p2, v2) in zip(known, known[1:]) for p in range(p1, p2)]
+    if not values:
+        return {}
+    values.append(known[-1][1])
+    sse, a, level = python_ses(values, [round(0.1 * i, 1) for i in range(1, 10)])
+    sigma = (sse / (len(values) - 1)) ** 0.5
+    steps = range(1, upto + horizon - known[-1][0] + 1)
+    return {known[-1][0] + h: (h, level, 1.959963984540054 * sigma * (1 + (h - 1) * a * a) ** 0.5) for h in steps}
+
+
+def test_forecasts_and_their_backtest_match_python(spark):
+    """Invented series with gaps, missing values, a revision, few points and none."""
+    rng = random.Random(5)
+    series = {(s, c): {y: rng.uniform(5, 9) for y in range(1999, 2014) if rng.random() < 0.7} for s in (1, 2) for c in range(4)}
+    series |= {(3, 1): {2000: 1.0, 2005: 2.0}, (3, 2): {2001: 4.0}, (4, 1): {2000 + i: 7.0 for i in range(5)}}
+    rows = [obs_row(i, s, c, str(y), v, T0) for i, (s, c, y, v) in enumerate((s, c, y, v) for (s, c), points in series.items() for y, v in points.items())]
+    rows += [obs_row(9000, 1, 0, "2020", None, T0), obs_row(9001, 5, 1, "2020", None, T0), obs_row(9002, 4, 1, "2002", 1.0, T0 - dt.timedelta(days=1))]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA)
+
+    found = {(r.serie_id, r.codigo, r.ano): (r.horizonte, r.previsao, r.superior - r.previsao) for r in forecast_series(obs).collect()}
+    expected = {(*key, year): x for key, points in series.items() for year, x in python_forecast(points, max(points)).items()}
+    assert found.keys() == expected.keys()
+    assert all(x == pytest.approx(expected[key], abs=1e-9) for key, x in found.items())
+
+    errors = {}
+    for (s, _), points in series.items():
+        for left_out in sorted(points)[1:]:
+            last = points[max(p for p in points if p < left_out)]
+            for year, (_, level, half) in python_forecast(points, left_out).items():
+                if year >= left_out and year in points:
+                    error = abs(points[year] - level)
+                    errors.setdefault((s, year - left_out), []).append((error, abs(points[year] - last), error <= half))
+    tested = {(r.serie_id, r.passo): tuple(r)[2:] for r in backtest_forecasts(obs).collect()}
+    assert tested.keys() == errors.keys()
+    for key, found in errors.items():
+        assert tested[key] == pytest.approx((len(found), *(sum(x) / len(found) for x in zip(*found))), abs=1e-9)
+    assert backtest(obs.limit(0).withColumn("ano", F.lit(1)), ["codigo"], "ano", "valor").collect() == []
+
+
+def test_places_are_numbered_in_alphabetical_order(spark):
+    """Invented names: accents and case matter only between names that are otherwise equal."""
+    names = ["Água Boa", "agua boa", "Zé", "Açu", "Acre", "Bom Jesus", "Bom-Jesus", "Abaré", "Abare", "b"]
+    places = spark.createDataFrame([(i, name, "XA", 11, None) for i, name in enumerate(names)], "municipio_id long, nome string, sigla_uf string, codigo_uf int, ano_instalacao int")
+    found = [r.nome for r in sorted(collate_place_names(places).collect(), key=lambda r: r.posicao)]
+    assert [n for n in found if n[0] in "AÁa"] == ["Abare", "Abaré", "Acre", "Açu", "agua boa", "Água Boa"]
+    assert found[-1] == "Zé" and sorted(found) == sorted(names)
