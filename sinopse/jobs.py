@@ -16,6 +16,7 @@ from sinopse.plans import (
     database_loads,
     exports_out,
     forecasts,
+    gdp,
     history,
     indicator_table,
     kpi,
@@ -252,10 +253,23 @@ def recover_rejected_exports(spark: SparkSession, data_dir: str, as_of: dt.date
 
 
 def merge_exports_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the exports into a fresh current table that holds the history."""
     t = Tables(spark, data_dir)
     out = work_dir(spark, "merge_exports_into_series")
-    return merging.merge_exports_into_series(
-        t.export_lines, t.observations, t.series_catalog, f"{out}/current", f"{out}/unmatched"
+    current_table.merge_into_current(t.observations, f"{out}/current")
+    return merging.merge_exports_into_series(t.export_lines, t.series_catalog, f"{out}/current", f"{out}/unmatched")
+
+
+def preview_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return dashboard.preview_delivery_impact(t.export_lines, t.observations, t.series_catalog, t.territories)
+
+
+def extend_gdp_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = work_dir(spark, "extend_gdp_series")
+    return gdp.extend_gdp_series(
+        t.sheet_cells, t.observations, t.series_catalog, t.territories, t.municipalities, f"{out}/series", f"{out}/left_out"
     )
 
 

@@ -113,12 +113,13 @@ def recover_rejected_exports(
 
     Their year cells are read as the dashboard reads them, with '.' between
     thousands. Cells that still can't be read become NULL, are marked ilegivel and
-    also go to a table of their own. Returns all rows, with their path."""
+    also go to a table of their own. Returns all rows, with their path. Where files
+    share a name, the latest delivery supplies the tidy table."""
     spark = lines.sparkSession
 
     def load() -> None:
         report = validate_wide_exports(lines).where((F.col("resultado") == loadlog.ERROR) & ~F.col("colisao"))
-        rejected.append(materialize(report.select("caminho", "tabela")))
+        rejected.append(materialize(report.select("caminho", "tabela", "recebido_em")))
         current = current_wide_lines(lines).join(rejected[0], "caminho", "left_semi")
         value = parse_decimal("celula", thousands=".", strict=False)
         rows = year_cells(current, parse_headers(current)).select(
@@ -135,7 +136,9 @@ def recover_rejected_exports(
             "celula",
         )
         found.append(materialize(rows))
-        replace_tables(found[0].drop("caminho", "ilegivel", "linha", "celula"), rejected[0], tidy_path)
+        supplying = rejected[0].groupBy("tabela").agg(F.max(F.struct("recebido_em", "caminho")).alias("last")).select("last.caminho")
+        tidy = found[0].join(supplying, "caminho", "left_semi").drop("caminho", "ilegivel", "linha", "celula")
+        replace_tables(tidy, rejected[0], tidy_path)
         replace_table(found[0].where("ilegivel").select("caminho", "linha", "ano", "sigla", "codigo", "celula"), unreadable_path)
 
     rejected, found = [], []

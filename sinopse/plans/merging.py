@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.functions import strip_accents
-from sinopse.operators.current import KEY, current_observations
+from sinopse.operators.current import KEY
 from sinopse.session import materialize
+from sinopse.sources.current_table import merge_into_current, read_current_table
 from sinopse.sources.exports import current_wide_lines, parse_headers, tidy_wide_rows
-from sinopse.sources.tables_io import read_replaced, replace_table
+from sinopse.sources.tables_io import replace_table
 
 EXPORT, HISTORY = "exportacao", "historico"
+EXPORT_ID = 1 << 62
 #: Folder that holds one subfolder per theme.
 ROOT_FOLDER = "bases"
 SEGMENTS = ("homens", "mulheres", "brancos", "pretos_pardos")
@@ -41,26 +43,26 @@ def export_values(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(series.select("caminho", "recebido_em", "serie_id"), "caminho")
 
 
-def merge_exports_into_series(
-    lines: DataFrame, obs: DataFrame, catalog: DataFrame, target_path: str, unmatched_path: str
-) -> DataFrame:
-    """One current value per series, place and year from exports and history together.
+def as_history(exported: DataFrame) -> DataFrame:
+    """Export values of a known series in the columns of the loaded history.
+
+    Of values for one key the latest delivery's counts, then the one with the greatest
+    path and line. They have no record id, and share one above all others, so an export
+    wins over a load of the same time."""
+    row = F.struct("tabela", "sigla", "local", "valor", F.col("data_carga").cast("string").alias("data_carga"), F.col("recebido_em").alias("carregado_em"))
+    last = exported.where("serie_id IS NOT NULL").groupBy(*KEY).agg(F.max_by(row, F.struct("recebido_em", "caminho", "linha")).alias("row"))
+    return last.select(F.lit(EXPORT_ID).alias("obs_id"), *KEY, "row.*").withColumn("ano", F.col("ano").cast("string"))
+
+
+def merge_exports_into_series(lines: DataFrame, catalog: DataFrame, current_path: str, unmatched_path: str) -> DataFrame:
+    """Merge the delivered exports into the current table at ``current_path``, and return
+    its values with where they come from.
 
     The later load wins, an export at equal times, and a missing value like any
-    other. The merged values replace the table at ``target_path``; export rows that
-    match no series go to ``unmatched_path``. The result is a maximum over both
-    sides, so merging the same exports again changes nothing."""
+    other, so merging the same exports again changes nothing. Export rows that match no
+    series go to a table at ``unmatched_path``."""
     exported = materialize(export_values(lines, catalog))
     replace_table(exported.where("serie_id IS NULL").drop("serie_id"), unmatched_path)
-    place = ("caminho", "linha")
-    history = current_observations(obs, payload=("valor", "carregado_em")).select(
-        *KEY,
-        F.struct("carregado_em", F.lit(HISTORY).alias("origem"), F.lit("").alias("caminho"), F.lit(0).alias("linha"), "valor").alias("load"),
-    )
-    ranked = exported.where("serie_id IS NOT NULL").select(
-        *KEY, F.struct(F.col("recebido_em").alias("carregado_em"), F.lit(EXPORT).alias("origem"), *place, "valor").alias("load")
-    ).unionByName(history)
-    order = F.struct("load.carregado_em", F.col("load.origem") == EXPORT, "load.caminho", "load.linha")
-    winners = ranked.groupBy(*KEY).agg(F.max_by("load", order).alias("load"))
-    replace_table(winners.select(*KEY, "load.valor", "load.carregado_em", "load.origem"), target_path)
-    return read_replaced(lines.sparkSession, target_path)
+    merge_into_current(as_history(exported), current_path)
+    origin = F.when(F.col("obs_id") == EXPORT_ID, EXPORT).otherwise(HISTORY).alias("origem")
+    return read_current_table(lines.sparkSession, current_path).select(*KEY, "valor", "carregado_em", origin)

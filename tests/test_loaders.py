@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sinopse.plans import loading, merging
 from sinopse.sources import exports, loadlog, sheets
+from sinopse.sources.current_table import merge_into_current, read_current_table
 from sinopse.sources.plain_csv import read_plain_csv_exports
 from sinopse.sources.tables_io import read_replaced, read_tidy_tables
 
@@ -137,6 +138,11 @@ def test_recover_rejected_exports(spark, scratch):
     assert {(r.tabela, r.ano, r.valor, r.ilegivel) for r in rows.collect()} == {
         ("tb_m", 2020, 1234567.89, False), ("tb_m", 2021, None, True), ("tb_m", 2022, None, False), ("tb_dois", 2021, None, True)}
     assert read_tidy_tables(spark, f"{scratch}/t").count() == 4 and read_replaced(spark, f"{scratch}/u").count() == 2
+    # Of files that share a name, the latest delivery supplies the table.
+    files[("bases/u/tb_m.csv", D2)] = ["T", "Sigla;Código;Estado;2020;", "XA;11;Um;2.500,0;"]
+    rows = loading.recover_rejected_exports(lines_df(spark, files), f"{scratch}/t", f"{scratch}/u", f"{scratch}/log", F.lit(D1.date()))
+    assert rows.where("tabela = 'tb_m'").count() == 4
+    assert [(r.ano, r.valor) for r in read_tidy_tables(spark, f"{scratch}/t").where("tabela = 'tb_m'").collect()] == [(2020, 2500.0)]
 
 
 def test_exports_and_history_merge_by_load_time(spark, scratch):
@@ -145,9 +151,12 @@ def test_exports_and_history_merge_by_load_time(spark, scratch):
              ("bases/Outro/tb_o.csv", D1): ["T", "Sigla;Código;Estado;2020;", "XA;11;Um;1;"]}
     obs = spark.createDataFrame([(1, "t", 1, "XA", 11, "Um", "2020", 0.1, "", D1), (2, "t", 1, "XA", 11, "Um", "2022", 0.2, "", D2)],
                                 "obs_id long, tabela string, serie_id long, sigla string, codigo long, local string, ano string, valor double, data_carga string, carregado_em timestamp_ntz")
-    merged = merging.merge_exports_into_series(lines_df(spark, files), obs, catalog, f"{scratch}/c", f"{scratch}/u")
-    assert {(r.serie_id, r.ano, r.valor, r.origem) for r in merged.collect()} == {
-        (1, 2020, 0.5, "exportacao"), (1, 2021, None, "exportacao"), (1, 2022, 0.2, "historico")}
+    merge_into_current(obs, f"{scratch}/c")
+    for _ in range(2):  # merging the same exports again changes nothing
+        merged = merging.merge_exports_into_series(lines_df(spark, files), catalog, f"{scratch}/c", f"{scratch}/u")
+        assert sorted((r.serie_id, r.ano, r.valor, r.origem) for r in merged.collect()) == [
+            (1, 2020, 0.5, "exportacao"), (1, 2021, None, "exportacao"), (1, 2022, 0.2, "historico")]
+    assert {r.local for r in read_current_table(spark, f"{scratch}/c").collect()} == {"Um"}
     assert [r.tabela for r in read_replaced(spark, f"{scratch}/u").collect()] == ["tb_o"]
 
 
