@@ -40,7 +40,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs(texts_of(batch.column("text")), 16_000_000):
+            for run in runs(texts_of(batch.column("text")), 4_000_000):
                 found = Counter()
                 for text in run:
                     found.update(LETTERS.findall(text.lower().decode()))
@@ -61,11 +61,11 @@ def frequent_grams(words: DataFrame) -> frozenset[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter()
-            for word in batch.column("word").to_pylist():
-                word = _marked(word)
-                found.update({word[i : i + size] for size in range(SHORTEST, LONGEST + 1) for i in range(len(word) - size + 1)})
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=["gram", "n"])
+            for start in range(0, batch.num_rows, 2000):
+                found = Counter()
+                for word in map(_marked, batch.column("word").slice(start, 2000).to_pylist()):
+                    found.update({word[i : i + size] for size in range(SHORTEST, LONGEST + 1) for i in range(len(word) - size + 1)})
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=["gram", "n"])
 
     places = words.agg(F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()[0]
     least = max(FREQUENT, places * (LONGEST - SHORTEST + 1) // MOST_GRAMS)
