@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sinopse.session import checkpoint_root
+from sinopse.session import checkpoint_root, work_dir
 
 
 def texts_of(column: pa.Array) -> list[bytes]:
@@ -55,3 +55,10 @@ def kept(df: DataFrame) -> DataFrame:
     executor costs a read and not the work behind it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """As :func:`kept`, but packed: for rows with texts, which take much room."""
+    path = work_dir(df.sparkSession, "llm", "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
