@@ -6,7 +6,6 @@ place where it occurs. An Aho-Corasick automaton lists the arcs in one pass."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinopse.llm.texts import runs, texts_of, tokenizer_file
+from sinopse.llm.texts import once_per_stage, runs, texts_of, tokenizer_file
 from sinopse.llm.vocabulary import PieceVocabulary
 
 #: Boundaries between two looks for one that all open paths share.
@@ -125,9 +124,9 @@ class BestPieces(PieceVocabulary):
         return text[1:] if text[:1] == " " else text
 
 
-@lru_cache(maxsize=2)
+@once_per_stage
 def best_pieces(model: bytes) -> BestPieces:
-    """One encoder for all tasks of a worker process."""
+    """One encoder for all tasks of a stage in a worker process."""
     return BestPieces(model)
 
 

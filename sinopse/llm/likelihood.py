@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sinopse.llm.lattice import Lattice
-from sinopse.llm.texts import id_remainder, kept, runs, texts_of, tokenizer_file
+from sinopse.llm.texts import id_remainder, kept, once_per_stage, runs, texts_of, tokenizer_file
 from sinopse.llm.vocabulary import pieces
 
 #: The commonest words are sent to all tasks; others meet their statistics in a join.
@@ -62,9 +61,9 @@ class PieceModel:
         return held[len(text) % size]
 
 
-@lru_cache(maxsize=2)
+@once_per_stage
 def piece_model(model: bytes, logs: bytes) -> PieceModel:
-    """One model for all tasks of a worker process."""
+    """One model for all tasks of a stage in a worker process."""
     return PieceModel(model, logs)
 
 

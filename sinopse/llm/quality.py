@@ -141,7 +141,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_bytes:
     @F.arrow_udf("struct<passages:long,features:binary>")
     def encode(text: pa.Array) -> pa.Array:
         sizes, data = [], []
-        for run in runs(texts_of(text), 1_000_000):
+        for run in runs(texts_of(text), least=PASSAGE):
             features, counts = passage_features(run)
             sizes += counts.tolist()
             data += [part.tobytes() for part in np.split(features, np.cumsum(counts)[:-1])]
@@ -165,7 +165,7 @@ def quality_score(model: Model | None):
         if model is None:
             return pa.array([0.5] * len(text), pa.float64())
         scores = []
-        for run in runs(texts_of(text), 1_000_000):
+        for run in runs(texts_of(text), least=PASSAGE):
             features, counts = passage_features(run)
             scores.append(_forward(model, (features - model.mean) / model.scale, counts)["score"])
         return pa.array(np.concatenate([np.empty(0), *scores]).astype(float), pa.float64())

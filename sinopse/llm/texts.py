@@ -7,30 +7,58 @@ words come out whatever the locale or Unicode version."""
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.session import checkpoint_root, work_dir
 
 
+_made: list[Callable] = []
+_stage: int | None = None
+
+
+def once_per_stage(make: Callable) -> Callable:
+    """``make`` with its last results remembered for all tasks of a stage in a worker process.
+
+    Workers go on to other stages, and what these don't need would stay in memory."""
+    remembered = lru_cache(maxsize=2)(make)
+    _made.append(remembered)
+    return remembered
+
+
+def forget_earlier_stages() -> None:
+    """Let go of what the tasks of other stages have remembered in this process."""
+    global _stage
+    context = TaskContext.get()
+    if context is not None and context.stageId() != _stage:
+        _stage = context.stageId()
+        for remembered in _made:
+            remembered.cache_clear()
+
+
 def texts_of(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text; a null counts as an empty text."""
+    forget_earlier_stages()
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-def runs(texts: list[bytes], most_bytes: int = 1_000_000) -> Iterator[list[bytes]]:
+def runs(texts: list[bytes], most_bytes: int = 1_000_000, least: int = 1) -> Iterator[list[bytes]]:
     """Consecutive texts in runs of about ``most_bytes``, so that what is made
-    of a run's words stays small. A longer text is a run of its own."""
+    of a run's words stays small. A longer text is a run of its own, and each
+    counts as ``least`` bytes at least."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > most_bytes:
+        own = max(len(text), least)
+        if run and size + own > most_bytes:
             yield run
             run, size = [], 0
         run.append(text)
-        size += len(text)
+        size += own
     if run:
         yield run
 

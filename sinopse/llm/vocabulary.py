@@ -11,11 +11,12 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
 
+from sinopse.llm.texts import once_per_stage
+
 MOST_WORDS = 150_000
 SPACE_MARK = "▁".encode()
 _INNER_SPACE = re.compile(rb"(?<=[^ ]) (?=[^ ])")
@@ -152,13 +153,13 @@ class WordVocabulary:
             yield from zip(some, map(ids.tobytes().__getitem__, map(slice, edges, edges[1:])))
 
 
-@lru_cache(maxsize=2)
+@once_per_stage
 def pieces(model: bytes) -> PieceVocabulary:
-    """One vocabulary for all tasks of a worker process."""
+    """One vocabulary for all tasks of a stage in a worker process."""
     return PieceVocabulary(model)
 
 
-@lru_cache(maxsize=2)
+@once_per_stage
 def words(definition: bytes) -> WordVocabulary:
-    """One vocabulary for all tasks of a worker process."""
+    """One vocabulary for all tasks of a stage in a worker process."""
     return WordVocabulary(definition)

@@ -26,7 +26,7 @@ def _check(rows, limit):
 @pytest.mark.parametrize("limit", [10**9, 50_000, 3_000])
 def test_only_large_shards_are_split(documents, limit):
     rows = shard(documents, "doc_id", F.octet_length("text"), limit).collect()
-    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in documents.collect())
+    assert sorted(r.document.doc_id for r in rows) == sorted(r.doc_id for r in documents.collect())
     assert len(_check(rows, limit)) > 1 or limit == 10**9
 
 
@@ -38,9 +38,10 @@ def test_one_key_with_most_rows_is_parted(spark, odd_texts):
 
 
 def test_shards_hold_their_documents(documents, odd_texts):
-    for docs, limit in ((documents, 50_000), (odd_texts, 10**9), (odd_texts.limit(0), 100)):
+    clashing = odd_texts.selectExpr("*", "1 as in_shard", "2 as shard", "3 as document")
+    for docs, limit in ((documents, 50_000), (clashing, 10**9), (odd_texts.limit(0), 100)):
         written = write_shards(docs, "doc_id", F.octet_length("text"), limit)
-        assert sorted(map(repr, written.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
-        sized = written.select("in_shard", F.octet_length("text").alias("n"), F.input_file_name().alias("file"))
-        sizes = sized.groupBy("in_shard").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.count_distinct("file").alias("files")).collect()
-        assert all(r.files == 1 and ((r.size or 0) <= limit or r.most > limit) for r in sizes)
+        assert sorted(map(repr, written.select("document.*").collect())) == sorted(map(repr, docs.collect()))
+        sized = written.select("in_shard", F.octet_length("document.text").alias("n"), "shard_bytes", F.input_file_name().alias("file"))
+        sizes = sized.groupBy("in_shard").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max("shard_bytes").alias("told"), F.count_distinct("file").alias("files")).collect()
+        assert all(r.files == 1 and (r.size or 0) == r.told and (r.told <= limit or r.most > limit) for r in sizes)
