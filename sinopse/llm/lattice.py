@@ -5,6 +5,7 @@ place where it occurs. An Aho-Corasick automaton lists the arcs in one pass."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -19,6 +20,9 @@ from sinopse.llm.vocabulary import PieceVocabulary
 
 #: Boundaries between two looks for one that all open paths share.
 LOOK_EVERY = 512
+#: Words up to this length are encoded many at once.
+SHORT = 48
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
@@ -92,6 +96,63 @@ class Lattice:
         return ids[::-1]
 
 
+class ShortPaths:
+    """Best paths of many short words at once, as :meth:`Lattice.best_path` finds them.
+
+    Words of one length are the rows of a matrix. Each step looks at all pieces of one
+    length that end at one boundary, in all rows."""
+
+    def __init__(self, lattice: Lattice) -> None:
+        self.longest = lattice.longest
+        pieces = [(piece, *lattice.automaton.get(piece)[1:]) for piece in lattice.automaton]
+        hashes = np.array([self._hash(piece) for piece, *_ in pieces], dtype=np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        if (self.hashes[1:] == self.hashes[:-1]).any():
+            raise ValueError("two pieces have the same hash")
+        self.scores, self.ids = (np.array([piece[k] for piece in pieces])[order] for k in (1, 2))
+        self.maybe = np.zeros(1 << 20, dtype=bool)  # rules out most stretches that are no piece
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _hash(piece: str) -> np.uint64:
+        value = np.zeros(1, dtype=np.uint64)
+        for character in piece:
+            value = (value + np.uint64(ord(character))) * _FACTOR
+        return value[0]
+
+    def best_paths(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each row's pieces, joined, and how many each row has. ``codes`` has a word's characters in each row."""
+        n, size = codes.shape
+        value, arcs = np.zeros((n, size + 1), dtype=np.uint64), []
+        for length in range(1, min(self.longest, size) + 1):
+            value = (value[:, :-1] + codes[:, length - 1 :]) * _FACTOR
+            row, start = np.nonzero(self.maybe[value >> np.uint64(44)])
+            found = value[row, start]
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            same = self.hashes[at] == found
+            row, start, at = row[same], start[same], at[same]
+            score = np.full(value.shape, -np.inf)
+            score[row, start] = self.scores[at]
+            piece = np.zeros(value.shape, dtype=np.int32)
+            piece[row, start] = self.ids[at]
+            arcs.append((score, piece))
+        best, steps, ids = np.zeros((size + 1, n)), np.zeros((size + 1, n), dtype=np.int64), np.zeros((size + 1, n), dtype=np.int32)
+        for end in range(1, size + 1):
+            best[end] = -np.inf
+            for length in range(min(end, len(arcs)), 0, -1):
+                score, piece = (x[:, end - length] for x in arcs[length - 1])
+                total = best[end - length] + score
+                better = total > best[end]
+                best[end][better], steps[end][better], ids[end][better] = total[better], length, piece[better]
+        every, at, path = np.arange(n), np.full(n, size), []
+        while at.any():  # a path's start is reached by steps of no length
+            path.append(np.where(at > 0, ids[at, every], -1))
+            at = at - steps[at, every]
+        path = np.array(path[::-1]).T
+        return path[path >= 0], (path >= 0).sum(axis=1)
+
+
 class BestPieces(PieceVocabulary):
     """Encodes by the best path through the lattice, under the vocabulary's own scores,
     as the SentencePiece library does for a unigram model."""
@@ -101,23 +162,43 @@ class BestPieces(PieceVocabulary):
         library = self.processor
         normal = [i for i in range(len(self.pieces)) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
         scores = {i: library.get_score(i) for i in normal}
-        unknown = (min(scores.values()) - 10.0, library.unk_id())
+        self.unknown = library.unk_id()
+        unknown = (min(scores.values()) - 10.0, self.unknown)
         self.lattice = Lattice(((self.pieces[i], scores[i], i) for i in normal), unknown)
+        self.short = ShortPaths(self.lattice)
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if library.is_byte(i)}
         spelled = {i: bytes([code]) for code, i in self.bytes.items()}
         self.spelling = [spelled.get(i, b"" if library.is_control(i) else p.replace("▁", " ").encode()) for i, p in enumerate(self.pieces)]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [self._encode("▁" + word.replace(" ", "▁")) if word else [] for word in words]
-
-    def _encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for part, known in self.lattice.parts(text):
-            if known:
-                ids += self.lattice.best_path(part)
-            else:
-                ids += [self.bytes.get(code, self.processor.unk_id()) for code in part.encode()]
-        return ids
+        """Ids of each word. Characters of no piece are spelled in bytes and part the word;
+        each different part between them is encoded once."""
+        characters, known = self.lattice.characters, {}
+        split = []
+        for word in words:
+            word = "▁" + word.replace(" ", "▁") if word else ""
+            parts = [(word, True)] if characters.issuperset(word) else list(self.lattice.parts(word))
+            known.update((part, None) for part, ordinary in parts if ordinary)
+            split.append(parts)
+        self._find_paths(known)
+        return [known[parts[0][0]] if len(parts) == 1 and parts[0][1] else [id_ for part in parts for id_ in (known[part[0]] if part[1] else self._spelled(part[0]))] for parts in split]
+
+    def _find_paths(self, known: dict[str, list[int] | None]) -> None:
+        by_length = defaultdict(list)
+        for part in known:
+            by_length[len(part) if len(part) <= SHORT else 0].append(part)
+        for part in by_length.pop(0, []):
+            known[part] = list(self.lattice.best_path(part))
+        for length, parts in by_length.items():
+            for start in range(0, len(parts), 10_000):
+                some = parts[start : start + 10_000]
+                codes = np.frombuffer("".join(some).encode("utf-32-le"), dtype="<u4").reshape(-1, length).astype(np.uint64)
+                ids, counts = self.short.best_paths(codes)
+                ids, ends = ids.tolist(), np.cumsum(counts).tolist()
+                known.update((part, ids[a:b]) for part, a, b in zip(some, [0, *ends], ends))
+
+    def _spelled(self, part: str) -> list[int]:
+        return [self.bytes.get(code, self.unknown) for code in part.encode()]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.spelling.__getitem__, ids.tolist())).decode(errors="replace")
@@ -135,7 +216,7 @@ def encoder(model: bytes):
 
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        ids = [x for run in runs(texts_of(text)) for x in best_pieces(model).encode(run)]
+        ids = [x for run in runs(texts_of(text), 3_000_000) for x in best_pieces(model).encode(run)]
         ends = np.cumsum([0, *map(len, ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
 

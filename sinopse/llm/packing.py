@@ -126,7 +126,7 @@ def _tokens(docs: DataFrame, definition: bytes, end: int) -> DataFrame:
         last, row = np.array([end], dtype="<u4").tobytes(), TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
-            for run in runs(texts_of(batch.column("text"))):
+            for run in runs(texts_of(batch.column("text")), 3_000_000):
                 ids = [x.tobytes() + last for x in words(definition).encode(run)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(run))), batch.column("doc_id").slice(at, len(run)), pa.array(ids, pa.binary())], names=["row", "doc_id", "ids"])
                 at, row = at + len(run), row + len(run)

@@ -32,8 +32,10 @@ def once_per_stage(make: Callable) -> Callable:
 
 
 def forget_earlier_stages() -> None:
-    """Let go of what the tasks of other stages have remembered in this process."""
+    """Let go of what the tasks of other stages have remembered in this process, and of
+    the room that Arrow keeps for later."""
     global _stage
+    pa.default_memory_pool().release_unused()
     context = TaskContext.get()
     if context is not None and context.stageId() != _stage:
         _stage = context.stageId()

@@ -36,3 +36,12 @@ def test_commits_do_not_change_the_path(piece_model, monkeypatch):
     for every in (1, 7, 10**9):
         monkeypatch.setattr(lattice, "LOOK_EVERY", every)
         assert list(best.best_path(text)) == whole
+
+
+def test_short_words_take_the_same_path_as_long_ones(piece_model, documents):
+    """Words encoded together in arrays, and each by the path that holds a window of its lattice."""
+    encoder = lattice.best_pieces(piece_model)
+    words = sorted({word for r in documents.limit(60).collect() for word in (r.text or "").split()} | {"", "a  b", "日本x語", "🙂🙂", "é\x01", "ab" * 23, "ab" * 24, "ab" * 400})
+    for word, ids in zip(words, encoder.encode_words(words)):
+        parts = encoder.lattice.parts("▁" + word.replace(" ", "▁")) if word else ()
+        assert ids == [i for part, known in parts for i in (encoder.lattice.best_path(part) if known else encoder._spelled(part))]
