@@ -5,6 +5,7 @@ place where it occurs. An Aho-Corasick automaton lists the arcs in one pass."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -37,6 +38,7 @@ class Lattice:
         for character in set("".join(known)) - known.keys():
             known[character] = (1, *unknown)
         self.characters = {piece for piece in known if len(piece) == 1}
+        self.known = re.compile(f"([{''.join(map(re.escape, sorted(self.characters)))}]+)")
         self.longest = max(map(len, known))
         self.automaton = ahocorasick.Automaton()
         for piece, arc in known.items():
@@ -45,14 +47,9 @@ class Lattice:
 
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """Runs of known characters, and of others, in order; true for known ones."""
-        if self.characters.issuperset(text):
-            yield text, True
-            return
-        start = 0
-        for i in range(1, len(text) + 1):
-            if i == len(text) or (text[i] in self.characters) != (text[start] in self.characters):
-                yield text[start:i], text[start] in self.characters
-                start = i
+        for i, part in enumerate(self.known.split(text)):
+            if part:
+                yield part, i % 2 == 1
 
     def best_path(self, text: str) -> Iterator[int]:
         """Ids of the cut with the highest total score, the longest piece first among equals.
