@@ -197,9 +197,9 @@ class BestPieces(PieceVocabulary):
     def _spelled(self, part: str) -> list[int]:
         return [self.bytes.get(code, self.unknown) for code in part.encode()]
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.spelling.__getitem__, ids.tolist())).decode(errors="replace")
-        return text[1:] if text[:1] == " " else text
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The text that ids stand for, in UTF-8."""
+        return b"".join(map(self.spelling.__getitem__, ids.tolist())).removeprefix(b" ")
 
 
 @once_per_stage
@@ -208,14 +208,23 @@ def best_pieces(model: bytes) -> BestPieces:
     return BestPieces(model)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
+
+
 def encoder(model: bytes):
-    """A column function: text to piece ids. A null or empty text has none."""
+    """A column function: text to a struct of its piece ids, and same_text, whether they
+    decode to the same text. A null or empty text has no ids."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, same_text: boolean>")
     def encode(text: pa.Array) -> pa.Array:
-        ids = [x for run in runs(texts_of(text), 3_000_000) for x in best_pieces(model).encode(run)]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
+        ids, same = [], []
+        for run in runs(texts_of(text), 3_000_000):
+            found = best_pieces(model).encode(run)
+            same += [best_pieces(model).spell(own) == one for own, one in zip(found, run)]
+            ids += found
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], names=["ids", "same_text"])
 
     return encode
 
@@ -226,7 +235,7 @@ def decoder(model: bytes):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
-        texts = [best_pieces(model).decode(flat[start:end]) for start, end in pairwise(ends)]
+        texts = [best_pieces(model).spell(flat[start:end]).decode(errors="replace") for start, end in pairwise(ends)]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     return decode
@@ -237,9 +246,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     Null texts count as empty, with no ids. Texts that hold the vocabulary's
     mark for a space come back with a space instead, so same_text is false."""
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), encoder(model)(text).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (decoder(model)("ids") == F.col("text")).alias("same_text"))
+    encoded = docs.select("doc_id", encoder(model)("text").alias("found"))
+    return encoded.select("doc_id", "found.ids", F.size("found.ids").alias("n_tokens"), "found.same_text")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

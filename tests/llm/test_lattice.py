@@ -27,6 +27,8 @@ def test_ids_equal_the_library_and_decode(documents, odd_texts, piece_model):
     same = {r.doc_id: r.same_text for r in lattice.encode_pieces(odd_texts.filter("doc_id is not null"), piece_model).collect()}
     assert [i for i, ok in same.items() if not ok] == [13]
     assert lattice.encode_pieces(odd_texts.limit(0), piece_model).collect() == []
+    back = lattice.encode_pieces(docs, piece_model).select("doc_id", lattice.decoder(piece_model)("ids").alias("text"))
+    assert {r.doc_id: r.text for r in back.collect()} == {i: text or "" for i, text in texts.items()}
 
 
 def test_commits_do_not_change_the_path(piece_model, monkeypatch):
