@@ -6,6 +6,7 @@ words come out whatever the locale or Unicode version."""
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -35,12 +36,13 @@ def forget_earlier_stages() -> None:
     """Let go of what the tasks of other stages have remembered in this process, and of
     the room that Arrow keeps for later."""
     global _stage
-    pa.default_memory_pool().release_unused()
     context = TaskContext.get()
     if context is not None and context.stageId() != _stage:
         _stage = context.stageId()
         for remembered in _made:
             remembered.cache_clear()
+        gc.collect()  # a vocabulary and its memory refer to each other
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(column: pa.Array) -> list[bytes]:
