@@ -17,6 +17,8 @@ from sinopse.llm.vocabulary import pieces
 from sinopse.session import work_dir
 
 WINDOW = 8
+#: Bands of so many languages are sent to all tasks: a few hundred bytes each.
+MOST_LANGUAGES = 10_000
 #: Random odd factors: equal windows of word numbers, and in practice no others, get equal sums.
 _FACTORS = np.random.default_rng(8).integers(0, 2**63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -123,7 +125,10 @@ def keep_readable(docs: DataFrame, model: bytes) -> DataFrame:
     path = work_dir(docs.sparkSession, "llm", "measured")
     rows.write.parquet(path)
     rows = docs.sparkSession.read.schema(rows.schema).parquet(path)
-    return judged(rows, fit_bands(rows)).filter("kept").select("document.*")
+    bands = kept(fit_bands(rows))
+    if bands.count() <= MOST_LANGUAGES:  # else the texts would be dealt by language, to a few tasks
+        bands = F.broadcast(bands)
+    return judged(rows, bands).filter("kept").select("document.*")
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
