@@ -24,6 +24,7 @@ from sinopse.plans import (
     loadlog_reports,
     merging,
     municipal,
+    peers,
     places,
     population,
     quality,
@@ -355,6 +356,11 @@ def municipal_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return municipal.municipal_spend_share(t.observations, t.series_catalog, t.municipalities)
 
 
+def compare_with_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return peers.compare_with_peers(t.observations, t.series_catalog, work_dir(spark, "compare_with_peers"))
+
+
 def spend_total_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return municipal.spend_total_by_region_year(t.observations, t.series_catalog, t.municipalities, t.territories)

@@ -1,6 +1,7 @@
 """Operators against brute-force Python versions on small invented rows."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from sinopse.operators.asof import asof_join
 from sinopse.operators.current import current_observations
 from sinopse.operators.fixed import attach_fixed, attach_global
 from sinopse.operators.forecast import backtest, ses_forecast
+from sinopse.operators.neighbours import nearest_points
 from sinopse.operators.ordering import dense_position
 from sinopse.plans.forecasts import backtest_forecasts, forecast_series
 from sinopse.plans.places import collate_place_names
@@ -211,3 +213,21 @@ def test_places_are_numbered_in_alphabetical_order(spark):
     found = [r.nome for r in sorted(collate_place_names(places).collect(), key=lambda r: r.posicao)]
     assert [n for n in found if n[0] in "AÁa"] == ["Abare", "Abaré", "Acre", "Açu", "agua boa", "Água Boa"]
     assert found[-1] == "Zé" and sorted(found) == sorted(names)
+
+
+@pytest.mark.parametrize("region_size", [1000, 5])
+def test_nearest_points_equal_brute_force(spark, region_size):
+    dice = random.Random(5)
+    places = {i: (float(dice.randrange(12)), dice.gauss(0, 1) if i % 3 else 0.0) for i in range(150)}  # ties and equal points
+    places |= {i: (4.0, 0.0) for i in range(200, 240)} | {300: (1e6, -1e6)}
+    points = spark.createDataFrame([(i, list(at), "x") for i, at in places.items()], "id long, place array<double>, other string")
+    found = {}
+    for row in nearest_points(points, 3, region_size).orderBy("distance", "other").collect():
+        found.setdefault(row.id, []).append(row.other)
+    assert found == {i: sorted(places.keys() - {i}, key=lambda j: (math.sqrt((at[0] - places[j][0]) ** 2 + (at[1] - places[j][1]) ** 2), j))[:3] for i, at in places.items()}
+
+
+def test_nearest_points_with_few_others(spark):
+    points = spark.createDataFrame([(1, [0.0]), (2, [3.0])], "id long, place array<double>")
+    assert sorted(map(tuple, nearest_points(points, 5).collect())) == [(1, 2, 3.0), (2, 1, 3.0)]
+    assert nearest_points(points.limit(1), 5).isEmpty() and nearest_points(points.limit(0), 5).isEmpty()

@@ -10,7 +10,7 @@ from compare import data_root, diff_rows
 from sinopse import jobs
 from sinopse.functions.text import python_name_key
 from sinopse.operators import current
-from sinopse.plans import correlations, history, kpi, loadlog_reports, municipal, places, population, quality, series, states, timelines
+from sinopse.plans import correlations, history, kpi, loadlog_reports, municipal, peers, places, population, quality, series, states, timelines
 
 TABLES = (
     "observations", "series_catalog", "territories", "municipalities",
@@ -57,6 +57,7 @@ CASES = {
     "fill_year_gaps": population.FILL_YEAR_GAPS_SQL,
     "municipal_heat_by_state": municipal.MUNICIPAL_HEAT_BY_STATE_SQL,
     "municipal_comparison_by_state": municipal.MUNICIPAL_COMPARISON_BY_STATE_SQL,
+    "compare_with_peers": peers.COMPARE_WITH_PEERS_SQL,
     "municipal_spend_share": municipal.MUNICIPAL_SPEND_SHARE_SQL,
     "spend_total_by_region_year": municipal.SPEND_TOTAL_BY_REGION_YEAR_SQL,
     "value_history": history.VALUE_HISTORY_SQL,
