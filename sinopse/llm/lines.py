@@ -8,11 +8,16 @@ only lines that share a half with another give out variants.
 
 A long line may differ in more words, one for about every eighteen. Its variants with all
 of them left out are too many to list. But however they fall, a run of at least
-seventeen words is left between them, so a long line gives out variants that are reduced to
-short runs, chosen by their hash so that any seventeen words hold one that both lines chose.
+seventeen words is left between them, so a long line gives out short runs, chosen by their
+hash so that any seventeen words hold one that both lines chose. Lines without a run in
+common with another have no partner.
 
-The earliest line of those within reach stays. Each key's lines are compared with the
-earliest that has the key."""
+The others can share a common phrase with very many lines. So each gives out its rarest
+words and runs, up to where the allowed edits can't reach them all. Whichever of two lines
+within reach stops at the more common one, the other has all that is left of it up to there:
+they have one in common, and it is a rare one if they have any.
+
+The earliest line of those within reach stays."""
 
 from __future__ import annotations
 
@@ -36,6 +41,9 @@ LEAST_WORDS_EDITED = 10
 RUN, STRETCH = 6, 17
 #: Lines from here on may have two words edited or more.
 LONG = 2 * (STRETCH + 1) + STRETCH
+#: How common words and runs are is told from about so many lines. It only decides which are
+#: compared by first; no line is left out for it.
+TOLD_FROM = 50_000
 #: Texts are taken apart in pieces of about so many bytes.
 PIECE = 2_000_000
 _EDGES = b".,;:!?\"'()[]{}<>*#-_"
@@ -134,6 +142,21 @@ class Lines:
                 start = self.start[lines] + (0 if head else self.size[lines] - n)
                 yield lines, _mixed(sums[start + n] - sums[start] + (2 * n + head).astype(np.uint64) * _BASE, 0xD6E8FEB86659FD93), head
 
+    def all_runs(self, words: np.ndarray) -> np.ndarray:
+        """A hash of the run of words that begins at each of ``words``."""
+        padded = np.concatenate((words, np.zeros(STRETCH, np.uint64)))
+        shifts = np.arange(RUN, dtype=np.uint64) * _BASE
+        return sum((_mixed(padded[i : i + len(words)] + shift, 0xBF58476D1CE4E5B9) for i, shift in enumerate(shifts)), np.zeros(len(words), np.uint64)) | np.uint64(1)
+
+    def signatures(self) -> np.ndarray:
+        """256 bits for each line: a word turns one of them over, so an edit changes two at most."""
+        bits = np.uint64(1) << (self.words >> np.uint64(8) & np.uint64(63))
+        part, some = self.words & np.uint64(3), np.flatnonzero(self.size)
+        out = np.zeros((4, len(self.size)), np.uint64)
+        for i in range(4 if len(some) else 0):
+            out[i, some] = np.bitwise_xor.reduceat(np.where(part == i, bits, np.uint64(0)), self.start[some])
+        return out
+
     def runs(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(lines, keys) of the runs that ``some`` lines give out: those with the smallest
         hash in a stretch."""
@@ -141,9 +164,7 @@ class Lines:
         chosen[some] = True
         inside = np.repeat(chosen, self.size)
         words, left, line = self.words[inside], self.left[inside], np.repeat(np.arange(len(self.size)), self.size)[inside]
-        padded = np.concatenate((words, np.zeros(STRETCH, np.uint64)))
-        shifts = np.arange(RUN, dtype=np.uint64) * _BASE
-        run = sum((_mixed(padded[i : i + len(words)] + shift, 0xBF58476D1CE4E5B9) for i, shift in enumerate(shifts)), np.zeros(len(words), np.uint64)) | np.uint64(1)
+        run = self.all_runs(words)
         wide, lowest = STRETCH - RUN + 1, run.copy()
         for i in range(1, wide):  # smallest run that begins in the stretch from here on
             np.minimum(lowest[:-i], run[i:], out=lowest[:-i])
@@ -157,11 +178,11 @@ class Lines:
         return line[found[new]], run[found[new]]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows in pieces of bounded size; a longer text is a piece of its own."""
     for batch in batches:
         forget_earlier_stages()
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(ends // PIECE)) + 1).tolist(), len(ends)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
 
@@ -200,19 +221,19 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _wanted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of the lines that are asked for by number and hash."""
-    names = ["doc_id", "place", "line", "head", "tail", "words"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.binary()]
+    names = ["doc_id", "place", "line", "head", "tail", "long", "words"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.bool_(), pa.binary()]
     for batch in _pieces(batches):
         rows, marks = [], []
         for doc_id, place, text, wanted in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "place")), texts_of(batch.column("text")), batch.column("wanted").to_pylist()):
             own = text.split(b"\n")
             for want in wanted:
                 if want["line"] < len(own):
-                    rows.append((doc_id, place, want["line"], want["head"], want["tail"], own[want["line"]]))
+                    rows.append((doc_id, place, want["line"], want["head"], want["tail"], want["long"], own[want["line"]]))
                     marks.append(want["mark"])
         found = Lines(pa.array([row[-1] for row in rows], pa.binary()).cast(pa.string())).hashes().view(np.int64).tolist()
         rows = [(*row[:-1], b" ".join(line_words(row[-1]))) for row, mark, own in zip(rows, marks, found) if mark == own]  # else another row has the same id
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, types)], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 7, types)], names=names)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +259,70 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roles += [np.full(len(x), role, np.int8) for role, x in enumerate(some)]
             index.append(np.full(sum(map(len, some)), at))
         take = pa.array(np.concatenate([np.empty(0, np.int64), *index]).astype(np.int64))
-        columns = [batch.column(name).take(take) for name in ("doc_id", "place", "line")]
+        columns = [batch.column(name).take(take) for name in ("doc_id", "place", "line", "number")]
         columns += [pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)), pa.array(np.concatenate([np.empty(0, np.int8), *roles]))]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "line", "key", "role"])
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "line", "number", "key", "role"])
+
+
+def _words_and_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and run of the lines occurs, if more than once in a piece."""
+    for batch in _pieces(batches, "words"):
+        lines = Lines(batch.column("words").cast(pa.string()))
+        found, n = np.unique(np.concatenate((lines.words, lines.all_runs(lines.words)[lines.left >= RUN])), return_counts=True)
+        yield _batch(key=found[n > 1], n=n[n > 1])
+
+
+def rarest(ranks: np.ndarray, most: int) -> np.ndarray:
+    """The lowest of a line's ``ranks``, up to where ``most`` edits can't reach them all.
+
+    ``ranks`` has those of all words, then those of all runs. An edit reaches whatever lies
+    across one word, so it takes one more than ``most`` that lie side by side."""
+    words = (len(ranks) + RUN - 1) // 2
+    order = np.argsort(ranks)
+    taken, left = 0, most + 1
+    for at, i in enumerate(order.tolist()):
+        spot = 1 << i if i < words else (1 << RUN) - 1 << i - words
+        if not taken & spot:
+            taken |= spot
+            left -= 1
+            if not left:
+                break
+    return np.unique(ranks[order[: at + 1]])
+
+
+def _told(lines: DataFrame) -> DataFrame:
+    """``lines`` with what they are compared by: keys (their rarest words and runs), size, most
+    (edits allowed) and their signature, but without the words."""
+    step = max(1, lines.count() // TOLD_FROM)
+    common = lines.filter(F.pmod(F.xxhash64("doc_id", "line"), F.lit(step)) == 0).select("words").mapInArrow(_words_and_runs, "key long, n long")
+    common = common.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 2").toArrow()
+    known, times = np.append(common["key"].to_numpy().view(np.uint64), np.uint64(0)), np.append(common["n"].to_numpy(), 0)
+    order = np.argsort(known)
+    known, times = known[order], np.minimum(times[order], (1 << 15) - 1).astype(np.uint64)
+
+    def ranks(hashes: np.ndarray) -> np.ndarray:  # rare before common, then by hash
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        return np.where(known[at] == hashes, times[at], np.uint64(0)) << np.uint64(48) | hashes >> np.uint64(16)
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches, "words"):
+            lines = Lines(batch.column("words").cast(pa.string()))
+            words, runs = ranks(lines.words), ranks(lines.all_runs(lines.words))
+            most = [edits_allowed(n) for n in lines.size.tolist()]
+            keys = [rarest(np.concatenate((words[a : a + n], runs[a : a + n - RUN + 1])), k) for a, n, k in zip(lines.start.tolist(), lines.size.tolist(), most)]
+            keys = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64))
+            columns = {name: batch.column(name) for name in ("doc_id", "place", "line", "number")}
+            yield _batch(**columns, size=lines.size.astype(np.int32), most=np.array(most, np.int32), **{f"bits{i}": bits for i, bits in enumerate(lines.signatures())}, keys=keys)
+
+    return lines.mapInArrow(told, "doc_id long, place long, line int, number long, size int, most int, bits0 long, bits1 long, bits2 long, bits3 long, keys array<long>")
+
+
+def _within_reach(one: str, other: str) -> Column:
+    """Whether ``other`` is earlier than ``one`` and their signatures allow that they are near."""
+    differ = sum((F.bit_count(F.col(f"{one}.bits{i}").bitwiseXOR(F.col(f"{other}.bits{i}"))) for i in range(4)), F.lit(0))
+    earlier = F.struct(*(f"{other}.{k}" for k in ("doc_id", "place", "line"))) < F.struct(*(f"{one}.{k}" for k in ("doc_id", "place", "line")))
+    # A word put in or left out changes one bit, so lines of different sizes have fewer to change.
+    return earlier & (differ <= 2 * F.least(f"{one}.most", f"{other}.most") - F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")))
 
 
 def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
@@ -268,8 +350,11 @@ def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
 
 @F.arrow_udf(BooleanType())
 def _close(a: pa.Array, b: pa.Array) -> pa.Array:
-    pairs = ((x.split(b" "), y.split(b" ")) for x, y in zip(texts_of(a), texts_of(b)))
-    return pa.array([within_edits(x, y, edits_allowed(min(len(x), len(y)))) for x, y in pairs], pa.bool_())
+    def close(x: list[bytes], y: list[bytes]) -> bool:
+        most = edits_allowed(min(len(x), len(y)))
+        return len(set(x).difference(y)) <= most and within_edits(x, y, most)
+
+    return pa.array([close(x.split(b" "), y.split(b" ")) for x, y in zip(texts_of(a), texts_of(b))], pa.bool_())
 
 
 def _among(rows: DataFrame, number: str) -> Column:
@@ -290,28 +375,39 @@ def _among(rows: DataFrame, number: str) -> Column:
     return test(number)
 
 
-def _near_lines(docs: DataFrame, shared: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, shared: DataFrame, repeated: DataFrame) -> DataFrame:
     """doc_id, place and line of lines that have an earlier line within the edits allowed.
 
-    ``shared`` has the parts that different lines have in common."""
-    shared = written(shared.groupBy("doc_id", "line", "mark").agg(
-        F.bool_or(F.col("kind") == 1).alias("head"), F.bool_or(F.col("kind") == 0).alias("tail"),
-        F.collect_set(F.when(F.col("kind") == 2, F.struct("earliest.doc_id", "earliest.line"))).alias("earliest")))
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("line", "mark", "head", "tail")).alias("wanted"))
+    ``shared`` has the parts that different lines have in common, and ``repeated`` the lines
+    that equal an earlier one: whatever is near them is near that one too."""
+    shared = written(shared.groupBy("doc_id", "line", "mark").agg(*(F.bool_or(F.col("kind") == kind).alias(name) for kind, name in ((1, "head"), (0, "tail"), (2, "long")))))
+    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("line", "mark", "head", "tail", "long")).alias("wanted"))
     texts = docs.filter(_among(shared, "doc_id")).join(wanted, "doc_id")
-    words = written(texts.mapInArrow(_wanted_words, "doc_id long, place long, line int, head boolean, tail boolean, words binary"))
+    words = texts.mapInArrow(_wanted_words, "doc_id long, place long, line int, head boolean, tail boolean, long boolean, words binary")
+    words = written(words.withColumn("number", F.monotonically_increasing_id()))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        one, other = words.select("number", "words"), words.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
+        return pairs.join(one, "number").join(other, "other").select("number", _close("words", "other_words").alias("close"))
 
-    at = F.struct("doc_id", "place", "line")
-    variants = words.filter("head or tail").mapInArrow(_variants, "doc_id long, place long, line int, key long, role byte")
+    at = F.struct("doc_id", "place", "line", "number")
+    variants = words.filter("head or tail").mapInArrow(_variants, "doc_id long, place long, line int, number long, key long, role byte")
     earliest = variants.groupBy("key").agg(F.min(F.when(F.col("role") == 0, at)).alias("whole"), F.min(F.when(F.col("role") > 0, at)).alias("part"), F.count("*").alias("n")).filter("n > 1")
     partner = F.when(F.col("role") == 1, F.col("whole")).otherwise(F.col("part"))
-    pairs = variants.join(earliest, "key").select(at.alias("at"), partner.alias("other")).filter("other < at")
-    numbered = words.select(F.struct("doc_id", "line").alias("spot"), at.alias("other"))
-    long = shared.select("doc_id", "line", F.explode("earliest").alias("spot")).filter("spot < struct(doc_id, line)")
-    long = long.join(words.select("doc_id", "line", "place"), ["doc_id", "line"]).join(numbered, "spot").select(at.alias("at"), "other")
-    one = words.select(at.alias("at"), "words")
-    other = words.select(at.alias("other"), F.col("words").alias("other_words"))
-    return pairs.union(long).distinct().join(one, "at").join(other, "other").filter(_close("words", "other_words")).select("at.*").distinct()
+    pairs = variants.join(earliest, "key").withColumn("other", partner).filter("struct(other.doc_id, other.place, other.line) < struct(doc_id, place, line)")
+    short = compared(pairs.select("number", "other.number").toDF("number", "other").distinct()).filter("close")
+
+    # Most long lines that have a partner are near the earliest with one of their keys; only the rest are compared with all.
+    long = _told(words.filter("long")).join(repeated, ["doc_id", "place", "line"], "left_anti")
+    line, key = F.struct(*(c for c in long.columns if c != "keys")), Window.partitionBy("key")
+    keys = long.select(F.explode("keys").alias("key"), line.alias("one")).withColumns({"first": F.min("one").over(key), "n": F.count("*").over(key)})
+    keys = written(keys.filter("n > 1"))
+    first = kept(compared(keys.filter(_within_reach("one", "first")).select("one.number", F.col("first.number").alias("other")).distinct()).filter("close").select("number").distinct())
+    rest = keys.filter("n > 2").withColumn("number", F.col("one.number")).join(first, "number", "left_anti")
+    pairs = rest.join(keys.select("key", F.col("one").alias("other")), "key").filter(_within_reach("one", "other") & (F.col("other.number") != F.col("first.number")))
+    others = compared(pairs.select("number", F.col("other.number").alias("other")).distinct()).filter("close").select("number")
+    near = short.select("number").union(first).union(others).distinct()
+    return words.join(near, "number", "left_semi").select("doc_id", "place", "line")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -324,8 +420,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     parts = docs.mapInArrow(_parts, "key long, kind byte, mark long, doc_id long, place long, line int")
     parts = parts.withColumns({"earliest": F.min(at).over(key), "low": F.min("mark").over(key), "high": F.max("mark").over(key)})
     whole, alike = F.col("kind") >= 3, F.col("low") == F.col("high")  # a whole line's mark is a second hash: both must be equal
-    parts = written(parts.filter(F.when(whole, (F.col("kind") == 4) | alike & (F.col("earliest") < at)).otherwise(~alike)).drop("low", "high"))
-    found = parts.filter(whole).select("doc_id", "place", "line").union(_near_lines(docs, parts.filter(~whole)))
+    parts = written(parts.filter(F.when(whole, (F.col("kind") == 4) | alike & (F.col("earliest") < at)).otherwise(~alike)).drop("low", "high", "earliest"))
+    equal = parts.filter(whole).select("doc_id", "place", "line")
+    found = equal.union(_near_lines(docs, parts.filter(~whole), equal))
     return found.groupBy("doc_id", "place").agg(F.collect_set("line").alias("repeated"))
 
 

@@ -63,6 +63,17 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert found == expected and 20 < sum(not text for text in expected.values()) < len(rows) - 12
 
 
+def test_long_lines_near_a_later_one_with_the_same_phrase(spark):
+    """Made-up lines that share a long phrase with an earlier, different line, and are near each other only."""
+    rng = random.Random(4)
+    words = [[f"{rng.randrange(10**6)}" for _ in range(n)] for n in (40, *[45] * 12)]
+    stock = [words[0] + own for own in words[1:]]
+    rows = [(i, _edited(rng, rng.choice(stock), rng.choice((1, 2, 4)))) for i in range(80)] + [(80 + i, " ".join(["to", "be"] * n)) for i, n in enumerate((30, 31, 40, 41, 60))]
+    expected = _expected(rows)
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected and 20 < sum(not text for text in expected.values()) < 75
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_edit_distance_is_exact(seed):
     rng = random.Random(seed)
