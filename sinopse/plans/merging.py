@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.functions import strip_accents
-from sinopse.operators.current import KEY
+from sinopse.operators.current import CURRENT_COLUMNS, KEY
 from sinopse.session import materialize
-from sinopse.sources.current_table import merge_into_current, read_current_table
+from sinopse.sources.current_table import merge_current_rows, read_current_table
 from sinopse.sources.exports import current_wide_lines, parse_headers, tidy_wide_rows
 from sinopse.sources.tables_io import replace_table
 
@@ -43,15 +43,20 @@ def export_values(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(series.select("caminho", "recebido_em", "serie_id"), "caminho")
 
 
-def as_history(exported: DataFrame) -> DataFrame:
-    """Export values of a known series in the columns of the loaded history.
+def current_exports(exported: DataFrame) -> DataFrame:
+    """Export values of a known series as current rows, one per key.
 
     Of values for one key the latest delivery's counts, then the one with the greatest
     path and line. They have no record id, and share one above all others, so an export
     wins over a load of the same time."""
     row = F.struct("tabela", "sigla", "local", "valor", F.col("data_carga").cast("string").alias("data_carga"), F.col("recebido_em").alias("carregado_em"))
     last = exported.where("serie_id IS NOT NULL").groupBy(*KEY).agg(F.max_by(row, F.struct("recebido_em", "caminho", "linha")).alias("row"))
-    return last.select(F.lit(EXPORT_ID).alias("obs_id"), *KEY, "row.*").withColumn("ano", F.col("ano").cast("string"))
+    return last.select(F.lit(EXPORT_ID).alias("obs_id"), *KEY, "row.*").select(*CURRENT_COLUMNS)
+
+
+def as_history(exported: DataFrame) -> DataFrame:
+    """:func:`current_exports` in the columns of the loaded history, where years are text."""
+    return current_exports(exported).withColumn("ano", F.col("ano").cast("string"))
 
 
 def merge_exports_into_series(lines: DataFrame, catalog: DataFrame, current_path: str, unmatched_path: str) -> DataFrame:
@@ -63,6 +68,7 @@ def merge_exports_into_series(lines: DataFrame, catalog: DataFrame, current_path
     series go to a table at ``unmatched_path``."""
     exported = materialize(export_values(lines, catalog))
     replace_table(exported.where("serie_id IS NULL").drop("serie_id"), unmatched_path)
-    merge_into_current(as_history(exported), current_path)
+    merge_current_rows(current_exports(exported), current_path)
     origin = F.when(F.col("obs_id") == EXPORT_ID, EXPORT).otherwise(HISTORY).alias("origem")
-    return read_current_table(lines.sparkSession, current_path).select(*KEY, "valor", "carregado_em", origin)
+    current = read_current_table(lines.sparkSession, current_path, ("obs_id", "valor", "carregado_em"))
+    return current.select(*KEY, "valor", "carregado_em", origin)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ CURRENT_SCHEMA = (
 )
 #: So many parts of one size class are merged. A class reaches to so many times its smallest size.
 SAME_SIZE = 8
+#: Keys of so many rows are few enough to be sent to every task.
+FEW = 300_000
 #: In the list a part has its number of rows, and this number once another part contains it.
 _MERGED = 1 << 62
 
@@ -46,19 +49,25 @@ def _read(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     return rows.where(F.col("parte").isin(names)).select(*CURRENT_COLUMNS)
 
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
+def read_current_table(spark: SparkSession, path: str, payload: Iterable[str] | None = None) -> DataFrame:
     """The current rows, one per series, place and year.
 
     Keys of the largest part that no other part has come straight from it; only the
-    others are merged. So a few new rows don't cause the whole table to be shuffled."""
-    names = [name for name, _ in _parts(spark, path)]
+    others are merged. So a few new rows don't cause the whole table to be shuffled. If
+    the other parts have many rows, all are merged at once, which shuffles each row once.
+    ``payload`` names the columns to carry besides the key (default: all)."""
+    parts = _parts(spark, path)
+    names = [name for name, _ in parts]
+    columns = CURRENT_COLUMNS if payload is None else (*KEY, *payload)
     if len(names) < 2:
-        return _read(spark, path, names)
+        return _read(spark, path, names).select(*columns)
+    if sum(size for _, size in parts[1:]) > FEW:
+        return pick_current(_read(spark, path, names), payload)
     largest, others = _read(spark, path, names[:1]), _read(spark, path, names[1:])
     touched = others.select(*KEY).distinct()
     same = [largest[key].eqNullSafe(touched[key]) for key in KEY]
-    merged = pick_current(largest.join(touched, same, "left_semi").unionByName(others))
-    return largest.join(touched, same, "left_anti").unionByName(merged)
+    merged = pick_current(largest.join(touched, same, "left_semi").unionByName(others), payload)
+    return largest.join(touched, same, "left_anti").select(*columns).unionByName(merged)
 
 
 def _write(rows: DataFrame, path: str, replaced: list[str]) -> None:
@@ -74,8 +83,13 @@ def _write(rows: DataFrame, path: str, replaced: list[str]) -> None:
 def merge_into_current(history: DataFrame, path: str) -> None:
     """Upsert history rows into the current table at ``path``: insert new
     keys, replace keys whose winner changes, keep everything else."""
-    spark = history.sparkSession
-    _write(current_observations(history), path, [])
+    merge_current_rows(current_observations(history), path)
+
+
+def merge_current_rows(rows: DataFrame, path: str) -> None:
+    """As :func:`merge_into_current`, for rows that have one winner per key already."""
+    spark = rows.sparkSession
+    _write(rows, path, [])
     classes = defaultdict(list)
     for name, size in _parts(spark, path):
         classes[int(math.log(size + 1, SAME_SIZE))].append(name)

@@ -6,7 +6,7 @@ import random
 from pathlib import Path
 
 from sinopse.operators.current import current_observations
-from sinopse.sources import ledger
+from sinopse.sources import current_table, ledger
 from sinopse.sources.current_table import merge_into_current, read_current_table
 from sinopse.sources.tables_io import TIDY_SCHEMA, read_tidy_tables, replace_tables
 
@@ -61,3 +61,19 @@ def test_small_batches_leave_large_parts_alone(spark, scratch):
     assert sorted(map(str, found.collect())) == sorted(map(str, every.collect()))
     merge_into_current(spark.createDataFrame(batches[0], HISTORY), scratch)
     assert sorted(map(str, read_current_table(spark, scratch).collect())) == sorted(map(str, every.collect()))
+
+
+def test_many_new_rows_are_read_with_one_shuffle(spark, scratch, monkeypatch):
+    rng = random.Random(5)
+    batches = [_history(rng, n) for n in (300, 60, 50)]
+    for batch in batches:
+        merge_into_current(spark.createDataFrame(batch, HISTORY), scratch)
+    few = sorted(map(str, read_current_table(spark, scratch, ("valor", "obs_id")).collect()))
+    monkeypatch.setattr(current_table, "FEW", 10)
+    every = current_observations(spark.createDataFrame([row for batch in batches for row in batch], HISTORY))
+    found = read_current_table(spark, scratch)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan parquet") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, every.collect()))
+    some = read_current_table(spark, scratch, ("valor", "obs_id"))
+    assert some.columns == ["serie_id", "codigo", "ano", "valor", "obs_id"]
+    assert sorted(map(str, some.collect())) == few == sorted(map(str, every.select(some.columns).collect()))
