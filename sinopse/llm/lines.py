@@ -84,7 +84,7 @@ def _word_places(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.append(new[1:], True)] if len(end) else end
 
 
-def _word_hashes(letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def word_hashes(letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each word, from eight of its bytes at a time."""
     size = end - start
     hashes = size.astype(np.uint64) * _BASE
@@ -112,7 +112,7 @@ class Lines:
         self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         start, end = _word_places(letters)
-        self.words = _word_hashes(letters, start, end)
+        self.words = word_hashes(letters, start, end)
         line = np.searchsorted(breaks, start)
         self.size = np.bincount(line, minlength=len(self.text))
         self.start = np.cumsum(self.size) - self.size

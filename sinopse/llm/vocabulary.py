@@ -14,10 +14,14 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 
+from sinopse.llm.lines import word_hashes
 from sinopse.llm.texts import once_per_stage
 
 MOST_WORDS = 150_000
+#: Parts of words in arrays take a fifth of the room.
+MOST_PARTS = 400_000
 SPACE_MARK = "▁".encode()
 _INNER_SPACE = re.compile(rb"(?<=[^ ]) (?=[^ ])")
 
@@ -27,6 +31,9 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SIGNS = np.arange(256, dtype="<u4")
 _SIGNS[[byte for byte in range(256) if byte not in _VISIBLE]] = np.arange(256, 512 - len(_VISIBLE))
 _SIGNS[32] = 32
+#: For each character of Latin-1: its lower case; and whether it is white space (0), a letter (1), a number (2) or another (3).
+_LATIN_LOWER = np.array([ord(chr(code).lower()) for code in range(256)], np.uint8)
+_LATIN_KINDS = np.array([0 if code in b"\t\n\v\f\r \x85\xa0" else {"L": 1, "N": 2}.get(unicodedata.category(chr(code))[0], 3) for code in range(256)], np.uint8)
 
 
 class WordMemory:
@@ -85,13 +92,77 @@ class PieceVocabulary:
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in split]
 
 
+def stretches(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stretches of ``values`` in a row: for each, where it begins and its size."""
+    ends = np.cumsum(size)
+    return values[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+class PartMemory:
+    """Ids of the parts met lately, by the parts' hashes, in arrays.
+
+    ``learn`` gives the ids of new parts. Once many parts have been met, the others are
+    let go, as in :class:`WordMemory`."""
+
+    def __init__(self, learn: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> None:
+        self.learn = learn
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.first, self.size, self.met = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def _keep(self, some: np.ndarray) -> None:
+        self.hashes, self.first, self.size, self.met = (x[some] for x in (self.hashes, self.first, self.size, self.met))
+
+    def places(self, hashes: np.ndarray, letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each part begin, and how many it has. The parts are
+        different ones, each from ``start`` to ``end`` in ``letters``."""
+        if np.count_nonzero(self.met) > MOST_PARTS:
+            self._keep(self.met)
+            self.ids = stretches(self.ids, self.first, self.size)
+            self.first, self.met = np.cumsum(self.size) - self.size, np.zeros(len(self.size), bool)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if new.any():
+            ids, size = self.learn(letters, start[new], end[new])
+            self.first = np.append(self.first, len(self.ids) + np.cumsum(size) - size)
+            self.hashes, self.ids, self.size = np.append(self.hashes, hashes[new]), np.append(self.ids, ids), np.append(self.size, size)
+            self.met = np.append(self.met, np.ones(len(size), bool))
+            self._keep(np.argsort(self.hashes))
+            at = np.searchsorted(self.hashes, hashes)
+        self.met[at] = True
+        return self.first[at], self.size[at]
+
+
+#: The pattern that :func:`latin_parts` splits by.
+_LATIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def latin_parts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each part of lower-case Latin-1 text starts and ends: a run of letters, one
+    digit, a run of other marks, or an English ending such as 's. The text ends in a newline."""
+    kinds = _LATIN_KINDS[letters]
+    start = np.flatnonzero((np.diff(kinds, prepend=0) != 0) | (kinds == 2))
+    end = np.append(start[1:], len(letters))[: len(start)]
+    mark = np.flatnonzero((letters[start] == ord("'")) & (end - start == 1))
+    mark = mark[kinds[end[mark]] == 1]  # a letter follows, so a run of letters is the next part
+    one, two = letters[start[mark] + 1], letters[start[mark] + 2]
+    short = np.isin(one, np.frombuffer(b"stmd", np.uint8))
+    long = (two == ord("e")) & ((one == ord("r")) | (one == ord("v"))) | (one == ord("l")) & (two == ord("l"))
+    size = np.where(short, 2, np.where(long, 3, 1))
+    end[mark] = start[mark + 1] = start[mark] + size
+    some = (kinds[start] != 0) & (start < end)
+    return start[some], end[some]
+
+
 class WordVocabulary:
     """A tokenizers JSON file of byte-level BPE with word ends: it lowers case, drops
     white space and splits words by a pattern.
 
     The merge rules are a small part of the library's work on a text. So words of
     Latin letters are lowered and split here, and each different part goes through
-    the merge rules once. Other words go through the library as a whole."""
+    the merge rules once. Other words go through the library as a whole.
+
+    Texts in Latin-1, where a character is one byte, are split many at once in arrays."""
 
     def __init__(self, definition: bytes) -> None:
         import tokenizers
@@ -119,12 +190,56 @@ class WordVocabulary:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in kinds["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.memory = WordMemory(self._learn)
+        self.added = [token["content"].encode() for token in kinds["added_tokens"]]
+        self.parts = PartMemory(self._learn_latin)
+        self.arrays = _LATIN_PATTERN == kinds["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers."""
-        split = [self._split(text) for text in texts]
+        latin = [self._latin(text) for text in texts]
+        split = [self._split(text) for text, own in zip(texts, latin) if own is None]
         known = self.memory.holding(set().union(*split))
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype="<u4") for parts in split]
+        others = (np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype="<u4") for parts in split)
+        arrays = iter(self._encode_latin([own for own in latin if own is not None]))
+        return [next(others if own is None else arrays) for own in latin]
+
+    def _latin(self, text: bytes) -> bytes | None:
+        """A text in Latin-1, if it can be written so and holds none of the added tokens."""
+        if not self.arrays or any(token in text for token in self.added):
+            return None
+        try:
+            return text if text.isascii() else text.decode().encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+
+    def _encode_latin(self, texts: list[bytes]) -> list[np.ndarray]:
+        letters = _LATIN_LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
+        start, end = latin_parts(letters)
+        found = pa.array(word_hashes(letters, start, end)).dictionary_encode()
+        part, example = found.indices.to_numpy(), np.empty(len(found.dictionary), np.int64)
+        example[part] = np.arange(len(part))
+        first, size = self.parts.places(found.dictionary.to_numpy(), letters, start[example], end[example])
+        size = size[part]
+        ids = stretches(self.parts.ids, first[part], size)
+        ends = np.append(0, np.cumsum(size))
+        cuts = ends[np.searchsorted(start, np.cumsum([0, *(len(text) + 1 for text in texts)]))].tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn_latin(self, letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts of ``letters`` in a row, and how many each has."""
+        found = []
+        for some in range(0, len(start), 1000):
+            size = end[some : some + 1000] - start[some : some + 1000] + 1
+            text = stretches(letters, start[some : some + 1000], size)
+            text[np.cumsum(size) - 1] = 32
+            found.append(self._merged(text.tobytes().decode("latin-1")))
+        ids = np.concatenate(found)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)  # one word end for each part
+
+    def _merged(self, parts: str) -> np.ndarray:
+        """Ids of parts with spaces between them."""
+        spelled = _SIGNS[np.frombuffer(parts.encode(), dtype=np.uint8)].tobytes().decode("utf-32-le")
+        return np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _split(self, text: bytes) -> list[str]:
         """A text's parts in order; a space marks a word that the library takes whole."""
@@ -147,8 +262,7 @@ class WordVocabulary:
         rest = [part for part in parts if part[0] != " "]
         for start in range(0, len(rest), 1000):
             some = rest[start : start + 1000]
-            spelled = _SIGNS[np.frombuffer(" ".join(some).encode(), dtype=np.uint8)].tobytes().decode("utf-32-le")
-            ids = np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids = self._merged(" ".join(some))
             edges = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]  # one word end for each part
             yield from zip(some, map(ids.tobytes().__getitem__, map(slice, edges, edges[1:])))
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 import numpy as np
 import tokenizers
 
+from sinopse.llm import vocabulary
 from sinopse.llm.packing import pack, pack_shard
 
 
@@ -32,6 +33,20 @@ def test_ids_are_those_of_the_library(documents, odd_texts, word_definition):
     assert pack(odd_texts.limit(0), word_definition).collect() == []
 
 
+def test_ids_of_odd_texts_are_those_of_the_library(word_definition, monkeypatch):
+    """Made-up scraps in any order, with a memory that is soon full."""
+    monkeypatch.setattr(vocabulary, "MOST_PARTS", 20)
+    latin = [chr(code) for code in range(1, 256)] + ["'s", "'re", "'ve", "'ll", "'street", "'l", "'r", "'", "''d", "don't", "I'M", "12", "x" * 70, "word", "ação", " ", " ", "\n", "<|", "\r\n"]
+    library, own = tokenizers.Tokenizer.from_buffer(word_definition), vocabulary.WordVocabulary(word_definition)
+    rng = np.random.default_rng(6)
+    for scraps in (latin, [*latin, "“", "日本", "<|endoftext|>", "e\u0301"]):
+        for _ in range(20):
+            texts = ["", *("".join(rng.choice(scraps, rng.integers(0, 40))) for _ in range(50)), "'", "a'", "'s", ""]
+            expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+            assert [ids.tolist() for ids in own.encode([text.encode() for text in texts])] == expected
+    assert own.encode([]) == [] and len(own.parts.hashes) < 400
+
+
 def test_related_documents_share_windows():
     """Made-up documents on ten topics, each with words of its own."""
     rng = np.random.default_rng(0)
