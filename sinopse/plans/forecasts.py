backtest_forecasts: merge and gather each series in one shuffle

Symptom: the backtest shuffled 190 MB for 84 MB of input, more than twice what it read.
Evidence: the history was shuffled by series, place and year to find current values (119 MB), then again by series and place to gather each series (71 MB).
Fix: shuffle the history by series and place only, so both steps share it. A count made first keeps the old two steps if one series and place has over 200,000 loaded rows, so no task gets them all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1538 s, shuffle 2.00 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.76 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 8199 -> 7917 s, shuffle 11.85 -> 7.10 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 4.58 GB, longest task 85 -> 49 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 1390 -> 1487 s, shuffle 1.68 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.75 GB, longest task 103 -> 88 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,6 +9,8 @@ from sinopse.operators.current import current_observations
 from sinopse.operators.forecast import backtest, ses_forecast
 
 _SERIES = ("serie_id", "codigo")
+#: Loaded rows of one series and place that one task merges with little memory.
+LONG_HISTORY = 200_000
 
 
 def forecast_series(obs: DataFrame, horizon: int = 3) -> DataFrame:
@@ -18,6 +20,16 @@ def forecast_series(obs: DataFrame, horizon: int = 3) -> DataFrame:
     return ses_forecast(current_observations(obs, payload=("valor",)), _SERIES, "ano", "valor", horizon)
 
 
+def _values_by_series(obs: DataFrame) -> DataFrame:
+    """Current values, partitioned by series and place where the history allows it.
+
+    Merging and gathering a series then share one shuffle. It moves all revisions, so if
+    some series and place has very many, they are merged before they are moved instead,
+    which takes a shuffle by year first but leaves no task with all of them."""
+    longest = obs.groupBy(*_SERIES).count().agg(F.max("count")).first()[0] or 0
+    return current_observations(obs, cluster_by=_SERIES if longest <= LONG_HISTORY else None, payload=("valor",))
+
+
 def backtest_forecasts(obs: DataFrame) -> DataFrame:
     """Per series and years ahead (passo, 0 for the year left out): how far the forecasts
     of all its places and past years were from what came.
@@ -25,7 +37,7 @@ def backtest_forecasts(obs: DataFrame) -> DataFrame:
     erro_sem_mudanca is the error of simply repeating the last value used, so forecasts
     are worth having where erro_medio is below it. cobertura is the share of values
     that lay within the band, which should be near 95%."""
-    found = backtest(current_observations(obs, payload=("valor",)), _SERIES, "ano", "valor")
+    found = backtest(_values_by_series(obs), _SERIES, "ano", "valor")
     return found.groupBy("serie_id", "passo").agg(
         F.count("*").alias("comparacoes"),
         F.avg(F.abs(F.col("valor") - F.col("previsao"))).alias("erro_medio"),

@@ -14,6 +14,7 @@ from sinopse.operators.fixed import attach_fixed, attach_global
 from sinopse.operators.forecast import backtest, ses_forecast
 from sinopse.operators.neighbours import nearest_points
 from sinopse.operators.ordering import dense_position
+from sinopse.plans import forecasts
 from sinopse.plans.forecasts import backtest_forecasts, forecast_series
 from sinopse.plans.places import collate_place_names
 from sinopse.plans.population import interpolate_gaps
@@ -206,6 +207,27 @@ def test_forecasts_and_their_backtest_match_python(spark):
     assert backtest(obs.limit(0).withColumn("ano", F.lit(1)), ["codigo"], "ano", "valor").collect() == []
 
 
+def test_backtest_moves_the_history_once_unless_a_series_is_very_long(spark, monkeypatch):
+    """Invented series: a place without a code, unreadable years, a repeated record and a later missing value."""
+    rows = [obs_row(100 * c + y, 1, c or None, str(2000 + y), float(c + y * y % 7), T0) for c in range(3) for y in range(8)]
+    rows += [rows[3], obs_row(900, 1, 1, "2004", None, T0 + dt.timedelta(days=1)), obs_row(901, 1, 1, "?", 5.0, T0), obs_row(902, 1, None, "?", 6.0, T0)]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA)
+
+    def tested():
+        found = backtest_forecasts(obs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        return {(r.serie_id, r.passo): tuple(r)[2:] for r in found.collect()}, plan.count("Exchange hashpartitioning(")
+
+    once, shuffles = tested()
+    assert shuffles == 2  # of the history, and of the errors by series and years ahead
+    monkeypatch.setattr(forecasts, "LONG_HISTORY", 5)
+    merged_first, shuffles = tested()
+    assert shuffles == 3 and once.keys() == merged_first.keys() == {(1, passo) for passo in range(4)}
+    assert all(x == pytest.approx(merged_first[key]) for key, x in once.items())
+    assert once[1, 0][0] == 6 + 5 + 6
+    assert backtest_forecasts(obs.limit(0)).isEmpty()
+
+
 def test_places_are_numbered_in_alphabetical_order(spark):
     """Invented names: accents and case matter only between names that are otherwise equal."""
     names = ["Água Boa", "agua boa", "Zé", "Açu", "Acre", "Bom Jesus", "Bom-Jesus", "Abaré", "Abare", "b"]
