@@ -67,6 +67,20 @@ def test_validate_and_quarantine(spark):
     assert bad == [("bases/Tema Um/tb_dois.csv", 3, 2021, "RA", "1", "n/d")]
 
 
+def test_deliveries_are_checked_without_moving_their_lines(spark):
+    """Invented files with short, long, empty and missing lines, two headers, and none."""
+    header = "Sigla;Código;Estado;2019;2020;"
+    files = {("a/um.csv", D1): ["T", header, "XA;11;Um;1,5;2", "XA;11;Um;3", "", None, "XA;11;Um;;x;9", "XB;12;Um;7,5;8"], ("a/dois.csv", D1): ["T"], ("a/tres.csv", D1): ["T", None, "XA;11;Um;x"], ("a/quatro.csv", D1): ["T", header]}
+    lines = lines_df(spark, files).unionByName(spark.createDataFrame([(99, "a/quatro.csv", 2, header, D1)], LINES_SCHEMA))
+    split = exports.split_fields(lines)
+    report = exports.check_deliveries(split, exports.parse_headers(split))
+    assert {r.tabela: (r.linhas_dados, r.celulas, r.vazias, r.invalidas, r.colisao, r.resultado) for r in report.collect()} == {
+        "um": (6, 12, 6, 1, False, "Erro"), "dois": (0, 0, 0, 0, False, "Sucesso"), "tres": (1, 0, 0, 0, False, "Sucesso"), "quatro": (0, 0, 0, 0, False, "Sucesso")}
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (joined,) = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftOuter" in line]
+    assert ":- Aggregate" in joined  # counts of alike lines meet the headers
+
+
 def test_tidy_rows_and_outcomes(spark):
     rows, outcomes = exports.tidy_wide_rows(lines_df(spark), F.lit(dt.date(2024, 5, 1)))
     got = sorted((r.tabela, r.sigla, r.codigo, r.local, r.ano, r.valor) for r in rows.collect())
