merge_exports_into_series: merge and write the current table in one shuffle

Symptom: the query shuffled 709 MB for 92 MB of input.
Evidence: the history was shuffled by a hash of its key to find current values (216 MB), and the result again by series to be written in few files (182 MB). The exports took the same two steps (58 and 46 MB).
Fix: rows are partitioned by ranges of series, place and year before they are merged. Each series then already lies in few partitions, and is written from there. Choosing the ranges reads the rows once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1464 -> 1271 s, shuffle 7.66 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.43 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 5634 -> 5545 s, shuffle 46.72 -> 25.98 GB, spill 0.00 -> 0.30 GB, read 10.99 -> 14.51 GB, longest task 105 -> 117 s, peak JVM execution memory of a task 907 -> 940 MB; with hot keys, at 1 GB of input CPU 1245 -> 1256 s, shuffle 6.84 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.35 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -71,6 +71,7 @@ def current_observations(
     series: DataFrame | None = None,
     cluster_by: Iterable[str] | None = None,
     payload: Iterable[str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Merge the history into current rows (see the module docstring).
 
@@ -78,6 +79,8 @@ def current_observations(
     ``cluster_by`` hash-partitions the history on a prefix of the key before
     the merge, so a later grouping on that prefix (e.g. per series and place)
     reuses the same partitioning instead of shuffling again.
+    ``in_order`` partitions the history by ranges of the key before the merge, so
+    the current rows of a series come out together (see :func:`in_key_order`).
     ``payload`` names the columns to carry (default: all). Fields inside the
     aggregated struct cannot be pruned by the optimizer, so naming only what
     a report needs keeps the scan to those columns.
@@ -85,9 +88,20 @@ def current_observations(
     rows = restrict_to_series(obs, series).withColumn("ano", year_from_text("ano"))
     if cluster_by:
         rows = rows.repartition(*cluster_by)
+    if in_order:
+        rows = in_key_order(rows)
     return pick_current(rows, payload)
 
 
+def in_key_order(rows: DataFrame) -> DataFrame:
+    """Rows partitioned by ranges of the key.
+
+    Merging them needs no other shuffle, and a series stays in few partitions, ready to
+    be written. All rows of a key meet in one task: its revisions, one for each load. A
+    place with many rows is still split by year."""
+    return rows.repartitionByRange(*KEY)
+
+
 def pick_current(rows: DataFrame, payload: Iterable[str] | None = None) -> DataFrame:
     """The winning row per key among rows whose year is already an integer
     (history rows, or current rows of an earlier merge plus new ones).

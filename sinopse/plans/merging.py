@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sinopse.functions import strip_accents
-from sinopse.operators.current import CURRENT_COLUMNS, KEY
+from sinopse.operators.current import CURRENT_COLUMNS, KEY, in_key_order
 from sinopse.session import materialize
 from sinopse.sources.current_table import merge_current_rows, read_current_table
 from sinopse.sources.exports import current_wide_lines, parse_headers, tidy_wide_rows
@@ -68,7 +68,7 @@ def merge_exports_into_series(lines: DataFrame, catalog: DataFrame, current_path
     series go to a table at ``unmatched_path``."""
     exported = materialize(export_values(lines, catalog))
     replace_table(exported.where("serie_id IS NULL").drop("serie_id"), unmatched_path)
-    merge_current_rows(current_exports(exported), current_path)
+    merge_current_rows(current_exports(in_key_order(exported)), current_path)
     origin = F.when(F.col("obs_id") == EXPORT_ID, EXPORT).otherwise(HISTORY).alias("origem")
     current = read_current_table(lines.sparkSession, current_path, ("obs_id", "valor", "carregado_em"))
     return current.select(*KEY, "valor", "carregado_em", origin)

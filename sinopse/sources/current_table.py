@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sinopse.operators.current import CURRENT_COLUMNS, KEY, current_observations, pick_current
+from sinopse.operators.current import CURRENT_COLUMNS, KEY, current_observations, in_key_order, pick_current
 from sinopse.sources.ledger import add_numbers, latest_numbers
 
 SERIES = "serie_id"
@@ -71,10 +71,11 @@ def read_current_table(spark: SparkSession, path: str, payload: Iterable[str] |
 
 
 def _write(rows: DataFrame, path: str, replaced: list[str]) -> None:
-    """Add ``rows`` as a part that contains the ``replaced`` ones."""
+    """Add ``rows`` as a part that contains the ``replaced`` ones. They are written as they
+    are partitioned, so each series should be in few partitions."""
     spark, name = rows.sparkSession, uuid.uuid4().hex
     folder = f"{path}/rows/parte={name}"
-    rows.hint("rebalance", SERIES).write.partitionBy(SERIES).parquet(folder)
+    rows.write.partitionBy(SERIES).parquet(folder)
     size = spark.read.schema("codigo bigint").parquet(folder).count()
     entries = [(name, size), *((old, _MERGED) for old in replaced)]
     add_numbers(spark.createDataFrame(entries, "nome string, numero bigint"), f"{path}/parts")
@@ -83,11 +84,11 @@ def _write(rows: DataFrame, path: str, replaced: list[str]) -> None:
 def merge_into_current(history: DataFrame, path: str) -> None:
     """Upsert history rows into the current table at ``path``: insert new
     keys, replace keys whose winner changes, keep everything else."""
-    merge_current_rows(current_observations(history), path)
+    merge_current_rows(current_observations(history, in_order=True), path)
 
 
 def merge_current_rows(rows: DataFrame, path: str) -> None:
-    """As :func:`merge_into_current`, for rows that have one winner per key already."""
+    """As :func:`merge_into_current`, for rows that have one winner per key already, merged :func:`in_key_order`."""
     spark = rows.sparkSession
     _write(rows, path, [])
     classes = defaultdict(list)
@@ -95,4 +96,4 @@ def merge_current_rows(rows: DataFrame, path: str) -> None:
         classes[int(math.log(size + 1, SAME_SIZE))].append(name)
     for names in classes.values():
         if len(names) >= SAME_SIZE:
-            _write(pick_current(_read(spark, path, names)), path, names)
+            _write(pick_current(in_key_order(_read(spark, path, names))), path, names)

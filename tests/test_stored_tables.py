@@ -45,6 +45,22 @@ def test_only_current_versions_are_opened(spark, scratch):
     assert [r.valor for r in read_tidy_tables(spark, scratch).collect()] == [9.0, 9.0]
 
 
+def test_history_is_moved_once_to_be_merged_and_written(spark, scratch, monkeypatch):
+    """Also where a place has most rows, codes are missing and records come twice."""
+    rng = random.Random(8)
+    rows = _history(rng, 300)
+    rows += [(10**6 + i, "t", 1, "XA", 1, "Um", str(2000 + i % 20), float(i), "2024-01-01", dt.datetime(2024, 2, 1)) for i in range(600)] + rows[:50]
+    history = spark.createDataFrame(rows, HISTORY)
+    written, write = [], current_table._write
+    monkeypatch.setattr(current_table, "_write", lambda rows, *to: (written.append(rows), write(rows, *to)))
+    merge_into_current(history, scratch)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(serie_id") == 1
+    assert sorted(map(str, read_current_table(spark, scratch).collect())) == sorted(map(str, current_observations(history).collect()))
+    files = list(Path(scratch, "rows").rglob("*.parquet"))
+    assert len(files) < 3 + int(spark.conf.get("spark.sql.shuffle.partitions"))  # three series, each in neighbouring partitions
+
+
 def test_small_batches_leave_large_parts_alone(spark, scratch):
     """Batches merged one by one give what one merge of all rows gives."""
     rng = random.Random(4)
